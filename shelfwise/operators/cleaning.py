@@ -141,20 +141,7 @@ def cleaning_funnel(raw: DataFrame, min_votes: int = 10) -> DataFrame:
     One pass over the flags with conditional counts, then five rows
     (step, stage, rows, removed).
     """
-    stages = _stage_conditions()
-    counts = cleaning_flags(raw, min_votes).agg(
-        *[F.count_if(cond).alias(name) for name, cond in stages]
-    )
-    parts = []
-    for i, (name, _) in enumerate(stages):
-        prev = stages[i - 1][0] if i else name
-        parts.append(f"{i}, '{name}', `{name}`, `{prev}` - `{name}`")
-    return counts.selectExpr(
-        f"stack({len(stages)}, {', '.join(parts)}) as (step, stage, rows, removed)"
-    ).select(
-        F.col("step").cast("int"), "stage", F.col("rows").cast("bigint"),
-        F.col("removed").cast("bigint"),
-    )
+    return funnel_from_flags(cleaning_flags(raw, min_votes))
 
 
 def cleaning_funnel_by_tag(raw: DataFrame, min_votes: int = 10) -> DataFrame:
@@ -167,6 +154,24 @@ def cleaning_funnel_by_tag(raw: DataFrame, min_votes: int = 10) -> DataFrame:
 
 def rejected_books(raw: DataFrame, min_votes: int = 10) -> DataFrame:
     """Every raw row the cleaning drops, with the first rule that dropped it."""
+    return rejected_from_flags(cleaning_flags(raw, min_votes))
+
+
+def clean_from_flags(flags: DataFrame) -> DataFrame:
+    """The clean table from ``cleaning_flags`` output: rows passing every
+    rule, converted as the cleaning chain converts them."""
+    kept = flags.filter(F.col("is_first") & F.col("rating_ok") & F.col("title_ok") & F.col("votes_ok"))
+    return kept.select(
+        ORDER_COL, "tag", text.ustrip("title").alias("title"), "author", "publisher",
+        text.year_from_text("pub_date").alias("pub_year"),
+        text.price_from_text("price").alias("price"),
+        text.rating_value("rating").alias("rating"),
+        text.vote_count("rating_people").alias("rating_people"),
+    )
+
+
+def rejected_from_flags(flags: DataFrame) -> DataFrame:
+    """Quarantine rows from ``cleaning_flags`` output (see ``rejected_books``)."""
     reason = (
         F.when(~F.col("is_first"), F.lit(REJECT_REASONS[0]))
         .when(~F.col("rating_ok"), F.lit(REJECT_REASONS[1]))
@@ -174,8 +179,22 @@ def rejected_books(raw: DataFrame, min_votes: int = 10) -> DataFrame:
         .when(~F.col("votes_ok"), F.lit(REJECT_REASONS[3]))
     )
     return (
-        cleaning_flags(raw, min_votes)
-        .withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
+        flags.withColumn("reason", reason).filter(F.col("reason").isNotNull())
         .select("seq", "reason", "tag", "title", "rating", "rating_people", "url")
     )
+
+
+def funnel_from_flags(flags: DataFrame) -> DataFrame:
+    """Cleaning funnel rows from ``cleaning_flags`` output."""
+    stages = _stage_conditions()
+    counts = flags.agg(*[F.count_if(cond).alias(name) for name, cond in stages])
+    parts = []
+    for i, (name, _) in enumerate(stages):
+        prev = stages[i - 1][0] if i else name
+        parts.append(f"{i}, '{name}', `{name}`, `{prev}` - `{name}`")
+    return counts.selectExpr(
+        f"stack({len(stages)}, {', '.join(parts)}) as (step, stage, rows, removed)"
+    ).select(
+        F.col("step").cast("int"), "stage", F.col("rows").cast("bigint"),
+        F.col("removed").cast("bigint"),
+    )

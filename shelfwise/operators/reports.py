@@ -97,33 +97,43 @@ def rating_histogram(books: DataFrame, bins: int = 30) -> DataFrame:
 
     Edge i = lo + i * ((hi - lo) / bins); bins are half-open except the last,
     which also holds the maximum; when lo == hi the range widens by 0.5 each
-    way.  lo and hi are scalar subqueries, so every row sees them without a
-    join.  The first bin guess is corrected against the actual edges, so a
-    value on an edge always lands in the bin that the edge opens.
+    way.  Ratings are first counted per distinct value (a map-side-combined
+    aggregate with one row per rating value); lo, hi and the bins are then
+    worked out on that small table, with lo and hi as one-row scalar
+    subqueries, so no row-level join or second pass is needed.  The first
+    bin guess is corrected against the actual edges, so a value on an edge
+    lands in the bin that the edge opens.
     """
     spark = books.sparkSession
-    lo0 = books.select(F.min("rating")).scalar()
-    hi0 = books.select(F.max("rating")).scalar()
-    lo = F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)
-    hi = F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0)
-    width = (hi - lo) / F.lit(float(bins))
+    values = books.filter(F.col("rating").isNotNull()).groupBy("rating").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    bounds = values.agg(F.min("rating").alias("lo0"), F.max("rating").alias("hi0")).select(
+        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
+        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
+    )
+    lo = bounds.select("lo").scalar()
+    hi = bounds.select("hi").scalar()
+    with_bounds = values.select("rating", "n", lo.alias("lo"), hi.alias("hi"))
+    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
 
     def edge(i: Column) -> Column:
-        return lo + i.cast("double") * width
+        return F.col("lo") + i.cast("double") * width
 
     x = F.col("rating")
-    guess = F.least(F.floor((x - lo) / (hi - lo) * F.lit(bins)).cast("int"), F.lit(bins - 1))
+    guess = F.least(F.floor((x - F.col("lo")) / (F.col("hi") - F.col("lo")) * F.lit(bins)).cast("int"), F.lit(bins - 1))
     guess = F.greatest(guess, F.lit(0))
-    b = (
-        F.when(x < edge(guess), guess - 1)
-        .when((guess < bins - 1) & (x >= edge(guess + 1)), guess + 1)
-        .otherwise(guess)
-    )
     counts = (
-        books.filter(x.isNotNull())
-        .groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("cnt"))
+        with_bounds.withColumn("g", guess)
+        .withColumn(
+            "bin",
+            F.when(x < edge(F.col("g")), F.col("g") - 1)
+            .when((F.col("g") < bins - 1) & (x >= edge(F.col("g") + 1)), F.col("g") + 1)
+            .otherwise(F.col("g")),
+        )
+        .groupBy("bin").agg(F.sum("n").alias("cnt"))
     )
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"), lo.alias("lo"), hi.alias("hi"))
     return (
         grid.join(F.broadcast(counts), "bin", "left")
         .select(
