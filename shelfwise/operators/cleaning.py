@@ -89,16 +89,12 @@ def keep_min_votes(df: DataFrame, minimum: int = 10) -> DataFrame:
     return df.filter(F.col("rating_people") >= minimum)
 
 
-def clean_books(raw: DataFrame) -> DataFrame:
-    """Raw rows (seq + nine text columns) to the clean book table.
-
-    Output: seq, tag, title, author, publisher, pub_year, price, rating,
-    rating_people.  tag, author and publisher are kept as they are.
-    """
+def clean_rows(firsts: DataFrame) -> DataFrame:
+    """The row-level rules, applied to rows already deduplicated: valid
+    ratings, votes, year, price, titles, minimum votes; then the clean
+    columns."""
     return (
-        raw.transform(nulls_for_na_tokens)
-        .transform(dedup_first)
-        .transform(keep_valid_ratings)
+        firsts.transform(keep_valid_ratings)
         .transform(coerce_votes)
         .transform(extract_year)
         .transform(extract_price)
@@ -108,6 +104,15 @@ def clean_books(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_books(raw: DataFrame) -> DataFrame:
+    """Raw rows (seq + nine text columns) to the clean book table.
+
+    Output: seq, tag, title, author, publisher, pub_year, price, rating,
+    rating_people.  tag, author and publisher are kept as they are.
+    """
+    return clean_rows(dedup_first(nulls_for_na_tokens(raw)))
+
+
 # Reasons a raw row leaves the cleaning, in rule order.
 REJECT_REASONS = ("duplicate", "bad_rating", "blank_title", "few_votes")
 
