@@ -35,6 +35,12 @@ WHITESPACE_CLASS = (
 )
 STRIP_PATTERN = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 BLANK_PATTERN = rf"\A{WHITESPACE_CLASS}*\z"
+# The same characters as a plain list, for trimming without a regex.
+WHITESPACE_CHARS = (
+    "".join(chr(c) for c in range(0x09, 0x0E)) + "".join(chr(c) for c in range(0x1C, 0x21))
+    + "\x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits with an optional point and
 # digits (or a point and digits) and an optional exponent.  Spark's cast
@@ -68,13 +74,16 @@ def is_na_word(c: Column | str) -> Column:
 
 
 def ustrip(c: Column | str) -> Column:
-    """Strip leading and trailing Unicode white space (like Python's strip)."""
-    return F.regexp_replace(_col(c), STRIP_PATTERN, "")
+    """Strip leading and trailing Unicode white space (like Python's strip).
+
+    ``btrim`` with an explicit character set: no regex per value.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
     """True for a non-NULL text that is empty or only white space."""
-    return _col(c).rlike(BLANK_PATTERN)
+    return ustrip(c) == ""
 
 
 def ascii_digits(c: Column | str) -> Column:

@@ -19,8 +19,12 @@ def na_null(c: str) -> str:
     return f"CASE WHEN {c} IN ({_NA_LIST}) THEN NULL ELSE {c} END"
 
 
+# The white space characters as concatenated chr() calls.
+_WS_SQL = " || ".join(f"chr({ord(ch)})" for ch in text.WHITESPACE_CHARS)
+
+
 def strip(e: str) -> str:
-    return f"regexp_replace({e}, '{text.STRIP_PATTERN}', '', 'g')"
+    return f"trim({e}, {_WS_SQL})"
 
 
 def number(e: str) -> str:
