@@ -210,12 +210,17 @@ class Collection:
     """Every intermediate table of one collection run, built lazily from
     parsed fetches."""
 
-    def __init__(self, parsed: DataFrame, target: int = 5200):
+    def __init__(self, parsed: DataFrame, target: int = 5200, materialize=None):
+        """``materialize(df, name)``, when given, stores the items of kept
+        pages with their first-seen flag once; quota, page yield and raw
+        rows all read that table instead of recomputing it."""
         self.parsed_pages = page_fetches(parsed)
         self.log = page_log(self.parsed_pages)
         self.kept_pages = cut_after_empty_pages(self.log)
         self.items = kept_items(self.parsed_pages, self.kept_pages)
         self.flagged = flag_new_items(self.items)
+        if materialize is not None:
+            self.flagged = materialize(self.flagged, "flagged-items")
         self.quota = apply_tag_quota(tag_yield(self.kept_pages, self.flagged), target)
         self.page_yield = page_yield(self.kept_pages, self.flagged)
 

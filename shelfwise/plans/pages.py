@@ -1,9 +1,10 @@
 """Named queries over stored listing pages.
 
 ``root`` is a folder holding ``listing_pages.parquet`` and ``tags.parquet``.
-Queries that use the parsed fetches more than once checkpoint them first, so
-the HTML of each fetch is parsed exactly once per run and a lost executor
-never forces a re-parse from the raw pages.
+Queries that use the parsed fetches more than once write them to a table
+below the checkpoint folder first, so the HTML of each fetch is parsed
+exactly once per run and a lost executor never forces a re-parse from the
+raw pages.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import text
 from shelfwise.operators import listing
-from shelfwise.session import checkpoint_root
+from shelfwise.session import materialize as write_and_read
 from shelfwise.sources.tables import read_listing_pages, read_tags
 
 DEFAULT_BASE_URL = "https://books.example.org"
@@ -21,12 +22,10 @@ QUOTA_TARGET = 5200
 
 
 def parsed_fetches(spark: SparkSession, root: str, materialize: bool = True) -> DataFrame:
-    """Distinct stored fetches with their parsed items, checkpointed."""
+    """Distinct stored fetches with their parsed items, written once below
+    the checkpoint folder when ``materialize``."""
     parsed = listing.parse_fetches(listing.distinct_fetches(read_listing_pages(spark, root)))
-    if not materialize:
-        return parsed
-    checkpoint_root(spark)
-    return parsed.checkpoint(eager=True)
+    return write_and_read(parsed, "parsed-fetches") if materialize else parsed
 
 
 def _item_texts(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +57,7 @@ def extract_vote_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _collection(spark: SparkSession, root: str, target: int = QUOTA_TARGET) -> listing.Collection:
-    return listing.Collection(parsed_fetches(spark, root), target)
+    return listing.Collection(parsed_fetches(spark, root), target, materialize=write_and_read)
 
 
 def cut_after_empty_pages(spark: SparkSession, root: str) -> DataFrame:

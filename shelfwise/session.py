@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -62,3 +62,12 @@ def local_session(app: str = "shelfwise", cores: str = "*", shuffle_partitions:
         spark.conf.set(CHECKPOINT_CONF, checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint folder and read it
+    back: one pass that computes the rows, a durable copy that survives lost
+    executors, and a plan that starts from the written table."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
