@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import reports
 from shelfwise.plans.books import clean_books
@@ -51,3 +52,14 @@ def export_reports(spark: SparkSession, root: str, out_dir: str | None = None) -
     (report, rows) read back from the files."""
     out_dir = out_dir or scratch_path(spark, "reports")
     return csv_files.export_reports(spark, analysis_reports(clean_books(spark, root)), out_dir)
+
+
+def csv_export_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """(file_id, path, kind, reason) of every stored export file, raw or
+    clean, that fails validation."""
+    exports_df = read_csv_exports(spark, root)
+    _, raw_bad = csv_exports.raw_export_rows(exports_df)
+    _, clean_bad = csv_exports.clean_export_rows(exports_df)
+    return raw_bad.withColumn("kind", F.lit("raw")).unionByName(
+        clean_bad.withColumn("kind", F.lit("clean"))
+    ).select("file_id", "path", "kind", "reason")
