@@ -1,9 +1,9 @@
 """Book items of a stored listing page.
 
 Spark has no HTML parser (``xpath`` needs well-formed XML), so this is the
-one per-row Python helper of the library: a small tree builder on the
-standard library's ``html.parser`` plus the four selectors a listing page
-needs.  It returns raw texts only; splitting the publication line and
+one per-row Python helper of the library: a one-pass regex tokenizer, a
+small tree builder and the four selectors a listing page needs.  Entities
+are decoded with the standard library's ``html.unescape``.  It returns raw texts only; splitting the publication line and
 reading numbers happen afterwards in Spark expressions.
 
 Tree rules: void elements never hold children; text inside ``script`` and
@@ -15,7 +15,8 @@ after its element.
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import re
+from html import unescape
 
 VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -32,30 +33,58 @@ VOTES = ("span", "pl")
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent", "classes")
+    """An element; its attributes are parsed from the tag text on first use."""
 
-    def __init__(self, tag, attrs, parent):
+    __slots__ = ("tag", "_attr_text", "_attrs", "_classes", "children", "parent")
+
+    def __init__(self, tag, attr_text, parent):
         self.tag = tag
-        self.attrs = attrs
+        self._attr_text = attr_text
+        self._attrs = None
+        self._classes = None
         self.children = []
         self.parent = parent
-        self.classes = frozenset((attrs.get("class") or "").split())
+
+    @property
+    def attrs(self) -> dict:
+        if self._attrs is None:
+            self._attrs = _attributes(self._attr_text)
+        return self._attrs
+
+    @property
+    def classes(self) -> frozenset:
+        if self._classes is None:
+            self._classes = frozenset((self.attrs.get("class") or "").split())
+        return self._classes
 
 
 class RawText(str):
     """Text inside script/style: kept in the tree, never part of text()."""
 
 
-class _TreeBuilder(HTMLParser):
+# One pass over the markup: comments, declarations and processing
+# instructions (skipped), and start or end tags with their attribute text.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<![^>]*>"
+    r"|<\?[^>]*>"
+    r"|<(/?)([a-zA-Z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s=/>][^\s=>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_RAW_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in RAW_TEXT}
+
+
+class _TreeBuilder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Node("#document", {}, None)
+        self.root = Node("#document", "", None)
         self.stack = [self.root]
+        self.items = []
 
     def _close_through(self, index):
         del self.stack[index:]
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag, attr_text):
         if tag == "li":
             for i in range(len(self.stack) - 1, 0, -1):
                 t = self.stack[i].tag
@@ -72,32 +101,69 @@ class _TreeBuilder(HTMLParser):
                     break
                 if t not in ("span", "a", "b", "i", "em", "strong", "small", "font"):
                     break
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
+        node = Node(tag, attr_text, self.stack[-1])
         self.stack[-1].children.append(node)
+        if tag == ITEM[0] and ITEM[1] in node.classes:
+            self.items.append(node)
         if tag not in VOID:
             self.stack.append(node)
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack[-1].tag == tag:
-            self.stack.pop()
-
-    def handle_endtag(self, tag):
+    def end(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 self._close_through(i)
                 return
 
-    def handle_data(self, data):
-        parent = self.stack[-1]
-        parent.children.append(RawText(data) if parent.tag in RAW_TEXT else data)
+    def data(self, text, raw=False):
+        if text:
+            self.stack[-1].children.append(RawText(text) if raw else unescape(text))
 
 
-def parse(html: str) -> Node:
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
+def _attributes(text: str) -> dict:
+    attrs = {}
+    for m in _ATTR.finditer(text):
+        name = m.group(1).lower()
+        if name in attrs:
+            continue
+        value = next((v for v in m.group(2, 3, 4) if v is not None), "")
+        attrs[name] = unescape(value) if value else ""
+    return attrs
+
+
+def parse(html: str) -> _TreeBuilder:
+    """Build the element tree of ``html``; items are collected on the way,
+    in document order."""
+    b = _TreeBuilder()
+    pos, n = 0, len(html)
+    while pos < n:
+        m = _TOKEN.search(html, pos)
+        if m is None:
+            b.data(html[pos:])
+            break
+        if m.start() > pos:
+            b.data(html[pos:m.start()])
+        pos = m.end()
+        tag = m.group(2)
+        if tag is None:
+            continue
+        tag = tag.lower()
+        if m.group(1):
+            b.end(tag)
+            continue
+        attr_text = m.group(3)
+        b.start(tag, attr_text)
+        if attr_text.rstrip().endswith("/") and tag not in VOID:
+            b.end(tag)
+        elif tag in RAW_TEXT:
+            close = _RAW_END[tag].search(html, pos)
+            stop = close.start() if close else n
+            b.data(html[pos:stop], raw=True)
+            if close:
+                b.end(tag)
+                pos = close.end()
+            else:
+                pos = n
+    return b
 
 
 def _elements(node: Node):
@@ -126,22 +192,30 @@ def text_of(node: Node, strip: bool) -> str:
     return "".join(s.strip() for s in _strings(node) if s.strip())
 
 
-def _first(node: Node, tag: str, cls: str):
-    for n in _elements(node):
-        if n.tag == tag and cls in n.classes:
-            return n
-    return None
-
-
-def _title_anchor(item: Node):
+def _parts(item: Node):
+    """First title anchor (an ``a`` inside an ``h2``), publication line,
+    rating and vote element of an item, in one walk of its subtree."""
+    anchor = pub = rating = votes = None
     for n in _elements(item):
-        if n.tag == "a":
-            p = n.parent
-            while p is not None:
-                if p.tag == "h2":
-                    return n
-                p = p.parent
-    return None
+        t = n.tag
+        if t == "a":
+            if anchor is None:
+                p = n.parent
+                while p is not None:
+                    if p.tag == "h2":
+                        anchor = n
+                        break
+                    p = p.parent
+        elif t == PUB[0]:
+            if pub is None and PUB[1] in n.classes:
+                pub = n
+        elif t == RATING[0]:
+            cls = n.classes
+            if rating is None and RATING[1] in cls:
+                rating = n
+            if votes is None and VOTES[1] in cls:
+                votes = n
+    return anchor, pub, rating, votes
 
 
 def listing_items(html: str | None) -> list[tuple[str, str, str, str, str]]:
@@ -151,19 +225,13 @@ def listing_items(html: str | None) -> list[tuple[str, str, str, str, str]]:
     """
     if not html:
         return []
-    root = parse(html)
     out = []
-    for item in _elements(root):
-        if item.tag != ITEM[0] or ITEM[1] not in item.classes:
-            continue
-        a = _title_anchor(item)
+    for item in parse(html).items:
+        a, pub, rating, votes = _parts(item)
         if a is None:
             continue
         title = (a.attrs.get("title") or text_of(a, strip=True)).strip()
         url = a.attrs.get("href", "").strip()
-        pub = _first(item, *PUB)
-        rating = _first(item, *RATING)
-        votes = _first(item, *VOTES)
         out.append((
             title,
             url,
