@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, LongType
 
 from shelfwise import schemas
-from shelfwise.functions import text
+from shelfwise.functions import stats, text
 
 TEXT_COLUMNS = ("tag", "title", "author", "publisher")
 NUMERIC_COLUMNS = ("pub_year", "price", "rating", "rating_people")
@@ -69,7 +69,7 @@ def _numeric_profile(books: DataFrame, columns, approx: bool) -> DataFrame:
         rows.append(books.agg(
             F.lit(c).alias("column_name"),
             F.count(x).cast("bigint").alias("count"),
-            F.avg(x).alias("mean"),
+            stats.exact_mean(c).alias("mean"),
             F.stddev_samp(x).alias("std"),
             F.min(x).alias("min"),
             q.alias("q"),

@@ -256,3 +256,28 @@ RAW_FIELD_QUALITY_SQL = (
     "count(DISTINCT v) FILTER (NOT na AND NOT blank) AS distinct_values "
     "FROM f GROUP BY column_name ORDER BY column_name"
 )
+
+
+def _text_profile(c: str) -> str:
+    return (
+        f"SELECT '{c}' AS column_name, count({c}) AS count, count(DISTINCT {c}) AS unique, "
+        f"(SELECT {c} FROM books WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS top, "
+        f"(SELECT count(*) FROM books WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS freq, "
+        "NULL::DOUBLE AS mean, NULL::DOUBLE AS std, NULL::DOUBLE AS min, NULL::DOUBLE AS p25, "
+        "NULL::DOUBLE AS p50, NULL::DOUBLE AS p75, NULL::DOUBLE AS max FROM books"
+    )
+
+
+def _numeric_profile(c: str) -> str:
+    return (
+        f"SELECT '{c}' AS column_name, count({c}) AS count, NULL::BIGINT AS unique, NULL AS top, "
+        f"NULL::BIGINT AS freq, {exact_mean(c)} AS mean, stddev_samp({c}) AS std, "
+        f"min({c})::DOUBLE AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, "
+        f"quantile_cont({c}, 0.75) AS p75, max({c})::DOUBLE AS max FROM books"
+    )
+
+
+PROFILE_COLUMNS_SQL = CLEAN_BOOKS_CTE + " UNION ALL ".join(
+    [_text_profile(c) for c in ("tag", "title", "author", "publisher")]
+    + [_numeric_profile(c) for c in ("pub_year", "price", "rating", "rating_people")]
+)
