@@ -1,8 +1,9 @@
 """From stored listing pages to raw book rows, the way a sequential crawl
 would have collected them.
 
-Flow: distinct fetches -> parsed fetches (items per fetch, the only Python
-step) -> one representative fetch per page -> page log -> pages kept by the
+Flow: parsed fetches (items per stored row, the only Python step, run where
+the pages are scanned) -> distinct fetches -> one representative fetch per
+page -> page log -> pages kept by the
 stop rule -> items of kept pages -> first item per book in crawl order ->
 whole tags up to the quota -> seq.
 
@@ -44,20 +45,40 @@ def distinct_fetches(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["fetch_id"])
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a Python step at least one partition per core.
+
+    Large inputs already arrive in many scan partitions and are left as they
+    are; only an input with fewer partitions than the cluster's default
+    parallelism (a small table) is redistributed round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def parse_fetches(pages: DataFrame) -> DataFrame:
-    """(fetch_id, tag, tag_rank, page, fetched_at, failed, n_items, items).
+    """(fetch_id, tag, tag_rank, page, fetched_at, failed, items, n_items)
+    for every stored row.
 
-    ``pages`` must already hold one row per fetch.  The html column is
-    dropped right after parsing, so later shuffles move items, not pages.
+    HTML is parsed in the tasks that scan it and dropped right away, so no
+    shuffle ever moves page bodies; copies of a fetch (rare) are parsed
+    like any row and removed afterwards from the much smaller parsed rows
+    (``distinct_parsed``).
     """
     failed = is_failed()
     items = F.when(failed, F.array().cast(schemas.LISTING_ITEMS)).otherwise(extract_items("html"))
     return (
-        pages.select("fetch_id", "tag", "tag_rank", "page", "fetched_at", failed.alias("failed"), items.alias("items"))
+        spread_for_python(pages.select(*schemas.LISTING_PAGES.fieldNames()))
+        .select("fetch_id", "tag", "tag_rank", "page", "fetched_at", failed.alias("failed"), items.alias("items"))
         .withColumn("n_items", F.when(~F.col("failed"), F.size("items")))
     )
 
 
+def distinct_parsed(parsed: DataFrame) -> DataFrame:
+    """One parsed row per fetch_id (copies of a stored fetch parse alike)."""
+    return parsed.dropDuplicates(["fetch_id"])
+
+
 def split_publication(pub: Column) -> dict[str, Column]:
     """author, publisher, pub_date and price from a slash-separated line.
 
@@ -99,7 +120,7 @@ def explode_items(parsed: DataFrame) -> DataFrame:
 
 def extract_listing_items(pages: DataFrame) -> DataFrame:
     """Every book item of every distinct stored fetch."""
-    return explode_items(parse_fetches(distinct_fetches(pages)))
+    return explode_items(distinct_parsed(parse_fetches(pages)))
 
 
 def page_fetches(parsed: DataFrame) -> DataFrame:

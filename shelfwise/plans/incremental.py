@@ -54,11 +54,11 @@ def collect_incremental(spark: SparkSession, pages: DataFrame, state_dir: str,
     over all pages.
     """
     parsed_path = f"{state_dir.rstrip('/')}/parsed"
-    fetches = listing.distinct_fetches(pages)
+    fresh = pages
     done = _read_or_none(spark, parsed_path)
     if done is not None:
-        fetches = fetches.join(done.select("fetch_id"), "fetch_id", "left_anti")
-    listing.parse_fetches(fetches).write.mode("append").parquet(parsed_path)
+        fresh = pages.join(done.select("fetch_id"), "fetch_id", "left_anti")
+    listing.distinct_parsed(listing.parse_fetches(fresh)).write.mode("append").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     return listing.Collection(parsed, target).raw_rows()
 

@@ -24,7 +24,7 @@ QUOTA_TARGET = 5200
 def parsed_fetches(spark: SparkSession, root: str, materialize: bool = True) -> DataFrame:
     """Distinct stored fetches with their parsed items, written once below
     the checkpoint folder when ``materialize``."""
-    parsed = listing.parse_fetches(listing.distinct_fetches(read_listing_pages(spark, root)))
+    parsed = listing.distinct_parsed(listing.parse_fetches(read_listing_pages(spark, root)))
     return write_and_read(parsed, "parsed-fetches") if materialize else parsed
 
 

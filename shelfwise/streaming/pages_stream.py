@@ -54,10 +54,10 @@ def start_page_log(stream: DataFrame, out_dir: str, checkpoint: str, available_n
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fetches = listing.distinct_fetches(batch.select(*schemas.LISTING_PAGES.fieldNames()))
+        rows = batch.select(*schemas.LISTING_PAGES.fieldNames())
         done = logs.earlier_batches(spark, parsed_log, PARSED, batch_id).select("fetch_id")
-        fresh = fetches.join(done, "fetch_id", "left_anti")
-        parsed = listing.parse_fetches(fresh).select(*PARSED.fieldNames())
+        fresh = rows.join(done, "fetch_id", "left_anti")
+        parsed = listing.distinct_parsed(listing.parse_fetches(fresh)).select(*PARSED.fieldNames())
         logs.write_batch(parsed, parsed_log, batch_id)
         committed = spark.read.parquet(f"{parsed_log}/{logs.BATCH_COL}={batch_id}")
         logs.write_batch(listing.explode_items(committed), items_log, batch_id)
