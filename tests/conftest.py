@@ -1,18 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from shelfwise.session import local_session
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-SF001 = os.path.join(DATA_ROOT, "sf0.001")
-SF01 = os.path.join(DATA_ROOT, "sf0.01")
-ODD = os.path.join(DATA_ROOT, "odd")
-
-TABLES = ("books_raw", "listing_pages", "tags", "csv_exports")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,17 +13,3 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
-
-
-@pytest.fixture(scope="session")
-def scratch_dir():
-    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck(root):
-    """A DuckDB connection with the stored tables registered as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con

@@ -1,8 +1,27 @@
 """Comparison of Spark results with DuckDB reference results."""
 
 import math
+import os
 from decimal import Decimal
 
+import duckdb
+
+DATA_ROOT = os.environ["TEST_DATA_DIR"]
+SF001 = os.path.join(DATA_ROOT, "sf0.001")
+SF01 = os.path.join(DATA_ROOT, "sf0.01")
+ODD = os.path.join(DATA_ROOT, "odd")
+
+TABLES = ("books_raw", "listing_pages", "tags", "csv_exports")
+
+
+def duck(root):
+    """A DuckDB connection with the stored tables registered as views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con
+
 
 def _norm(v):
     if isinstance(v, Decimal):

@@ -9,7 +9,7 @@ import pytest
 from shelfwise.functions.text import WHITESPACE_CHARS
 from shelfwise.operators import profile
 from shelfwise.plans import books
-from conftest import ODD, SF01
+from helpers import ODD, SF01
 
 ROOTS = pytest.mark.parametrize("root", [SF01, ODD], ids=["sf0.01", "odd"])
 

@@ -7,8 +7,7 @@ repeated rows and repeated keys) and must return the same rows as its SQL.
 import pytest
 
 from shelfwise.plans import book_sql, books
-from conftest import ODD, SF01, duck
-from helpers import assert_same_rows, rows_of_duck, rows_of_spark
+from helpers import ODD, SF01, assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 QUERIES = [
     "clean_raw_books", "dedup_first_book", "keep_valid_ratings", "coerce_votes",

@@ -12,7 +12,7 @@ from shelfwise.functions.csv_records import split_records
 from shelfwise.functions.text import NA_TOKENS
 from shelfwise.plans import books, exports, jobs
 from shelfwise.sources import csv_exports, csv_files
-from conftest import ODD, SF01
+from helpers import ODD, SF01
 
 RAW_HEADER = "tag,title,author,publisher,pub_date,price,rating,rating_people,url"
 

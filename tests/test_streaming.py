@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans import books, pages
 from shelfwise.streaming import books_stream, jobs, pages_stream
-from conftest import ODD
+from helpers import ODD
 
 
 def _rows(df):
