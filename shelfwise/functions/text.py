@@ -33,7 +33,6 @@ WHITESPACE_CLASS = (
     r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-STRIP_PATTERN = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 BLANK_PATTERN = rf"\A{WHITESPACE_CLASS}*\z"
 # The same characters as a plain list, for trimming without a regex.
 WHITESPACE_CHARS = (

@@ -39,12 +39,6 @@ def is_failed(html: str = "html") -> Column:
     return F.col(html).isNull() | (F.col(html) == "")
 
 
-def distinct_fetches(pages: DataFrame) -> DataFrame:
-    """Repeated rows of one stored fetch count once (rows equal in fetch_id
-    are copies, so any survivor will do)."""
-    return pages.dropDuplicates(["fetch_id"])
-
-
 def spread_for_python(df: DataFrame) -> DataFrame:
     """Give a Python step at least one partition per core.
 
@@ -204,25 +198,24 @@ def apply_tag_quota(new_per_tag: DataFrame, target: int = 5200) -> DataFrame:
     )
 
 
-def tag_yield(kept_pages: DataFrame, flagged: DataFrame) -> DataFrame:
-    """(tag, tag_rank, new_items) for every tag with a kept page."""
-    tags = kept_pages.select("tag", "tag_rank").distinct()
-    counts = flagged.filter("is_new").groupBy("tag").agg(F.count(F.lit(1)).alias("new_items"))
-    return tags.join(counts, "tag", "left").withColumn("new_items", F.coalesce("new_items", F.lit(0)))
+def tag_yield(flagged: DataFrame) -> DataFrame:
+    """(tag, tag_rank, new_items) for every tag with a kept page.
+
+    Kept pages are never empty, so every one of them has items in
+    ``flagged`` and the tags come from the items alone.
+    """
+    return flagged.groupBy("tag", "tag_rank").agg(F.count_if("is_new").alias("new_items"))
 
 
-def page_yield(kept_pages: DataFrame, flagged: DataFrame) -> DataFrame:
-    """(tag, page, seen, new, running_total) per kept page in crawl order."""
+def page_yield(flagged: DataFrame) -> DataFrame:
+    """(tag, page, seen, new, running_total) per kept page in crawl order.
+
+    Kept pages are never empty, so the pages come from the items alone.
+    """
     per_page = flagged.groupBy("tag", "tag_rank", "page").agg(
-        F.count(F.lit(1)).alias("seen"), F.count_if("is_new").alias("new")
-    )
-    pages = kept_pages.select("tag", "tag_rank", "page").join(per_page, ["tag", "tag_rank", "page"], "left")
-    pages = pages.withColumns({
-        "seen": F.coalesce("seen", F.lit(0)).cast("bigint"),
-        "new": F.coalesce("new", F.lit(0)).cast("bigint"),
-        "_blk": ordering.page_block(),
-    })
-    return ordering.running_total(pages, ["tag_rank", "_blk"], ["page"], "new", "running_total").select(
+        F.count(F.lit(1)).cast("bigint").alias("seen"), F.count_if("is_new").cast("bigint").alias("new")
+    ).withColumn("_blk", ordering.page_block())
+    return ordering.running_total(per_page, ["tag_rank", "_blk"], ["page"], "new", "running_total").select(
         "tag", "page", "seen", "new", "running_total"
     )
 
@@ -242,8 +235,8 @@ class Collection:
         self.flagged = flag_new_items(self.items)
         if materialize is not None:
             self.flagged = materialize(self.flagged, "flagged-items")
-        self.quota = apply_tag_quota(tag_yield(self.kept_pages, self.flagged), target)
-        self.page_yield = page_yield(self.kept_pages, self.flagged)
+        self.quota = apply_tag_quota(tag_yield(self.flagged), target)
+        self.page_yield = page_yield(self.flagged)
 
     def raw_rows(self) -> DataFrame:
         """The raw book table: first item per book, kept tags, seq in crawl order."""

@@ -18,23 +18,12 @@ def ingest_raw_csv_exports(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
-def raw_csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """(file_id, path, reason) of raw export files that failed validation."""
-    _, bad = csv_exports.raw_export_rows(read_csv_exports(spark, root))
-    return bad
-
-
 def ingest_clean_csv_exports(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the valid clean export files, typed as the book table."""
     rows, _ = csv_exports.clean_export_rows(read_csv_exports(spark, root))
     return rows
 
 
-def clean_csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    _, bad = csv_exports.clean_export_rows(read_csv_exports(spark, root))
-    return bad
-
-
 def analysis_reports(books: DataFrame) -> dict[str, DataFrame]:
     """The five exported analysis reports, by export name."""
     return {

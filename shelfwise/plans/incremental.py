@@ -61,10 +61,3 @@ def collect_incremental(spark: SparkSession, pages: DataFrame, state_dir: str,
     listing.distinct_parsed(listing.parse_fetches(fresh)).write.mode("append").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     return listing.Collection(parsed, target).raw_rows()
-
-
-def parsed_fetch_count(spark: SparkSession, state_dir: str) -> int:
-    """Fetches already committed to the progress record (0 before any run)."""
-    done = _read_or_none(spark, f"{state_dir.rstrip('/')}/parsed")
-    return 0 if done is None else done.count()
-

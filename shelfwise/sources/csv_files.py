@@ -107,10 +107,6 @@ def _header_columns(spark: SparkSession, path: str) -> list[str]:
     return [c.lstrip("﻿") for c in first.columns]
 
 
-# Report name and the folder it is written to, in export order.
-REPORT_NAMES = ("cat_count", "cat_rating", "rating_dist", "year_stat", "top_popular")
-
-
 def export_reports(spark: SparkSession, reports: dict[str, DataFrame], root: str) -> DataFrame:
     """Overwrite one headed single-file CSV per report below ``root``.
 
