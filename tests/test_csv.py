@@ -129,3 +129,19 @@ def test_analysis_and_charts(spark):
     assert summary["top_rated"][1] is False and summary["cat_rating"][1] is True
     charts = {r.chart: r.rows for r in jobs.chart_data_tables(spark, SF01, out).collect()}
     assert charts["rating_hist"] == 30 and charts["rating_pie"] == 5 and charts["top_popular"] == 15
+
+
+def test_collection_job_csv_keeps_rows_and_seq(spark):
+    from shelfwise.plans import pages
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    back = jobs.run_collection(spark, ODD, out)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, pages.collect_books_from_pages(spark, ODD).collect()))
+
+
+def test_end_to_end_from_raw_csv(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw_csv = os.path.join(out, "raw_in")
+    csv_files.write_books_csv(books.raw_rows(spark, ODD).orderBy("seq").drop("seq"), raw_csv)
+    summary = {(r.stage, r.name): r.rows for r in jobs.books_end_to_end(spark, ODD, out, source="csv", raw_csv=raw_csv).collect()}
+    assert summary[("tables", "books")] == books.clean_raw_books(spark, ODD).count()
+    assert summary[("analysis", "cat_count")] == books.category_counts(spark, ODD).count()
