@@ -29,9 +29,21 @@ RAW_OUTPUT_COLUMNS = ["seq"] + schemas.RAW_TEXT_COLUMNS
 
 @pandas_udf(schemas.LISTING_ITEMS)
 def extract_items(html: pd.Series) -> pd.Series:
-    """Arrow-batched: one list of item structs per page (empty for no html)."""
+    """Arrow-batched: one list of item structs per page (empty for no html).
+
+    Identical page texts in one batch (stored copies of a fetch) are parsed
+    once; the memo lives for one batch only, so its size is bounded by the
+    batch.
+    """
     fields = schemas.LISTING_ITEM.fieldNames()
-    return html.map(lambda h: [dict(zip(fields, item)) for item in html_items.listing_items(h)])
+    memo: dict = {}
+
+    def items_of(h):
+        if h not in memo:
+            memo[h] = [dict(zip(fields, item)) for item in html_items.listing_items(h)]
+        return memo[h]
+
+    return html.map(items_of)
 
 
 def is_failed(html: str = "html") -> Column:

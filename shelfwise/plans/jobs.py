@@ -20,7 +20,7 @@ from shelfwise import schemas
 from shelfwise.operators import cleaning, listing, profile, reports
 from shelfwise.plans.exports import analysis_reports
 from shelfwise.plans.pages import QUOTA_TARGET, parsed_fetches
-from shelfwise.session import scratch_path
+from shelfwise.session import materialize, scratch_path
 from shelfwise.sources import csv_files
 from shelfwise.sources.tables import read_books_raw
 
@@ -41,7 +41,7 @@ def run_collection(spark: SparkSession, root: str, out_dir: str, target: int = Q
     Writes ``raw_csv`` (headed UTF-8 CSV in seq order, overwriting) and
     ``page_yield`` (CSV); returns the raw rows read back from the CSV.
     """
-    c = listing.Collection(parsed_fetches(spark, root), target)
+    c = listing.Collection(parsed_fetches(spark, root), target, materialize=materialize)
     raw_path = f"{out_dir}/raw_csv"
     csv_files.write_books_csv(c.raw_rows().orderBy("seq"), raw_path, schemas.RAW_TEXT_COLUMNS)
     csv_files.write_books_csv(c.page_yield, f"{out_dir}/page_yield")

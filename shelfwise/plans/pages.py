@@ -56,8 +56,12 @@ def extract_vote_count(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _collection(spark: SparkSession, root: str, target: int = QUOTA_TARGET) -> listing.Collection:
-    return listing.Collection(parsed_fetches(spark, root), target, materialize=write_and_read)
+def _collection(spark: SparkSession, root: str, target: int = QUOTA_TARGET,
+                reuse_items: bool = False) -> listing.Collection:
+    """The collection over parsed fetches; ``reuse_items`` stores the
+    flagged items once for outputs that read them more than once."""
+    return listing.Collection(parsed_fetches(spark, root), target,
+                              materialize=write_and_read if reuse_items else None)
 
 
 def cut_after_empty_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +80,7 @@ def page_yield(spark: SparkSession, root: str) -> DataFrame:
 
 def collect_books_from_pages(spark: SparkSession, root: str, target: int = QUOTA_TARGET) -> DataFrame:
     """The raw book table a sequential crawl of the stored pages collects."""
-    return _collection(spark, root, target).raw_rows()
+    return _collection(spark, root, target, reuse_items=True).raw_rows()
 
 
 def page_fetch_health(spark: SparkSession, root: str) -> DataFrame:
