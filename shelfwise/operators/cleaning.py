@@ -35,23 +35,27 @@ def book_key(url: str = "url", title: str = "title") -> Column:
     return F.coalesce(F.col(url), F.col(title))
 
 
-def first_seqs(raw: DataFrame, order: str = ORDER_COL) -> DataFrame:
+def first_seqs(raw: DataFrame, order: str = ORDER_COL, key: str = "url", fallback: str = "title") -> DataFrame:
     """One row per book key: the smallest ``order`` value among its rows.
 
-    Input must already have NA tokens as NULL.  Rows with neither URL nor
-    title form one group (NULL key).
+    The key is ``key``, else ``fallback`` (one key space).  Input must
+    already have NA tokens as NULL; rows with neither form one group.
+    ``order`` must be unique per row.
     """
-    return raw.groupBy(book_key().alias("_book_key")).agg(F.min(order).alias(order)).select(order)
+    return raw.groupBy(book_key(key, fallback).alias("_book_key")).agg(
+        F.min(order).alias(order)
+    ).select(order)
 
 
-def dedup_first(raw: DataFrame, order: str = ORDER_COL) -> DataFrame:
+def dedup_first(raw: DataFrame, order: str = ORDER_COL, key: str = "url", fallback: str = "title") -> DataFrame:
     """Keep the first row (smallest ``order``) per book key, values unchanged."""
-    return raw.join(first_seqs(raw, order), order, "left_semi")
+    return raw.join(first_seqs(raw, order, key, fallback), order, "left_semi")
 
 
-def flag_first(raw: DataFrame, order: str = ORDER_COL, name: str = "is_first") -> DataFrame:
+def flag_first(raw: DataFrame, order: str = ORDER_COL, name: str = "is_first",
+               key: str = "url", fallback: str = "title") -> DataFrame:
     """Add a boolean column telling whether the row is its book's first row."""
-    firsts = first_seqs(raw, order).withColumn(name, F.lit(True))
+    firsts = first_seqs(raw, order, key, fallback).withColumn(name, F.lit(True))
     return raw.join(firsts, order, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 

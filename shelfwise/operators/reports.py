@@ -262,3 +262,22 @@ def top_authors_by_tag(books: DataFrame, k: int = 20, unknown: str = "未知") -
 def preview_books(books: DataFrame, n: int = 10) -> DataFrame:
     """The first n clean rows in input order."""
     return books.orderBy("seq").limit(n)
+
+
+def price_stats_by_tag(books: DataFrame) -> DataFrame:
+    """(tag, books, priced, min_price, median_price, mean_price, max_price)
+    per tag, a NULL tag its own group.
+
+    ``priced`` counts books whose price text gave a number; the median is
+    exact (linear interpolation between order statistics) and the mean
+    comes from an exact sum.  Price statistics are NULL for a tag with no
+    priced book.
+    """
+    return books.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("books"),
+        F.count("price").alias("priced"),
+        F.min("price").alias("min_price"),
+        F.percentile("price", 0.5).alias("median_price"),
+        stats.exact_mean("price").alias("mean_price"),
+        F.max("price").alias("max_price"),
+    )

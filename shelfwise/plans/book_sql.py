@@ -228,6 +228,12 @@ TOP_POPULAR_BY_TAG_SQL = CLEAN_BOOKS_CTE + (
     "ORDER BY tag NULLS FIRST, rank"
 )
 
+PRICE_STATS_BY_TAG_SQL = CLEAN_BOOKS_CTE + (
+    "SELECT tag, count(*) AS books, count(price) AS priced, min(price) AS min_price, "
+    f"quantile_cont(price, 0.5) AS median_price, CASE WHEN count(price) > 0 THEN {exact_mean('price')} END "
+    "AS mean_price, max(price) AS max_price FROM books GROUP BY tag ORDER BY tag NULLS FIRST"
+)
+
 PREVIEW_BOOKS_SQL = CLEAN_BOOKS_CTE + "SELECT * FROM books ORDER BY seq LIMIT 10"
 
 DUPLICATE_GROUPS_SQL = CLEAN_BOOKS_CTE + (

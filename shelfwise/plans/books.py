@@ -147,6 +147,11 @@ def top_authors_by_tag(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_authors_by_tag(clean_books(spark, root))
 
 
+def price_stats_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Priced books and exact price summary per category."""
+    return reports.price_stats_by_tag(clean_books(spark, root))
+
+
 def preview_books(spark: SparkSession, root: str) -> DataFrame:
     return reports.preview_books(clean_books(spark, root))
 

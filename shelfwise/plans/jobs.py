@@ -25,13 +25,9 @@ from shelfwise.sources import csv_files
 from shelfwise.sources.tables import read_books_raw
 
 
-def _summary(name_col: str, tables: dict[str, DataFrame], extra: dict | None = None) -> DataFrame:
-    parts = []
-    for name, df in tables.items():
-        part = df.agg(F.lit(name).alias(name_col), F.count(F.lit(1)).alias("rows"))
-        for k, v in (extra or {}).get(name, {}).items():
-            part = part.withColumn(k, F.lit(v))
-        parts.append(part)
+def _summary(name_col: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """(name, rows) per table."""
+    parts = [df.agg(F.lit(name).alias(name_col), F.count(F.lit(1)).alias("rows")) for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -18,7 +18,7 @@ QUERIES = [
     "cleaning_funnel_by_tag", "rejected_books", "top_popular",
     "top_popular_titles", "top_rated", "top_authors", "top_authors_by_tag",
     "top_popular_by_tag", "preview_books", "duplicate_groups", "tag_overlap",
-    "raw_field_quality", "profile_columns",
+    "raw_field_quality", "profile_columns", "price_stats_by_tag",
 ]
 
 # Queries whose row order is part of the result.
