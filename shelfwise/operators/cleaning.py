@@ -121,18 +121,44 @@ def clean_books(raw: DataFrame) -> DataFrame:
 REJECT_REASONS = ("duplicate", "bad_rating", "blank_title", "few_votes")
 
 
+def rule_flags(df: DataFrame, min_votes: int = 10) -> DataFrame:
+    """Add rating_ok, title_ok and votes_ok, the row-level rules, to raw rows
+    that already have NA tokens as NULL."""
+    return df.withColumns({
+        "rating_ok": F.coalesce(text.rating_value("rating").between(0.0, 10.0), F.lit(False)),
+        "title_ok": F.col("title").isNull() | (text.ustrip("title") != ""),
+        "votes_ok": text.vote_count("rating_people") >= min_votes,
+    })
+
+
 def cleaning_flags(raw: DataFrame, min_votes: int = 10) -> DataFrame:
     """Every raw row (NA tokens as NULL) with one boolean per cleaning rule.
 
     is_first, rating_ok, title_ok and votes_ok are evaluated independently;
     a row is clean when all four hold.
     """
-    flagged = flag_first(raw.transform(nulls_for_na_tokens))
-    return flagged.withColumns({
-        "rating_ok": F.coalesce(text.rating_value("rating").between(0.0, 10.0), F.lit(False)),
-        "title_ok": F.col("title").isNull() | (text.ustrip("title") != ""),
-        "votes_ok": text.vote_count("rating_people") >= min_votes,
-    })
+    return rule_flags(flag_first(raw.transform(nulls_for_na_tokens)), min_votes)
+
+
+def reject_reason() -> Column:
+    """The first rule a flagged row fails, NULL for a clean row."""
+    return (
+        F.when(~F.col("is_first"), F.lit(REJECT_REASONS[0]))
+        .when(~F.col("rating_ok"), F.lit(REJECT_REASONS[1]))
+        .when(~F.col("title_ok"), F.lit(REJECT_REASONS[2]))
+        .when(~F.col("votes_ok"), F.lit(REJECT_REASONS[3]))
+    )
+
+
+def clean_columns(df: DataFrame) -> DataFrame:
+    """The clean columns of raw rows that pass every rule."""
+    return df.select(
+        ORDER_COL, "tag", text.ustrip("title").alias("title"), "author", "publisher",
+        text.year_from_text("pub_date").alias("pub_year"),
+        text.price_from_text("price").alias("price"),
+        text.rating_value("rating").alias("rating"),
+        text.vote_count("rating_people").alias("rating_people"),
+    )
 
 
 def _stage_conditions() -> list[tuple[str, Column]]:
@@ -170,25 +196,13 @@ def clean_from_flags(flags: DataFrame) -> DataFrame:
     """The clean table from ``cleaning_flags`` output: rows passing every
     rule, converted as the cleaning chain converts them."""
     kept = flags.filter(F.col("is_first") & F.col("rating_ok") & F.col("title_ok") & F.col("votes_ok"))
-    return kept.select(
-        ORDER_COL, "tag", text.ustrip("title").alias("title"), "author", "publisher",
-        text.year_from_text("pub_date").alias("pub_year"),
-        text.price_from_text("price").alias("price"),
-        text.rating_value("rating").alias("rating"),
-        text.vote_count("rating_people").alias("rating_people"),
-    )
+    return clean_columns(kept)
 
 
 def rejected_from_flags(flags: DataFrame) -> DataFrame:
     """Quarantine rows from ``cleaning_flags`` output (see ``rejected_books``)."""
-    reason = (
-        F.when(~F.col("is_first"), F.lit(REJECT_REASONS[0]))
-        .when(~F.col("rating_ok"), F.lit(REJECT_REASONS[1]))
-        .when(~F.col("title_ok"), F.lit(REJECT_REASONS[2]))
-        .when(~F.col("votes_ok"), F.lit(REJECT_REASONS[3]))
-    )
     return (
-        flags.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+        flags.withColumn("reason", reject_reason()).filter(F.col("reason").isNotNull())
         .select("seq", "reason", "tag", "title", "rating", "rating_people", "url")
     )
 
