@@ -53,6 +53,9 @@ PRICE_PATTERN = r"[0-9]+\.?[0-9]*"
 # Vote count: the first run of digits.
 DIGITS_PATTERN = r"[0-9]+"
 
+# The site's placeholder for an unknown author ("unknown").
+UNKNOWN_AUTHOR = "未知"
+
 FULLWIDTH_DIGITS = "０１２３４５６７８９"
 ASCII_DIGITS = "0123456789"
 
@@ -128,7 +131,7 @@ def votes_text_digits(c: Column | str) -> Column:
     return F.regexp_extract(ascii_digits(F.coalesce(_col(c), F.lit(""))), DIGITS_PATTERN, 0)
 
 
-def author_name(c: Column | str, unknown: str = "未知") -> Column:
+def author_name(c: Column | str, unknown: str = UNKNOWN_AUTHOR) -> Column:
     """Author stripped of white space; NULL when missing, blank or unknown.
 
     ``unknown`` is the site's placeholder for an unknown author.

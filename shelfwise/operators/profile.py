@@ -124,7 +124,7 @@ def approx_rating_quantiles(books: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
-def approx_distinct_authors_by_tag(books: DataFrame, rsd: float = 0.01, unknown: str = "未知") -> DataFrame:
+def approx_distinct_authors_by_tag(books: DataFrame, rsd: float = 0.01, unknown: str = text.UNKNOWN_AUTHOR) -> DataFrame:
     """(tag, distinct_authors) from HyperLogLog++; tags with books but no
     usable author name get 0."""
     name = text.author_name("author", unknown)
@@ -164,7 +164,7 @@ def _partition_summary(capacity: int):
     return summarize
 
 
-def approx_top_authors(books: DataFrame, k: int = 20, epsilon: float = 0.001, unknown: str = "未知") -> DataFrame:
+def approx_top_authors(books: DataFrame, k: int = 20, epsilon: float = 0.001, unknown: str = text.UNKNOWN_AUTHOR) -> DataFrame:
     """(rank, author, cnt_estimate): the k most prolific authors from
     mergeable per-partition summaries in bounded memory.
 

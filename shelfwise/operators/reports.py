@@ -220,7 +220,7 @@ def top_rated(books: DataFrame, k: int = 20, min_rating: float = 9.0, min_votes:
     return _ranked(eligible, order, k, ["title", "author", "rating", "rating_people"])
 
 
-def author_counts(books: DataFrame, by: list[str] | None = None, unknown: str = "未知") -> DataFrame:
+def author_counts(books: DataFrame, by: list[str] | None = None, unknown: str = text.UNKNOWN_AUTHOR) -> DataFrame:
     """Books per stripped author name (NULL, blank and ``unknown`` dropped)."""
     by = by or []
     named = books.select(*by, text.author_name("author", unknown).alias("author"))
@@ -229,7 +229,7 @@ def author_counts(books: DataFrame, by: list[str] | None = None, unknown: str =
     )
 
 
-def top_authors(books: DataFrame, k: int = 20, unknown: str = "未知") -> DataFrame:
+def top_authors(books: DataFrame, k: int = 20, unknown: str = text.UNKNOWN_AUTHOR) -> DataFrame:
     """(rank, author, cnt): the k authors with the most books, ties by name."""
     order = [F.desc("cnt"), F.asc("author")]
     return _ranked(author_counts(books, unknown=unknown), order, k, ["author", "cnt"])
@@ -253,7 +253,7 @@ def top_popular_by_tag(books: DataFrame, k: int = 20) -> DataFrame:
     return _top_per_group(books, "tag", order, k, ["title", "author", "rating", "rating_people"])
 
 
-def top_authors_by_tag(books: DataFrame, k: int = 20, unknown: str = "未知") -> DataFrame:
+def top_authors_by_tag(books: DataFrame, k: int = 20, unknown: str = text.UNKNOWN_AUTHOR) -> DataFrame:
     """(tag, rank, author, cnt): the k most prolific authors per tag."""
     order = [F.desc("cnt"), F.asc("author")]
     return _top_per_group(author_counts(books, ["tag"], unknown), "tag", order, k, ["author", "cnt"])

@@ -58,7 +58,7 @@ def exact_mean(c: str) -> str:
 
 def author(e: str) -> str:
     s = strip(e)
-    return f"CASE WHEN {s} <> '' AND {s} <> '未知' THEN {s} END"
+    return f"CASE WHEN {s} <> '' AND {s} <> '{text.UNKNOWN_AUTHOR}' THEN {s} END"
 
 
 # raw: NA tokens as NULL.  flags: one row per raw row with the four rule

@@ -70,80 +70,99 @@ def clean_raw_books(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Rows left after each cleaning step (raw, deduplicated, rated, titled, final) and rows lost at each."""
     return cleaning.cleaning_funnel(read_books_raw(spark, root))
 
 
 def cleaning_funnel_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaning funnel per raw tag, deduplication staying global across tags."""
     return cleaning.cleaning_funnel_by_tag(read_books_raw(spark, root))
 
 
 def rejected_books(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw row the cleaning drops, with the first rule that dropped it."""
     return cleaning.rejected_books(read_books_raw(spark, root))
 
 
 # -- reports over clean books ------------------------------------------------
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Clean books per category, most first."""
     return reports.category_counts(clean_books(spark, root))
 
 
 def category_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, highest and lowest rating per category, rounded half up to two places."""
     return reports.category_rating_stats(clean_books(spark, root))
 
 
 def category_mean_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Unrounded mean rating per non-NULL category, for the category chart."""
     return reports.category_mean_rating(clean_books(spark, root))
 
 
 def rating_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Clean books per rating band (top band includes 10), bands with books only."""
     return reports.rating_bands(clean_books(spark, root))
 
 
 def rating_band_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Count and share of clean books in five half-open rating bands, for the pie chart."""
     return reports.rating_band_shares(clean_books(spark, root))
 
 
 def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty equal-width bins between the lowest and highest rating, empty bins included."""
     return reports.rating_histogram(clean_books(spark, root))
 
 
 def catalog_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Number of clean books and their overall mean rating."""
     return reports.catalog_totals(clean_books(spark, root))
 
 
 def yearly_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Books and rounded mean rating per publication year, 1990 to 2026."""
     return reports.yearly_stats(clean_books(spark, root))
 
 
 def yearly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Titled books and unrounded mean rating per year 1990 to 2026, for the trend chart."""
     return reports.yearly_trend(clean_books(spark, root))
 
 
 def category_year_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Books and rounded mean rating per category and publication year, 1990 to 2026."""
     return reports.category_year_stats(clean_books(spark, root))
 
 
 def top_popular(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most-voted clean books."""
     return reports.top_popular(clean_books(spark, root))
 
 
 def top_popular_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles and votes of the fifteen most-voted books, for the bar chart."""
     return reports.top_popular_titles(clean_books(spark, root))
 
 
 def top_rated(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty best-rated books among those rated at least 9 with at least 1000 votes."""
     return reports.top_rated(clean_books(spark, root))
 
 
 def top_authors(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty authors with the most clean books."""
     return reports.top_authors(clean_books(spark, root))
 
 
 def top_popular_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most-voted clean books within each category."""
     return reports.top_popular_by_tag(clean_books(spark, root))
 
 
 def top_authors_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most prolific authors within each category."""
     return reports.top_authors_by_tag(clean_books(spark, root))
 
 
@@ -153,40 +172,49 @@ def price_stats_by_tag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_books(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten clean rows in input order."""
     return reports.preview_books(clean_books(spark, root))
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Per clean column: counts and top value, or mean, deviation, quartiles and range."""
     return profile.profile_columns(clean_books(spark, root))
 
 
 def approx_profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The column profile with sketched quartiles and distinct counts, for very large tables."""
     return profile.approx_profile_columns(clean_books(spark, root))
 
 
 def approx_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched quartiles and 90th percentile of rating per category."""
     return profile.approx_rating_quantiles(clean_books(spark, root))
 
 
 def approx_distinct_authors_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct authors per category."""
     return profile.approx_distinct_authors_by_tag(clean_books(spark, root))
 
 
 def approx_top_authors(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most prolific authors from bounded-memory summaries, with estimated counts."""
     return profile.approx_top_authors(clean_books(spark, root))
 
 
 # -- audits of the raw rows --------------------------------------------------
 
 def raw_field_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw column: NULLs, NA tokens, blank texts and distinct usable values."""
     return profile.raw_field_quality(read_books_raw(spark, root))
 
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Books that occur more than once in the raw rows, with copies, tags and first row."""
     return audit.duplicate_groups(raw_rows(spark, root))
 
 
 def tag_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Books listed under each pair of categories before deduplication."""
     return audit.tag_overlap(raw_rows(spark, root))
 
 

@@ -71,10 +71,12 @@ def cut_after_empty_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_tag_quota(spark: SparkSession, root: str, target: int = QUOTA_TARGET) -> DataFrame:
+    """Per crawled tag: new items, rows collected before it and whether it is kept."""
     return _collection(spark, root, target).quota
 
 
 def page_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Per kept page in crawl order: items seen, items new to the crawl and the running total."""
     return _collection(spark, root).page_yield
 
 
@@ -84,9 +86,11 @@ def collect_books_from_pages(spark: SparkSession, root: str, target: int = QUOTA
 
 
 def page_fetch_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag: stored, failed and empty pages, items, kept pages and last kept page."""
     return listing.page_fetch_health(parsed_fetches(spark, root))
 
 
 def listing_frontier(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL,
                      pages: int = 50, page_size: int = 20) -> DataFrame:
+    """Every listing page address to fetch, per tag and page."""
     return listing.listing_frontier(read_tags(spark, root), base_url, pages, page_size)

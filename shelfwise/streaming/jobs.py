@@ -39,28 +39,35 @@ def run_page_stream(spark: SparkSession, root: str, out_dir: str | None = None,
 
 
 def stream_dedup_books(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: the first raw row per book once every stored row has arrived."""
     return books_stream.deduplicated(spark, run_book_stream(spark, root))
 
 
 def stream_clean_books(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: the clean table, upserted per micro-batch."""
     return books_stream.clean(spark, run_book_stream(spark, root))
 
 
 def stream_clean_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: the rows the cleaning drops, upserted per micro-batch."""
     return books_stream.quarantine(spark, run_book_stream(spark, root))
 
 
 def stream_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: clean books per category over the rows seen so far."""
     return books_stream.category_counts(spark, run_book_stream(spark, root))
 
 
 def stream_extract_items(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: the items table, each stored fetch parsed once."""
     return pages_stream.items(spark, run_page_stream(spark, root))
 
 
 def stream_collect_books(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: the raw book table collected from the pages seen so far."""
     return pages_stream.collected(spark, run_page_stream(spark, root))
 
 
 def stream_hourly_page_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: fetches, failures and items per hour of fetch time."""
     return pages_stream.hourly_yield(spark, run_page_stream(spark, root, hourly=True))
