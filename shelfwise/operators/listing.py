@@ -58,8 +58,13 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     are; only an input with fewer partitions than the cluster's default
     parallelism (a small table) is redistributed round-robin.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # A remote (Spark Connect) session exposes neither; keep the input as is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def parse_fetches(pages: DataFrame) -> DataFrame:
