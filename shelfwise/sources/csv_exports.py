@@ -21,6 +21,11 @@ CLEAN_HEADER = list(schemas.CLEAN_COLUMNS)
 
 
 def _splitter(header: list[str]):
+    """The record splitter as a pandas UDF.
+
+    Marked non-deterministic only so that the optimizer never copies the
+    call into a pushed-down filter: each file body is split exactly once.
+    """
     @pandas_udf(schemas.CSV_PARSE)
     def split(bodies: pd.Series) -> pd.DataFrame:
         parsed = [csv_records.split_records(b, header) for b in bodies]
@@ -29,7 +34,7 @@ def _splitter(header: list[str]):
             "reason": [p[1] for p in parsed],
             "records": [p[2] for p in parsed],
         })
-    return split
+    return split.asNondeterministic()
 
 
 def parse_exports(exports: DataFrame, kind: str, header: list[str]) -> DataFrame:
