@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference results."""
+"""Test data locations and comparison of Spark results with DuckDB results."""
 
 import math
 import os

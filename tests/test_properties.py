@@ -72,7 +72,7 @@ def _price(t):
     return float(m.group(0)) if m else None
 
 
-def reference_clean(rows):
+def python_clean(rows):
     """The cleaning rules, row by row in plain Python."""
     raw = [(seq,) + tuple(_na(v) for v in r) for seq, r in enumerate(rows)]
     seen, out = set(), []
@@ -108,7 +108,7 @@ def _sorted(df):
 @given(rows=ROWS)
 def test_cleaning_matches_python_rules(spark, rows):
     got = _sorted(cleaning.clean_books(_raw_df(spark, rows)))
-    assert got == sorted(reference_clean(rows), key=repr)
+    assert got == sorted(python_clean(rows), key=repr)
 
 
 @SETTINGS
@@ -131,7 +131,7 @@ def test_dedup_is_idempotent_and_funnel_never_rises(spark, rows):
     funnel = [r.rows for r in cleaning.cleaning_funnel(_raw_df(spark, rows)).orderBy("step").collect()]
     assert funnel[0] == len(rows)
     assert all(a >= b for a, b in zip(funnel, funnel[1:]))
-    assert funnel[-1] == len(reference_clean(rows))
+    assert funnel[-1] == len(python_clean(rows))
     rejected = cleaning.rejected_books(_raw_df(spark, rows)).count()
     assert rejected + funnel[-1] == len(rows)
 
