@@ -147,3 +147,28 @@ def books_end_to_end(spark: SparkSession, root: str, out_dir: str | None = None,
         F.lit("tables").alias("stage"), "name", "rows"
     )
     return counts.unionByName(analysis).unionByName(charts)
+
+
+def clean_raw_books(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaning job over ``root``'s raw rows: writes the clean table, the
+    quarantine next to it, the funnel, the preview and the profile below
+    ``out_dir`` and returns the clean table as written."""
+    out_dir = out_dir or scratch_path(spark, "clean")
+    return run_cleaning(spark, read_books_raw(spark, root), out_dir)
+
+
+def rejected_books(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaning job, returning the quarantine table it wrote next to the
+    clean table."""
+    out_dir = out_dir or scratch_path(spark, "clean")
+    run_cleaning(spark, read_books_raw(spark, root), out_dir)
+    return spark.read.parquet(f"{out_dir}/rejected")
+
+
+def collect_books_from_pages(spark: SparkSession, root: str, out_dir: str | None = None,
+                             target: int = QUOTA_TARGET) -> DataFrame:
+    """The collection job over ``root``'s stored pages: writes the raw table
+    as headed CSV and the page yield log below ``out_dir`` and returns the
+    raw rows read back from the CSV."""
+    out_dir = out_dir or scratch_path(spark, "collect")
+    return run_collection(spark, root, out_dir, target)

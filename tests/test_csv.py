@@ -145,3 +145,14 @@ def test_end_to_end_from_raw_csv(spark):
     summary = {(r.stage, r.name): r.rows for r in jobs.books_end_to_end(spark, ODD, out, source="csv", raw_csv=raw_csv).collect()}
     assert summary[("tables", "books")] == books.clean_raw_books(spark, ODD).count()
     assert summary[("analysis", "cat_count")] == books.category_counts(spark, ODD).count()
+
+
+def test_cleaning_job_writes_clean_table_and_quarantine(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    written = jobs.clean_raw_books(spark, ODD, out)
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, books.clean_raw_books(spark, ODD).collect()))
+    rejected = spark.read.parquet(os.path.join(out, "rejected"))
+    assert sorted(map(tuple, rejected.collect()), key=repr) == sorted(
+        map(tuple, books.rejected_books(spark, ODD).collect()), key=repr)
+    for name in ("funnel", "preview", "profile"):
+        assert spark.read.options(**csv_files.READ_OPTIONS).csv(os.path.join(out, name)).count() > 0
