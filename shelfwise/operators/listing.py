@@ -241,16 +241,20 @@ class Collection:
     """Every intermediate table of one collection run, built lazily from
     parsed fetches."""
 
-    def __init__(self, parsed: DataFrame, target: int = 5200, materialize=None):
-        """``materialize(df, name)``, when given, stores the items of kept
-        pages with their first-seen flag once; quota, page yield and raw
-        rows all read that table instead of recomputing it."""
+    def __init__(self, parsed: DataFrame, target: int = 5200, materialize=None, reuse_items: bool = False):
+        """``materialize(df, name)``, when given, stores the representative
+        fetch of each page once, so the stop rule and the item steps read one
+        table instead of re-running the per-page selection in each branch;
+        with ``reuse_items`` it also stores the flagged items, for outputs
+        that read them more than once."""
         self.parsed_pages = page_fetches(parsed)
+        if materialize is not None:
+            self.parsed_pages = materialize(self.parsed_pages, "parsed-pages")
         self.log = page_log(self.parsed_pages)
         self.kept_pages = cut_after_empty_pages(self.log)
         self.items = kept_items(self.parsed_pages, self.kept_pages)
         self.flagged = flag_new_items(self.items)
-        if materialize is not None:
+        if materialize is not None and reuse_items:
             self.flagged = materialize(self.flagged, "flagged-items")
         self.quota = apply_tag_quota(tag_yield(self.flagged), target)
         self.page_yield = page_yield(self.flagged)

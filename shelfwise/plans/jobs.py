@@ -37,7 +37,8 @@ def run_collection(spark: SparkSession, root: str, out_dir: str, target: int = Q
     Writes ``raw_csv`` (headed UTF-8 CSV in seq order, overwriting) and
     ``page_yield`` (CSV); returns the raw rows read back from the CSV.
     """
-    c = listing.Collection(parsed_fetches(spark, root), target, materialize=materialize)
+    c = listing.Collection(parsed_fetches(spark, root, materialize=False), target,
+                           materialize=materialize, reuse_items=True)
     raw_path = f"{out_dir}/raw_csv"
     csv_files.write_books_csv(c.raw_rows().orderBy("seq"), raw_path, schemas.RAW_TEXT_COLUMNS)
     csv_files.write_books_csv(c.page_yield, f"{out_dir}/page_yield")

@@ -58,10 +58,12 @@ def extract_vote_count(spark: SparkSession, root: str) -> DataFrame:
 
 def _collection(spark: SparkSession, root: str, target: int = QUOTA_TARGET,
                 reuse_items: bool = False) -> listing.Collection:
-    """The collection over parsed fetches; ``reuse_items`` stores the
-    flagged items once for outputs that read them more than once."""
-    return listing.Collection(parsed_fetches(spark, root), target,
-                              materialize=write_and_read if reuse_items else None)
+    """The collection over parsed fetches.  The representative fetch per
+    page is written once (parsing happens in that same pass);
+    ``reuse_items`` also stores the flagged items for outputs that read
+    them more than once."""
+    return listing.Collection(parsed_fetches(spark, root, materialize=False), target,
+                              materialize=write_and_read, reuse_items=reuse_items)
 
 
 def cut_after_empty_pages(spark: SparkSession, root: str) -> DataFrame:
