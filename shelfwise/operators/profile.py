@@ -7,8 +7,6 @@ collected to the driver.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, LongType
@@ -59,32 +57,37 @@ def _text_profile(books: DataFrame, columns, approx_unique: bool) -> DataFrame:
 
 
 def _numeric_profile(books: DataFrame, columns, approx: bool) -> DataFrame:
-    rows = []
+    """All numeric columns in one aggregate pass, then one row per column."""
+    aggs = []
     for c in columns:
         x = F.col(c).cast("double")
         if approx:
             q = F.percentile_approx(x, list(QUANTILES), 10000)
         else:
             q = F.percentile(x, F.array(*[F.lit(p) for p in QUANTILES]))
-        rows.append(books.agg(
-            F.lit(c).alias("column_name"),
-            F.count(x).cast("bigint").alias("count"),
-            stats.exact_mean(c).alias("mean"),
-            F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"),
-            q.alias("q"),
-            F.max(x).alias("max"),
-        ))
-    stacked = reduce(DataFrame.unionByName, rows)
+        aggs += [
+            F.count(x).cast("bigint").alias(f"{c}__count"),
+            stats.exact_mean(c).alias(f"{c}__mean"),
+            F.stddev_samp(x).alias(f"{c}__std"),
+            F.min(x).alias(f"{c}__min"),
+            q.cast("array<double>").alias(f"{c}__q"),
+            F.max(x).alias(f"{c}__max"),
+        ]
+    parts = ", ".join(
+        f"'{c}', `{c}__count`, `{c}__mean`, `{c}__std`, `{c}__min`, `{c}__q`, `{c}__max`" for c in columns
+    )
+    stacked = books.agg(*aggs).selectExpr(
+        f"stack({len(columns)}, {parts}) as (column_name, count, mean, std, min, q, max)"
+    )
     return stacked.select(
         "column_name", "count",
         F.lit(None).cast("bigint").alias("unique"),
         F.lit(None).cast("string").alias("top"),
         F.lit(None).cast("bigint").alias("freq"),
         "mean", "std", "min",
-        F.col("q")[0].cast("double").alias("p25"),
-        F.col("q")[1].cast("double").alias("p50"),
-        F.col("q")[2].cast("double").alias("p75"),
+        F.col("q")[0].alias("p25"),
+        F.col("q")[1].alias("p50"),
+        F.col("q")[2].alias("p75"),
         "max",
     )
 

@@ -99,8 +99,8 @@ def rating_histogram(books: DataFrame, bins: int = 30) -> DataFrame:
     which also holds the maximum; when lo == hi the range widens by 0.5 each
     way.  Ratings are first counted per distinct value (a map-side-combined
     aggregate with one row per rating value); lo, hi and the bins are then
-    worked out on that small table, with lo and hi as one-row scalar
-    subqueries, so no row-level join or second pass is needed.  The first
+    worked out on that small table, with (lo, hi) as one scalar
+    subquery, so no row-level join or second pass is needed.  The first
     bin guess is corrected against the actual edges, so a value on an edge
     lands in the bin that the edge opens.
     """
@@ -112,8 +112,8 @@ def rating_histogram(books: DataFrame, bins: int = 30) -> DataFrame:
         F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
         F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
     )
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    both = bounds.select(F.struct("lo", "hi")).scalar()
+    lo, hi = both.getField("lo"), both.getField("hi")
     with_bounds = values.select("rating", "n", lo.alias("lo"), hi.alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
 
