@@ -98,33 +98,31 @@ def rating_histogram(books: DataFrame, bins: int = 30) -> DataFrame:
     Edge i = lo + i * ((hi - lo) / bins); bins are half-open except the last,
     which also holds the maximum; when lo == hi the range widens by 0.5 each
     way.  Ratings are first counted per distinct value (a map-side-combined
-    aggregate with one row per rating value); lo, hi and the bins are then
-    worked out on that small table, with (lo, hi) as one scalar
-    subquery, so no row-level join or second pass is needed.  The first
-    bin guess is corrected against the actual edges, so a value on an edge
-    lands in the bin that the edge opens.
+    aggregate); everything after that works on that small table: lo and hi
+    come from a window over the distinct values, and the bin grid is
+    exploded from a one-row global aggregate, so all bins appear even when
+    empty and no join needs a cross product.  The first bin guess is
+    corrected against the actual edges, so a value on an edge lands in the
+    bin that the edge opens.
     """
-    spark = books.sparkSession
     values = books.filter(F.col("rating").isNotNull()).groupBy("rating").agg(
         F.count(F.lit(1)).alias("n")
     )
-    bounds = values.agg(F.min("rating").alias("lo0"), F.max("rating").alias("hi0")).select(
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
-    )
-    both = bounds.select(F.struct("lo", "hi")).scalar()
-    lo, hi = both.getField("lo"), both.getField("hi")
-    with_bounds = values.select("rating", "n", lo.alias("lo"), hi.alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+
+    def widened(lo0: Column, hi0: Column) -> tuple[Column, Column]:
+        same = lo0 == hi0
+        return F.when(same, lo0 - 0.5).otherwise(lo0), F.when(same, hi0 + 0.5).otherwise(hi0)
 
     def edge(i: Column) -> Column:
-        return F.col("lo") + i.cast("double") * width
+        return F.col("lo") + i.cast("double") * ((F.col("hi") - F.col("lo")) / F.lit(float(bins)))
 
+    everything = Window.partitionBy()
+    lo, hi = widened(F.min("rating").over(everything), F.max("rating").over(everything))
     x = F.col("rating")
     guess = F.least(F.floor((x - F.col("lo")) / (F.col("hi") - F.col("lo")) * F.lit(bins)).cast("int"), F.lit(bins - 1))
-    guess = F.greatest(guess, F.lit(0))
     counts = (
-        with_bounds.withColumn("g", guess)
+        values.select("rating", "n", lo.alias("lo"), hi.alias("hi"))
+        .withColumn("g", F.greatest(guess, F.lit(0)))
         .withColumn(
             "bin",
             F.when(x < edge(F.col("g")), F.col("g") - 1)
@@ -133,11 +131,14 @@ def rating_histogram(books: DataFrame, bins: int = 30) -> DataFrame:
         )
         .groupBy("bin").agg(F.sum("n").alias("cnt"))
     )
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"), lo.alias("lo"), hi.alias("hi"))
+    lo_all, hi_all = widened(F.min("rating"), F.max("rating"))
+    grid = values.agg(lo_all.alias("lo"), hi_all.alias("hi")).select(
+        "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")
+    )
     return (
         grid.join(F.broadcast(counts), "bin", "left")
         .select(
-            "bin",
+            F.col("bin").cast("int").alias("bin"),
             edge(F.col("bin")).alias("bin_lo"),
             edge(F.col("bin") + 1).alias("bin_hi"),
             F.coalesce(F.col("cnt"), F.lit(0)).cast("bigint").alias("cnt"),
