@@ -153,16 +153,27 @@ def cut_after_empty_pages(log: DataFrame, streak: int = 2) -> DataFrame:
     """Pages a sequential crawl uses before ``streak`` empty pages in a row.
 
     Failed pages (n_items NULL) neither extend nor reset a streak, so they
-    are removed first.  The stop page of a tag is the first empty page whose
-    previous non-failed page was also empty; kept pages are the non-empty
-    pages before it.  One row per kept page, (tag, tag_rank, page, n_items).
+    are removed first.  Every remaining page is numbered by how many
+    non-empty pages of its tag come at or before it (a blocked running
+    total); empty pages with the same number form one uninterrupted run.
+    The ``streak``-th page of a run is where the crawl stops; taking it with
+    ``row_number() == streak`` lets Spark keep only ``streak`` rows per run
+    before the shuffle, however long a tag stays empty.  One row per kept
+    non-empty page before the stop, (tag, tag_rank, page, n_items).
     """
-    if streak != 2:
-        raise ValueError("only a streak of two empty pages is supported")
-    seen = log.filter(F.col("n_items").isNotNull()).withColumn("_empty", F.col("n_items") == 0)
-    with_prev = ordering.previous_in_order(seen, "tag", "page", "_empty", "_prev_empty")
+    if streak < 1:
+        raise ValueError("streak must be at least 1")
+    seen = log.filter(F.col("n_items").isNotNull()).withColumns({
+        "_empty": F.col("n_items") == 0,
+        "_full": (F.col("n_items") > 0).cast("long"),
+        "_blk": ordering.page_block(),
+    })
+    numbered = ordering.running_total(seen, ["tag", "_blk"], ["page"], "_full", "_run")
+    in_run = Window.partitionBy("tag", "_run").orderBy("page")
     stops = (
-        with_prev.filter(F.col("_empty") & F.coalesce(F.col("_prev_empty"), F.lit(False)))
+        numbered.filter(F.col("_empty"))
+        .withColumn("_i", F.row_number().over(in_run))
+        .filter(F.col("_i") == streak)
         .groupBy("tag").agg(F.min("page").alias("_stop"))
     )
     # One row per tag: bounded by the tag list.

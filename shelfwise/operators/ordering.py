@@ -49,28 +49,3 @@ def sequence_number(df: DataFrame, block_cols: list[str], order_cols: list[str],
     return running_total(counted, block_cols, order_cols, "_one", out).withColumn(
         out, F.col(out) - 1
     ).drop("_one")
-
-
-def previous_in_order(df: DataFrame, group: str, order: str, value: str, out: str,
-                      block_size: int = PAGE_BLOCK) -> DataFrame:
-    """``value`` of the previous row (by ``order``) of the same ``group``.
-
-    NULL for the first row of a group.  Inside a block this is a plain lag;
-    the first row of a block takes the last value of the nearest earlier
-    non-empty block from the block summary.
-    """
-    blk = "_blk"
-    blocked = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_size)).cast("long"))
-    summary = blocked.groupBy(group, blk).agg(F.max_by(value, order).alias("_last"))
-    carried = summary.select(
-        group, blk, F.lag("_last").over(Window.partitionBy(group).orderBy(blk)).alias("_carry")
-    )
-    w = Window.partitionBy(group, blk).orderBy(order)
-    return (
-        blocked.join(carried, [group, blk])
-        .withColumn(
-            out,
-            F.when(F.row_number().over(w) == 1, F.col("_carry")).otherwise(F.lag(value).over(w)),
-        )
-        .drop(blk, "_carry")
-    )
