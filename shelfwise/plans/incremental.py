@@ -13,6 +13,7 @@ from pyspark.sql.utils import AnalysisException
 
 from shelfwise import schemas
 from shelfwise.operators import cleaning, listing
+from shelfwise.session import materialize
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -60,4 +61,4 @@ def collect_incremental(spark: SparkSession, pages: DataFrame, state_dir: str,
         fresh = pages.join(done.select("fetch_id"), "fetch_id", "left_anti")
     listing.distinct_parsed(listing.parse_fetches(fresh)).write.mode("append").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
-    return listing.Collection(parsed, target).raw_rows()
+    return listing.Collection(parsed, target, materialize=materialize, reuse_items=True).raw_rows()

@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from shelfwise import schemas
 from shelfwise.operators import listing
+from shelfwise.session import materialize
 from shelfwise.streaming import logs
 
 PARSED = StructType([
@@ -78,7 +79,7 @@ def items(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def collected(spark: SparkSession, out_dir: str, target: int = 5200) -> DataFrame:
     """Raw book rows a sequential crawl of the pages seen so far collects."""
-    return listing.Collection(parsed(spark, out_dir), target).raw_rows()
+    return listing.Collection(parsed(spark, out_dir), target, materialize=materialize, reuse_items=True).raw_rows()
 
 
 def start_hourly_yield(spark: SparkSession, out_dir: str, checkpoint: str, available_now: bool = True):
