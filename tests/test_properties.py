@@ -165,3 +165,19 @@ def test_histogram_single_value(spark):
     hist = reports.rating_histogram(books).collect()
     assert hist[0].bin_lo == 7.5 and hist[-1].bin_hi == pytest.approx(8.5)
     assert [r.bin for r in hist if r.cnt] == [15] and hist[15].cnt == 5
+
+
+def test_hot_book_holding_a_third_of_rows(spark):
+    # Made-up rows: one promoted URL holds a third of all rows, spread over
+    # many partitions, with the first copy invalid and later copies valid.
+    rows = []
+    for i in range(3000):
+        if i % 3 == 0:
+            rows.append(("科幻", f"Promo {i}", "A", "P", "2012-8", "39元", "x" if i == 0 else "9.1", "50",
+                         "https://books.example.org/subject/1/"))
+        else:
+            rows.append((TAGS[i % 4 + 1], f"Book {i % 700}", "B", "P", DATES[i % 9], PRICES[i % 10],
+                         RATINGS[i % 19], VOTES[i % 13], None if i % 5 else f"https://books.example.org/subject/{i}/"))
+    got = _sorted(cleaning.clean_books(_raw_df(spark, rows, 12)))
+    assert got == sorted(python_clean(rows), key=repr)
+    assert not any(r[2] and r[2].startswith("Promo") for r in got)
