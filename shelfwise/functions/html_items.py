@@ -54,7 +54,10 @@ class Node:
     @property
     def classes(self) -> frozenset:
         if self._classes is None:
-            self._classes = frozenset((self.attrs.get("class") or "").split())
+            if self._attrs is None and "class" not in self._attr_text.lower():
+                self._classes = frozenset()
+            else:
+                self._classes = frozenset((self.attrs.get("class") or "").split())
         return self._classes
 
 
