@@ -8,13 +8,18 @@ data always lands on shared storage.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Applications whose executors already have this package's code.
+_SHARED_WITH: set[str] = set()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -52,6 +57,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Sends this package's code to the executors, once for each application.
+
+    Python workers import the package to run its helpers.  Without this they
+    would find it only where it is installed on every machine or named in
+    PYTHONPATH.  A remote (Spark Connect) session needs it installed.
+    """
+    context = _context(spark)
+    if context is None or context.applicationId in _SHARED_WITH:
+        return
+    home = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="shelfwise-code-"), "shelfwise.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for folder, _, names in os.walk(home):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(home)))
+    context.addPyFile(archive)
+    _SHARED_WITH.add(context.applicationId)
+
+
 def local_session(app: str = "shelfwise", cores: str = "*", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for development: AQE on, UI off, UTC, Arrow on.

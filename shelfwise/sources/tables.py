@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise import schemas
+from shelfwise.session import share_package
 
 
 def table_path(root: str, name: str) -> str:
@@ -17,6 +18,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    share_package(spark)
     return spark.read.parquet(table_path(root, name))
 
 
