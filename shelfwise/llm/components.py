@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.session import materialize
 
 
+def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For edges within one task: each node with the smallest of its component.
+
+    As many rows as nodes, whatever the number of edges, and the same components.
+    """
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    label = np.arange(len(nodes))
+    while len(a):
+        least = np.minimum(label[a], label[b])
+        before = label.copy()
+        for end in (a, b):
+            np.minimum.at(label, before[end], least)
+            np.minimum.at(label, end, least)
+        label = label[label]
+        if (label == before).all():
+            break
+        apart = label[a] != label[b]
+        a, b = a[apart], b[apart]
+    while (label != label[label]).any():
+        label = label[label]
+    return nodes, nodes[label]
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(edges.select("b", "a"))
 

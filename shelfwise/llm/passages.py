@@ -121,10 +121,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, part: int = PART) ->
         across.groupBy("bucket").applyInPandas(compare, "doc_id long, starts binary"))
 
 
-def covered(starts: list[bytes] | None, words: int, window: int) -> np.ndarray:
+def covered(starts: list[bytes], words: int, window: int) -> np.ndarray:
     """Which words lie in one of the windows."""
     steps = np.zeros(words + 1, dtype=np.int64)
-    for some in starts or ():
+    for some in starts:
         at = np.frombuffer(some, np.int32)
         np.add.at(steps, at, 1)
         np.add.at(steps, at + window, -1)
@@ -132,34 +132,31 @@ def covered(starts: list[bytes] | None, words: int, window: int) -> np.ndarray:
 
 
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept) for each row of (doc_id, text).
+    """Adds ``n_words``, ``n_removed`` and ``kept`` to rows with doc_id and text.
 
     ``kept`` is what is left of the text, its words joined by one space.  A
     null text has no words.  Rows with the same id don't count as earlier
-    than each other; rows with a null id keep all their words.
+    than each other; rows with a null id keep all their words.  Columns of
+    the input with these names are replaced.
     """
-    found = repeated_windows(docs, window).groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list("starts").alias("starts"))
-    joined = docs.select("doc_id", "text").join(found, F.col("doc_id").cast("long") == F.col("_of"), "left")
+    found = repeated_windows(docs, window).groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list("starts").alias("_starts"))
 
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            total, removed, kept = [], [], []
-            for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts").to_pylist(), strict=True):
-                words = (text or "").encode().split()
-                total.append(len(words))
-                if starts:
-                    gone = covered(starts, len(words), window)
-                    words = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
-                removed.append(total[-1] - len(words))
-                kept.append(b" ".join(words))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
-                                   pa.array(kept, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return joined.select("doc_id", "text", "starts").mapInArrow(remove, f"doc_id {kind}, n_words long, n_removed long, kept string")
+    @F.pandas_udf("n_words long, n_removed long, kept string")
+    def remove(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+        out: list[tuple[int, int, str]] = []
+        for text, some in zip(texts, starts, strict=True):
+            words = kept = (text or "").encode().split()
+            if some is not None:
+                kept = [w for w, gone in zip(words, covered(some, len(words), window).tolist(), strict=True) if not gone]
+            out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
+        return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
+
+    others = [F.col(c) for c in docs.columns if c not in ("n_words", "n_removed", "kept")]
+    return docs.join(found, F.col("doc_id").cast("long") == F.col("_of"), "left").select(
+        *others, remove("text", "_starts").alias("_left")).select(*others, "_left.*")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document's words, those removed, and a digest of what is left."""
-    return without_repeated_passages(read_table(spark, root, "documents")).select(
+    return without_repeated_passages(read_table(spark, root, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
