@@ -16,8 +16,8 @@ from shelfwise.session import materialize
 from shelfwise.sources.tables import read_table
 
 #: The part of a text that must be typical of its language.  Clean texts of a few
-#: words have over half; keyboard noise and unknown languages have a tenth or less.
-LEAST_TYPICAL = 0.25
+#: words, boilerplate among them, have a quarter or more.
+LEAST_TYPICAL = 0.1
 
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:

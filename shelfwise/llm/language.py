@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.repeats import text_batches
 from shelfwise.llm.words import mixed
+from shelfwise.session import share_package
 from shelfwise.sources.tables import read_table
 
 #: Documents of each language to learn from, at most; the first by a hash of the id.
@@ -78,6 +79,7 @@ def learn_filters(labelled: DataFrame, most: int = LEARN_FROM) -> Filters:
     At most ``most`` documents of each language are read, chosen by a hash of
     their id.  Of more than 64 languages the most frequent are learned.
     """
+    share_package(labelled.sparkSession)
     ranked = labelled.select("doc_id", "lang").filter("lang is not null").withColumn(
         "n", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
     chosen = ranked.filter(F.col("n") <= most).select("doc_id").distinct()

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.repeats import text_batches
+from shelfwise.session import share_package
 from shelfwise.sources.tables import read_table
 
 #: The character that stands for a space in pieces.
@@ -113,6 +114,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
 
     A null text counts as empty and has the begin and end ids alone.
     """
+    share_package(docs.sparkSession)
     model_on_workers = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

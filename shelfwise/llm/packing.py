@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 
 from shelfwise.llm.numbering import number_in_groups
 from shelfwise.llm.repeats import text_batches
-from shelfwise.session import materialize
+from shelfwise.session import materialize, share_package
 from shelfwise.sources.tables import read_table
 
 #: Words a worker remembers before it starts afresh; about 200 bytes each.
@@ -80,6 +80,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
     ``tokenizer`` is the JSON text of a byte-level vocabulary.  Each document
     ends with ``end_id``; a null text has that id alone.
     """
+    share_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

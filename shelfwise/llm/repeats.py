@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.words import Words, hash_words
+from shelfwise.session import share_package
 
 #: Bits of the filter as a power of two: 2**27 bits are 16 MiB, whatever the corpus.
 FILTER_BITS = 27
@@ -58,6 +59,7 @@ def repeat_filter(docs: DataFrame, marks: Callable[[Words], Iterator[np.ndarray]
     sends each mark once for many documents, so one that a third of all
     documents share is no larger than others.
     """
+    share_package(docs.sparkSession)
     bits = bucket_bits(docs)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

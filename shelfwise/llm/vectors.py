@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import share_package
+
 
 def usable(embedding: str = "embedding") -> Column:
     """Vectors without null or non-finite components that are not all zero."""
@@ -19,6 +21,7 @@ def usable(embedding: str = "embedding") -> Column:
 
 def same_length(vectors: DataFrame) -> tuple[DataFrame, int]:
     """The usable vectors of the most frequent length, and that length."""
+    share_package(vectors.sparkSession)
     good = vectors.filter(usable())
     sizes = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     length = sizes["n"] if sizes else 0

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.session import materialize, scratch_path
+from shelfwise.session import materialize, scratch_path, share_package
 from shelfwise.sources.tables import read_table
 
 MAGIC, END = "WARC/1.1\r\n", "\r\n\r\n"
@@ -134,6 +134,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     names = [c.split()[0] for c in CANDIDATE.split(", ")]
     kinds = [pa.string() if c.endswith("string") else pa.int64() for c in CANDIDATE.split(", ")]
     empty = pa.record_batch([pa.array([], k) for k in kinds], names=names)
+    share_package(spark)
     found = materialize(_parts(spark, path).mapInArrow(scan, CANDIDATE), "candidates")
     # Where each split begins among what the splits before it have read.
     before = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
