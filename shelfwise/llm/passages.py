@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.repeats import GATHERED, bucket_bits, passes, repeat_filter, split_sorted, text_batches
+from shelfwise.llm.repeats import GATHERED, bucket_bits, passes, repeat_filter, split_buckets, text_batches
 from shelfwise.llm.words import Words, hash_runs, hash_words
 from shelfwise.session import materialize
 from shelfwise.sources.tables import read_table
@@ -76,15 +76,17 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, part: int = PART) ->
         return [int(ids[a]) for a in cuts[:-1]], [starts[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
 
         def packed() -> pa.RecordBatch:
-            hashes, ids, starts = map(np.concatenate, zip(*held, strict=True))
+            hashes, ids, starts, marks = map(np.concatenate, zip(*held, strict=True))
             order, later = settle(hashes, ids, starts)
-            hashes, ids, starts = hashes[order], ids[order], starts[order]
-            done, found = by_document(ids[later], starts[later])
-            hashes, ids, starts = hashes[~later], ids[~later], starts[~later]
-            parts = list(split_sorted(hashes, bits))
+            done, found = by_document(ids[order][later], starts[order][later])
+            # Windows go by their mark, so neighbours stay together, in their own order.
+            rest = np.sort(order[~later])
+            rest = rest[np.argsort(marks[rest] >> np.uint64(64 - bits), kind="stable")]
+            hashes, ids, starts = hashes[rest], ids[rest], starts[rest]
+            parts = list(split_buckets(marks[rest], bits))
             return pa.record_batch([
                 pa.array([-1] * len(done) + [b for b, _ in parts], pa.int32()),
                 pa.array(done + [None] * len(parts), pa.int64()),
@@ -99,9 +101,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, part: int = PART) ->
             for doc, low, high in zip(batch.column("doc_id").to_pylist(), words.first[:-1], words.first[1:], strict=True):
                 if high - low >= window:
                     own = words.hashes[low:high]
-                    starts = np.flatnonzero(passes(bitmap, window_marks(own, window, part))).astype(np.int32)
+                    marks = window_marks(own, window, part)
+                    starts = np.flatnonzero(passes(bitmap, marks)).astype(np.int32)
                     if len(starts):
-                        held.append((hash_runs(own, window)[starts], np.full(len(starts), doc, np.int64), starts))
+                        held.append((hash_runs(own, window)[starts], np.full(len(starts), doc, np.int64), starts, marks[starts]))
                         count += len(starts)
             if count >= GATHERED // 2:
                 yield packed()

@@ -29,7 +29,7 @@ GATHERED = 1 << 22
 
 def bucket_bits(df: DataFrame) -> int:
     """Buckets grow with the cluster's own number of shuffle partitions."""
-    return min(FILTER_BITS - 3, 2 + int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length())
+    return min(FILTER_BITS - 3, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length())
 
 
 def text_batches(batches: Iterator[pa.RecordBatch], most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
@@ -43,8 +43,8 @@ def text_batches(batches: Iterator[pa.RecordBatch], most: int = 1 << 23) -> Iter
                 yield batch.slice(low, high - low)
 
 
-def split_sorted(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
-    """The buckets, by their top bits, of hashes in ascending order."""
+def split_buckets(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """The buckets, by their top bits, of hashes that are in bucket order."""
     if len(hashes):
         bucket = (hashes >> np.uint64(64 - bits)).astype(np.int64)
         cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1), len(hashes)]
@@ -70,7 +70,7 @@ def repeat_filter(docs: DataFrame, marks: Callable[[Words], Iterator[np.ndarray]
             again = np.zeros(len(hashes), dtype=bool)
             again[1:] = hashes[1:] == hashes[:-1]
             rows = [(b, hashes[s].tobytes(), kind) for kind, hashes in
-                    (("seen", hashes[~again]), ("repeated", np.unique(hashes[again]))) for b, s in split_sorted(hashes, bits)]
+                    (("seen", hashes[~again]), ("repeated", np.unique(hashes[again]))) for b, s in split_buckets(hashes, bits)]
             buckets, blobs, kinds = zip(*rows, strict=True)
             return pa.record_batch([pa.array(buckets, pa.int32()), pa.array(blobs, pa.binary()), pa.array(kinds, pa.string())],
                                    names=["bucket", "hashes", "kind"])
