@@ -32,7 +32,9 @@ from shelfwise.sources.tables import read_table
 SHINGLE, SIMILAR = 5, 75
 #: Groups that tokens are hashed into, points of a tree node, and documents of a
 #: tree; a shingle that more documents share gets several trees.
-GROUPS, NODE, TREE = 64, 32, 2048
+GROUPS, NODE, TREE = 256, 32, 2048
+#: Counts are kept in a byte each; this one stands for all that are too large.
+MANY = 255
 
 
 def shingle_set(hashes: np.ndarray, shingle: int = SHINGLE) -> np.ndarray:
@@ -54,9 +56,11 @@ def near_pairs(points: np.ndarray, sizes: np.ndarray, known: np.ndarray, side: n
     Pairs with equal ``known`` are left out, and so are pairs on the same
     ``side`` if there are two sides.
     """
+    # No count of a set exceeds its size, so that bounds what a byte can't hold.
+    points = np.where(points == MANY, np.maximum(sizes, MANY)[:, None], points).astype(np.int32)
     order = np.argsort(sizes, kind="stable")
     cuts = np.arange(0, len(order), NODE)
-    corner = np.maximum.reduceat(points[order], cuts, axis=0).astype(np.int64)
+    corner = np.maximum.reduceat(points[order], cuts, axis=0)
     least, most = sizes[order][cuts], np.maximum.reduceat(sizes[order], cuts)
     labels = known[order]
     low, high = np.minimum.reduceat(labels, cuts), np.maximum.reduceat(labels, cuts)
@@ -64,7 +68,7 @@ def near_pairs(points: np.ndarray, sizes: np.ndarray, known: np.ndarray, side: n
     out: list[tuple[np.ndarray, np.ndarray]] = [(order[:0], order[:0])]
     for node, at in enumerate(cuts):
         # Sizes rise from node to node, so later ones get too large to match.
-        bound = np.minimum(corner[node], corner[node:]).sum(axis=1)
+        bound = np.minimum(corner[node], corner[node:]).sum(axis=1, dtype=np.int64)
         open_ = (bound * (100 + similar) >= similar * (least[node] + least[node:])) & (100 * most[node] >= similar * least[node:])
         open_ &= ~((low[node:] == high[node:]) & (low[node] == high[node]) & (low[node:] == low[node]))
         own = order[at : at + NODE]
@@ -120,9 +124,9 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR)
                 if not len(own) or len(elsewhere) < needed:
                     rows.append((len(own), None, None, None, None))
                     continue
-                groups = np.bincount((mixed(own) % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+                groups = np.bincount((mixed(own) % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
                 digest = np.array([own.sum(dtype=np.uint64), np.bitwise_xor.reduce(mixed(own))]).tobytes()
-                rows.append((len(own), digest, own.tobytes(), groups.tobytes(), elsewhere[: len(elsewhere) - needed + 1].view(np.int64)))
+                rows.append((len(own), digest, own.tobytes(), np.minimum(groups, MANY).astype(np.uint8).tobytes(), elsewhere[: len(elsewhere) - needed + 1].view(np.int64)))
             kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
             yield pa.record_batch([batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True))],
                                   names=["doc_id", "n_shingles", "digest", "shingles", "groups", "first"])
@@ -155,7 +159,7 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR)
         part = part.sort_values(["token", "one", "two"], kind="stable")
         keys = part[["token", "one", "two"]].to_numpy()
         cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(part)]
-        points = np.frombuffer(b"".join(part["groups"]), np.int32).reshape(-1, GROUPS)
+        points = np.frombuffer(b"".join(part["groups"]), np.uint8).reshape(-1, GROUPS)
         ids, sizes, labels, sides = (part[c].to_numpy() for c in ("doc_id", "n_shingles", "known", "side"))
         found = [np.zeros((0, 2), np.int64)]
         for low, high in zip(cuts[:-1], cuts[1:], strict=True):

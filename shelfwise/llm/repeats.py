@@ -52,6 +52,15 @@ def split_buckets(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
             yield int(bucket[low]), slice(low, high)
 
 
+def shortened(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The 32 bits after those that name the bucket.
+
+    Two marks that differ only further on count as repeated, which a filter
+    may do, and half the bytes go through the shuffle.
+    """
+    return ((hashes << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
+
+
 def repeat_filter(docs: DataFrame, marks: Callable[[Words], Iterator[np.ndarray]], fold_case: bool = False) -> Broadcast:
     """A bitmap of the marks that at least two of ``docs`` (doc_id, text) have.
 
@@ -69,7 +78,7 @@ def repeat_filter(docs: DataFrame, marks: Callable[[Words], Iterator[np.ndarray]
             hashes = np.sort(np.concatenate(held))
             again = np.zeros(len(hashes), dtype=bool)
             again[1:] = hashes[1:] == hashes[:-1]
-            rows = [(b, hashes[s].tobytes(), kind) for kind, hashes in
+            rows = [(b, shortened(hashes[s], bits).tobytes(), kind) for kind, hashes in
                     (("seen", hashes[~again]), ("repeated", np.unique(hashes[again]))) for b, s in split_buckets(hashes, bits)]
             buckets, blobs, kinds = zip(*rows, strict=True)
             return pa.record_batch([pa.array(buckets, pa.int32()), pa.array(blobs, pa.binary()), pa.array(kinds, pa.string())],
@@ -87,13 +96,12 @@ def repeat_filter(docs: DataFrame, marks: Callable[[Words], Iterator[np.ndarray]
             yield packed()
 
     def mark_bits(part: pd.DataFrame) -> pd.DataFrame:
-        seen, repeated = (np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x, np.uint64) for x in part["hashes"][part["kind"] == k])])
+        seen, repeated = (np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(x, np.uint32) for x in part["hashes"][part["kind"] == k])])
                           for k in ("seen", "repeated"))
         seen.sort()
         found = np.concatenate([seen[1:][seen[1:] == seen[:-1]], repeated])
-        width = 1 << (FILTER_BITS - bits)
-        field = np.zeros(width, dtype=np.uint8)
-        field[((found >> np.uint64(64 - FILTER_BITS)) & np.uint64(width - 1)).astype(np.int64)] = 1
+        field = np.zeros(1 << (FILTER_BITS - bits), dtype=np.uint8)
+        field[found >> np.uint32(32 + bits - FILTER_BITS)] = 1
         return pd.DataFrame({"bucket": part["bucket"].iloc[:1], "bits": [np.packbits(field).tobytes()]})
 
     rows = (
