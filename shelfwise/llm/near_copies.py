@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import component_labels
@@ -50,14 +50,19 @@ def _sets(shingle: int):
     return sets
 
 
+def counted(groups: pd.Series, sizes: np.ndarray) -> np.ndarray:
+    """Group counts as rows.  No count of a set exceeds the set's size, so that
+    stands for counts that a byte can't hold."""
+    points = np.frombuffer(b"".join(groups), np.uint8).reshape(-1, GROUPS)
+    return np.where(points == MANY, np.maximum(sizes, MANY)[:, None], points).astype(np.int32)
+
+
 def near_pairs(points: np.ndarray, sizes: np.ndarray, known: np.ndarray, side: np.ndarray, similar: int) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs that may be similar, found in an R-tree over the group counts.
 
     Pairs with equal ``known`` are left out, and so are pairs on the same
     ``side`` if there are two sides.
     """
-    # No count of a set exceeds its size, so that bounds what a byte can't hold.
-    points = np.where(points == MANY, np.maximum(sizes, MANY)[:, None], points).astype(np.int32)
     order = np.argsort(sizes, kind="stable")
     cuts = np.arange(0, len(order), NODE)
     corner = np.maximum.reduceat(points[order], cuts, axis=0)
@@ -86,21 +91,36 @@ def near_pairs(points: np.ndarray, sizes: np.ndarray, known: np.ndarray, side: n
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar enough, by comparing the sets."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for one, two in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, two))
-                both = np.concatenate([x, y])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= similar * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    @F.pandas_udf("boolean")
+    def alike(one: pd.DataFrame, two: pd.DataFrame) -> pd.Series:
+        keep = []
+        for n, x, m, y in zip(one["n_shingles"], one["shingles"], two["n_shingles"], two["shingles"], strict=True):
+            both = np.frombuffer(x + y, np.uint64).copy()
+            both.sort()
+            shared = int((both[1:] == both[:-1]).sum())
+            keep.append(100 * shared >= similar * (n + m - shared))
+        return pd.Series(keep, dtype=bool)
+
+    # Written first, so that Spark joins by what the pairs really take.
+    pairs = materialize(pairs.select("a", "b"), "pairs")
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
+    met = ends.join(sets.select("doc_id", F.struct("n_shingles", "shingles").alias("own")), "doc_id")
+    two = met.groupBy("a", "b").agg(F.min("own").alias("one"), F.max("own").alias("two"))
+    return two.filter(alike("one", "two")).select("a", "b")
+
+
+def may_be_similar(one: Column, two: Column, similar: int) -> Column:
+    """Whether the group counts of two sets leave room for enough shared tokens."""
 
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
+    @F.pandas_udf("boolean")
+    def room(a: pd.DataFrame, b: pd.DataFrame) -> pd.Series:
+        if not len(a):
+            return pd.Series([], dtype=bool)
+        sizes = [x["n_shingles"].to_numpy() for x in (a, b)]
+        points = [counted(x["groups"], n) for x, n in zip((a, b), sizes, strict=True)]
+        return pd.Series(np.minimum(*points).sum(axis=1, dtype=np.int64) * (100 + similar) >= similar * (sizes[0] + sizes[1]))
 
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    return room(one, two)
 
 
 def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
@@ -126,7 +146,8 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR)
                     continue
                 groups = np.bincount((mixed(own) % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
                 digest = np.array([own.sum(dtype=np.uint64), np.bitwise_xor.reduce(mixed(own))]).tobytes()
-                rows.append((len(own), digest, own.tobytes(), np.minimum(groups, MANY).astype(np.uint8).tobytes(), elsewhere[: len(elsewhere) - needed + 1].view(np.int64)))
+                # A shingle found nowhere else can't be shared, so sets go without them.
+                rows.append((len(own), digest, elsewhere.tobytes(), np.minimum(groups, MANY).astype(np.uint8).tobytes(), elsewhere[: len(elsewhere) - needed + 1].view(np.int64)))
             kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
             yield pa.record_batch([batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True))],
                                   names=["doc_id", "n_shingles", "digest", "shingles", "groups", "first"])
@@ -142,6 +163,9 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR)
     smallest = members.groupBy("token").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).filter("n > 1")
     members = materialize(members.join(smallest, "token"), "members")
     tied = members.filter("a < doc_id").groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")).select("a", "b")
+    points = sets.select("doc_id", F.struct("n_shingles", "groups").alias("point"))
+    tied = tied.join(points.select(F.col("doc_id").alias("a"), F.col("point").alias("one")), "a").join(
+        points.select(F.col("doc_id").alias("b"), F.col("point").alias("two")), "b").filter(may_be_similar("one", "two", similar))
     known = component_labels(similar_pairs(tied, sets, similar))
 
     # Then compare what shares a shingle but isn't known to belong together.
@@ -159,11 +183,10 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR)
         part = part.sort_values(["token", "one", "two"], kind="stable")
         keys = part[["token", "one", "two"]].to_numpy()
         cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(part)]
-        points = np.frombuffer(b"".join(part["groups"]), np.uint8).reshape(-1, GROUPS)
         ids, sizes, labels, sides = (part[c].to_numpy() for c in ("doc_id", "n_shingles", "known", "side"))
         found = [np.zeros((0, 2), np.int64)]
         for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-            i, j = near_pairs(points[low:high], sizes[low:high], labels[low:high], sides[low:high], similar)
+            i, j = near_pairs(counted(part["groups"].iloc[low:high], sizes[low:high]), sizes[low:high], labels[low:high], sides[low:high], similar)
             found.append(np.sort(np.stack([ids[low:high][i], ids[low:high][j]], axis=1), axis=1))
         pairs = np.unique(np.concatenate(found), axis=0)
         return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
