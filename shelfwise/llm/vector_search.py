@@ -24,8 +24,9 @@ from shelfwise.sources.tables import read_table
 FITTED_ON = 20_000
 #: Centroids for each half, and rounds of fitting them.
 CENTROIDS, ROUNDS = 32, 12
-#: Part of the index that a search ranks, and the fewest entries it does.
-SEARCHED, FEWEST = 0.1, 1000
+#: The part of true neighbours that searches are to reach, what that takes being
+#: measured on so many of the fitted vectors, and the fewest entries a search ranks.
+RECALL, MEASURED_ON, FEWEST = 0.96, 200, 1000
 #: Entries of one group that a task ranks at a time.
 ENTRIES = 100_000
 
@@ -62,11 +63,33 @@ def walk_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, enough:
     return cells
 
 
-def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, searched: float = SEARCHED) -> DataFrame:
+def needed_part(sample: np.ndarray, centres: list[np.ndarray], k: int, recall: float) -> float:
+    """The part of all entries that a search must pass to reach ``recall``.
+
+    Compares every vector of the sample with some of them to find true
+    neighbours, and looks how far along the walk their cells come.
+    """
+    half = sample.shape[1] // 2
+    near = [distances(x, c) for x, c in zip((sample[:, :half], sample[:, half:]), centres, strict=True)]
+    cell = near[0].argmin(axis=1) * len(centres[1]) + near[1].argmin(axis=1)
+    sizes, parts = np.bincount(cell, minlength=len(centres[0]) * len(centres[1])), []
+    for query in np.unique(np.linspace(0, len(sample) - 1, MEASURED_ON).astype(int)):
+        away = distances(sample[query : query + 1], sample)[0]
+        away[query] = np.inf
+        walk = np.argsort((near[0][query][:, None] + near[1][query]).ravel(), kind="stable")
+        passed = np.empty(len(walk))
+        passed[walk] = np.cumsum(sizes[walk])
+        parts.append(passed[cell[np.argsort(away, kind="stable")[:k]]] / len(sample))
+    return float(np.quantile(np.concatenate(parts), recall))
+
+
+def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, recall: float = RECALL) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest other vectors found for
     each row of (vec_id, embedding) that ``queries`` selects.
 
-    ``score`` is the Euclidean distance in double precision; ties go to the
+    Searches pass as much of the index as it takes to find ``recall`` of the
+    true neighbours: little where vectors form clusters, most of it where they
+    don't.  ``score`` is the Euclidean distance in double precision; ties go to the
     smaller id.  Vectors that are null, zero, hold null or non-finite
     components, or have another length than most take no part.
     """
@@ -86,7 +109,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, searche
     sizes = np.zeros((len(centres[0]), len(centres[1])), dtype=np.int64)
     for row in index.groupBy("one", "two").count().collect():
         sizes[row["one"], row["two"]] = row["count"]
-    enough = max(FEWEST, int(searched * sizes.sum()))
+    enough = max(FEWEST, int(needed_part(sample, centres, k, recall) * sizes.sum())) if len(sample) else 0
     # A group of cells with very many entries is cut up; each cut sees all its queries.
     cuts = np.maximum(1, -(-sizes.sum(axis=1) // ENTRIES))
 
