@@ -10,8 +10,12 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 
 BOM = "﻿"
+# A carriage return that no line feed follows is part of its field.
+_LONE_RETURN = re.compile("\r(?!\n)")
 
 
 def split_records(body: str | None, header: list[str]) -> tuple[bool, str | None, list[list[str]] | None]:
@@ -25,8 +29,17 @@ def split_records(body: str | None, header: list[str]) -> tuple[bool, str | None
     if body is None:
         return False, "no body", None
     text = body[1:] if body.startswith(BOM) else body
+    csv.field_size_limit(sys.maxsize)
+    held = None
+    if _LONE_RETURN.search(text):
+        # The reader would end a record there, so a character that the file
+        # doesn't use stands for it meanwhile.
+        held = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in text)
+        text = _LONE_RETURN.sub(held, text)
     try:
         rows = list(csv.reader(io.StringIO(text, newline=""), strict=True))
+        if held:
+            rows = [[field.replace(held, "\r") for field in row] for row in rows]
     except csv.Error as exc:
         return False, f"malformed csv: {exc}", None
     if not rows:

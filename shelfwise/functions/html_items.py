@@ -66,12 +66,15 @@ class RawText(str):
 
 
 # One pass over the markup: comments, declarations and processing
-# instructions (skipped), and start or end tags with their attribute text.
+# instructions (skipped), and start or end tags with their attribute text.  As
+# in browsers, a quote only opens a value right after an equals sign; anywhere
+# else it is a character like others.  Nothing is tried twice, so the time is in
+# proportion to the text.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<![^>]*>"
-    r"|<\?[^>]*>"
-    r"|<(/?)([a-zA-Z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<![^>]*+>"
+    r"|<\?[^>]*+>"
+    r"|<(/?)([a-zA-Z][^\t\n\f\r />]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|(?![\"'])))*+)>",
     re.S,
 )
 _ATTR = re.compile(r"""([^\s=/>][^\s=>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
@@ -137,6 +140,10 @@ def parse(html: str) -> _TreeBuilder:
     """Build the element tree of ``html``; items are collected on the way,
     in document order."""
     b = _TreeBuilder()
+    # A tag that the text ends in is no tag; what it holds is dropped.
+    last = html.rfind(">") + 1
+    tail = html.find("<", last)
+    html, rest = html[:last], html[last : tail if tail >= 0 else None]
     pos, n = 0, len(html)
     while pos < n:
         m = _TOKEN.search(html, pos)
@@ -165,7 +172,8 @@ def parse(html: str) -> _TreeBuilder:
                 b.end(tag)
                 pos = close.end()
             else:
-                pos = n
+                pos, rest = n, ""
+    b.data(rest)
     return b
 
 
@@ -195,30 +203,25 @@ def text_of(node: Node, strip: bool) -> str:
     return "".join(s.strip() for s in _strings(node) if s.strip())
 
 
-def _parts(item: Node):
-    """First title anchor (an ``a`` inside an ``h2``), publication line,
-    rating and vote element of an item, in one walk of its subtree."""
-    anchor = pub = rating = votes = None
-    for n in _elements(item):
-        t = n.tag
-        if t == "a":
-            if anchor is None:
-                p = n.parent
-                while p is not None:
-                    if p.tag == "h2":
-                        anchor = n
-                        break
-                    p = p.parent
-        elif t == PUB[0]:
-            if pub is None and PUB[1] in n.classes:
-                pub = n
-        elif t == RATING[0]:
-            cls = n.classes
-            if rating is None and RATING[1] in cls:
-                rating = n
-            if votes is None and VOTES[1] in cls:
-                votes = n
-    return anchor, pub, rating, votes
+#: What is read from an item besides its title and link: the element, and
+#: whether white space around its text parts goes.
+FIELDS = ((PUB, True), (RATING, True), (VOTES, False))
+
+
+def _title_anchor(elements: list[Node]) -> Node | None:
+    """The first ``a`` with an ``h2`` above it."""
+    def under_heading(node: Node) -> bool:
+        while (node := node.parent) is not None:
+            if node.tag == "h2":
+                return True
+        return False
+
+    return next((n for n in elements if n.tag == "a" and under_heading(n)), None)
+
+
+def _field(elements: list[Node], selector: tuple[str, str], strip: bool) -> str:
+    tag, css_class = selector
+    return next((text_of(n, strip) for n in elements if n.tag == tag and css_class in n.classes), "")
 
 
 def listing_items(html: str | None) -> list[tuple[str, str, str, str, str]]:
@@ -226,20 +229,11 @@ def listing_items(html: str | None) -> list[tuple[str, str, str, str, str]]:
 
     Items without a title anchor are skipped; missing parts give ''.
     """
-    if not html:
-        return []
-    out = []
-    for item in parse(html).items:
-        a, pub, rating, votes = _parts(item)
-        if a is None:
-            continue
-        title = (a.attrs.get("title") or text_of(a, strip=True)).strip()
-        url = a.attrs.get("href", "").strip()
-        out.append((
-            title,
-            url,
-            text_of(pub, strip=True) if pub is not None else "",
-            text_of(rating, strip=True) if rating is not None else "",
-            text_of(votes, strip=False) if votes is not None else "",
-        ))
-    return out
+    found = []
+    for item in parse(html).items if html else ():
+        elements = list(_elements(item))
+        if anchor := _title_anchor(elements):
+            named = anchor.attrs.get("title") or text_of(anchor, strip=True)
+            link = anchor.attrs.get("href", "")
+            found.append((named.strip(), link.strip(), *(_field(elements, *field) for field in FIELDS)))
+    return found

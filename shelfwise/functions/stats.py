@@ -1,9 +1,9 @@
 """Aggregate expressions whose results do not depend on summation order.
 
-Ratings carry at most a few decimals, so summing them as scaled integers is
-exact.  An exact sum makes the mean the same on every engine and every
-partitioning, and lets half-up rounding be decided exactly (8.075 -> 8.08),
-which a floating-point mean cannot promise.
+Ratings are summed as decimals with 18 places, which holds every digit that a
+rating from 0 to 10 is written with.  An exact sum makes the mean the same on
+every partitioning, and lets half-up rounding be decided exactly (8.075 ->
+8.08), which a floating-point mean cannot promise.  Only the result is rounded.
 """
 
 from __future__ import annotations
@@ -11,38 +11,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal places kept when a value is summed as an integer.
-SCALE_DIGITS = 4
+# Decimal places of the exact sums.
+SCALE_DIGITS = 18
 _SCALE = 10 ** SCALE_DIGITS
 
 
-def _scaled_sql(c: str) -> str:
-    """SQL text: the value times 10^4 as an exact integer."""
-    return f"cast(cast(`{c}` as decimal(24,4)) * {_SCALE} as decimal(38,0))"
+def _scaled_sum(c: str) -> str:
+    """SQL text: the sum of the ratings times 10^18 as an exact integer."""
+    return f"sum(cast(cast(`{c}` as decimal(28,{SCALE_DIGITS})) * {_SCALE} as decimal(38,0)))"
 
 
 def exact_mean(c: str) -> Column:
-    """Mean of a column from an exact scaled-integer sum; NULL when empty.
+    """Unrounded mean of a column of ratings; NULL when empty.
 
-    The final division is one correctly rounded double division, so the
-    result is identical however the rows are partitioned.
+    The final division is one double division of an exact sum, so the result
+    is identical however the rows are partitioned.
     """
-    return F.expr(
-        f"case when count(`{c}`) > 0 then cast(sum({_scaled_sql(c)}) as double)"
-        f" / (count(`{c}`) * {float(_SCALE)}) end"
-    )
+    return F.expr(f"case when count(`{c}`) > 0 then cast({_scaled_sum(c)} as double) / (count(`{c}`) * {float(_SCALE)}D) end")
 
 
 def half_up_mean(c: str, digits: int = 2) -> Column:
-    """Exact mean rounded half up to ``digits`` places, as a double.
+    """Exact mean of ratings rounded half up to ``digits`` places, as a double.
 
     floor(mean * 10^d + 1/2) written as one integral division of exact
-    integers, (2 * 10^d * S + n * 10^4) div (2 * n * 10^4) with S the
-    scaled sum.  Assumes non-negative values, as ratings are.
+    integers, with S the scaled sum: (2 * 10^d * S + n * 10^18) div (2 * n *
+    10^18).
     """
     unit = 10 ** digits
+    n = f"cast(count(`{c}`) as decimal(18,0))"
     return F.expr(
-        f"case when count(`{c}`) > 0 then"
-        f" cast((sum({_scaled_sql(c)}) * {2 * unit} + count(`{c}`) * {_SCALE})"
-        f" div (count(`{c}`) * {2 * _SCALE}) as double) / {float(unit)} end"
+        f"case when count(`{c}`) > 0 then cast(({_scaled_sum(c)} * {2 * unit} + {n} * {_SCALE})"
+        f" div ({n} * {2 * _SCALE}) as double) / {float(unit)}D end"
     )

@@ -104,13 +104,24 @@ def rating_value(c: Column | str) -> Column:
     return parse_number(c)
 
 
+def truncated_number(c: Column | str) -> Column:
+    """Number text cut to a whole number; NULL when unreadable or beyond 64 bits.
+
+    Digits before the point are read as they stand, because a double would
+    change whole numbers above 2^53; only exponents go through a double.
+    """
+    s = ustrip(c)
+    whole = F.regexp_extract(s, r"\A([+-]?[0-9]+)(\.[0-9]*)?\z", 1)
+    return F.when(whole != "", whole.try_cast("bigint")).otherwise(parse_number(c).try_cast("bigint"))
+
+
 def vote_count(c: Column | str) -> Column:
     """Vote text as a whole number, truncated toward zero; 0 when unreadable.
 
     Readable means the stripped text is a plain number; thousands
     separators, words and values beyond 64 bits give 0.
     """
-    return F.coalesce(parse_number(c).try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(truncated_number(c), F.lit(0).cast("bigint"))
 
 
 def year_from_text(c: Column | str) -> Column:

@@ -51,22 +51,6 @@ def is_failed(html: str = "html") -> Column:
     return F.col(html).isNull() | (F.col(html) == "")
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give a Python step at least one partition per core.
-
-    Large inputs already arrive in many scan partitions and are left as they
-    are; only an input with fewer partitions than the cluster's default
-    parallelism (a small table) is redistributed round-robin.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # A remote (Spark Connect) session exposes neither; keep the input as is.
-        return df
-    return df.repartition(cores) if partitions < cores else df
-
-
 def parse_fetches(pages: DataFrame) -> DataFrame:
     """(fetch_id, tag, tag_rank, page, fetched_at, failed, items, n_items)
     for every stored row.
@@ -79,7 +63,7 @@ def parse_fetches(pages: DataFrame) -> DataFrame:
     failed = is_failed()
     items = F.when(failed, F.array().cast(schemas.LISTING_ITEMS)).otherwise(extract_items("html"))
     return (
-        spread_for_python(pages.select(*schemas.LISTING_PAGES.fieldNames()))
+        pages.select(*schemas.LISTING_PAGES.fieldNames())
         .select("fetch_id", "tag", "tag_rank", "page", "fetched_at", failed.alias("failed"), items.alias("items"))
         .withColumn("n_items", F.when(~F.col("failed"), F.size("items")))
     )

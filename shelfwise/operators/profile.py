@@ -7,12 +7,11 @@ collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, LongType
 
 from shelfwise import schemas
-from shelfwise.functions import stats, text
+from shelfwise.functions import text
 
 TEXT_COLUMNS = ("tag", "title", "author", "publisher")
 NUMERIC_COLUMNS = ("pub_year", "price", "rating", "rating_people")
@@ -32,63 +31,69 @@ def _long_values(df: DataFrame, columns) -> DataFrame:
     )
 
 
+def _every_column(profile: DataFrame, columns) -> DataFrame:
+    """One row for each column, also for those without any value."""
+    names = profile.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(profile, "column_name", "left")
+
+
 def _text_profile(books: DataFrame, columns, approx_unique: bool) -> DataFrame:
-    counts = _long_values(books, columns).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts = _long_values(books, columns).groupBy("column_name", "value").agg(F.count("*").alias("n"))
     # The most frequent value, ties to the smallest: the minimum of
     # (-count, value) in struct order.
     best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value")))
-    unique = (
-        F.approx_count_distinct("value", 0.01) if approx_unique else F.count(F.lit(1))
-    )
-    prof = counts.groupBy("column_name").agg(
-        F.sum("n").alias("count"), unique.alias("unique"), best.alias("best")
-    )
-    nulls = {c: F.lit(None).cast("double") for c in ("mean", "std", "min", "p25", "p50", "p75", "max")}
-    return prof.select(
+    unique = F.approx_count_distinct("value", 0.01) if approx_unique else F.count("*")
+    found = counts.groupBy("column_name").agg(F.sum("n").alias("count"), unique.alias("unique"), best.alias("best"))
+    numbers = ("mean", "std", "min", "p25", "p50", "p75", "max")
+    return _every_column(found, columns).select(
         "column_name",
-        F.col("count").cast("bigint"),
-        F.col("unique").cast("bigint"),
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        F.coalesce("unique", F.lit(0)).cast("bigint").alias("unique"),
         F.col("best.value").alias("top"),
         (-F.col("best.neg")).cast("bigint").alias("freq"),
-        *[v.alias(k) for k, v in nulls.items()],
+        *(F.lit(None).cast("double").alias(k) for k in numbers),
     )
 
 
+def exact_quantiles(values: DataFrame, quantiles) -> DataFrame:
+    """(key, q) from rows of (key, x): linearly interpolated order statistics.
+
+    Equal values are counted first.  Distinct ones are summed up in blocks of
+    neighbouring values, so no task holds or sorts all of them.
+    """
+    counts = values.groupBy("key", "x").agg(F.count("*").alias("n")).withColumn("block", F.floor(F.asinh("x") * 1000))
+    before = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = counts.groupBy("key", "block").agg(F.sum("n").alias("rows")).select(
+        "key", "block", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("below"), F.sum("rows").over(Window.partitionBy("key")).alias("total"))
+    within = Window.partitionBy("key", "block").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    upto = F.col("below") + F.sum("n").over(within)
+    placed = counts.join(blocks, ["key", "block"]).withColumn("upto", upto).withColumn("since", F.col("upto") - F.col("n"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("since") <= rank) & (rank < F.col("upto")), F.col("x")))
+
+    found = []
+    for q in quantiles:
+        rank = F.lit(q) * (F.col("total") - 1)
+        low, high = at(F.floor(rank)), at(F.ceil(rank))
+        found.append(low + (high - low) * F.max(rank - F.floor(rank)))
+    return placed.groupBy("key").agg(F.array(*found).alias("q"))
+
+
 def _numeric_profile(books: DataFrame, columns, approx: bool) -> DataFrame:
-    """All numeric columns in one aggregate pass, then one row per column."""
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        if approx:
-            q = F.percentile_approx(x, list(QUANTILES), 10000)
-        else:
-            q = F.percentile(x, F.array(*[F.lit(p) for p in QUANTILES]))
-        aggs += [
-            F.count(x).cast("bigint").alias(f"{c}__count"),
-            stats.exact_mean(c).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__std"),
-            F.min(x).alias(f"{c}__min"),
-            q.cast("array<double>").alias(f"{c}__q"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    parts = ", ".join(
-        f"'{c}', `{c}__count`, `{c}__mean`, `{c}__std`, `{c}__min`, `{c}__q`, `{c}__max`" for c in columns
-    )
-    stacked = books.agg(*aggs).selectExpr(
-        f"stack({len(columns)}, {parts}) as (column_name, count, mean, std, min, q, max)"
-    )
-    return stacked.select(
-        "column_name", "count",
-        F.lit(None).cast("bigint").alias("unique"),
-        F.lit(None).cast("string").alias("top"),
-        F.lit(None).cast("bigint").alias("freq"),
-        "mean", "std", "min",
-        F.col("q")[0].alias("p25"),
-        F.col("q")[1].alias("p50"),
-        F.col("q")[2].alias("p75"),
-        "max",
+    """Counts, moments and quartiles of the numeric columns, one row each."""
+    pairs = ", ".join(f"'{c}', cast(`{c}` as double)" for c in columns)
+    values = books.selectExpr(f"stack({len(columns)}, {pairs}) as (key, x)").filter("x is not null")
+    sketch = [F.percentile_approx("x", list(QUANTILES), 10000).alias("q")] if approx else []
+    found = values.groupBy("key").agg(
+        F.count("*").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
+        F.min("x").alias("min"), F.max("x").alias("max"), *sketch)
+    if not approx:
+        found = found.join(exact_quantiles(values, QUANTILES), "key")
+    return _every_column(found.withColumnRenamed("key", "column_name"), columns).select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        F.lit(None).cast("bigint").alias("unique"), F.lit(None).cast("string").alias("top"), F.lit(None).cast("bigint").alias("freq"),
+        "mean", "std", "min", *(F.col("q")[i].alias(f"p{round(100 * p)}") for i, p in enumerate(QUANTILES)), "max",
     )
 
 
@@ -96,9 +101,7 @@ def profile_columns(books: DataFrame) -> DataFrame:
     """One row per clean column: counts and top value for text columns;
     mean, sample standard deviation, min, interpolated quartiles and max for
     numeric ones.  NULLs are ignored.  Quartiles are exact (linear
-    interpolation between order statistics); their memory grows with the
-    number of distinct values of a column, which is small for ratings, years,
-    prices and vote counts."""
+    interpolation between order statistics)."""
     return _text_profile(books, TEXT_COLUMNS, False).unionByName(
         _numeric_profile(books, NUMERIC_COLUMNS, False)
     ).select(*PROFILE_COLUMNS)
@@ -136,66 +139,17 @@ def approx_distinct_authors_by_tag(books: DataFrame, rsd: float = 0.01, unknown:
     )
 
 
-_SUMMARY_SCHEMA = StructType([
-    StructField("author", StringType(), True),
-    StructField("cnt", LongType(), False),
-    StructField("floor", LongType(), False),
-])
-
-
-def _partition_summary(capacity: int):
-    """Per partition: exact counts of the ``capacity`` most frequent names,
-    and a floor, the largest count of any name left out (0 if none was).
-    The floor also comes as a row of its own with a NULL name."""
-    def summarize(batches):
-        import pandas as pd
-
-        counts = None
-        for batch in batches:
-            vc = batch["author"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False, kind="stable")
-        floor = int(counts.iloc[capacity]) if len(counts) > capacity else 0
-        top = counts.iloc[:capacity]
-        yield pd.DataFrame({
-            "author": list(top.index.astype(str)) + [None],
-            "cnt": list(top.to_numpy(dtype="int64")) + [floor],
-            "floor": floor,
-        })
-    return summarize
-
-
-def approx_top_authors(books: DataFrame, k: int = 20, epsilon: float = 0.001, unknown: str = text.UNKNOWN_AUTHOR) -> DataFrame:
-    """(rank, author, cnt_estimate): the k most prolific authors from
-    mergeable per-partition summaries in bounded memory.
-
-    Each partition keeps exact counts of its ``1/epsilon`` most frequent
-    names plus a floor that bounds every name it left out.  A name's
-    estimate is its summed counts where kept plus the floors where not, so
-    it never undercounts and overcounts by at most the sum of floors, below
-    epsilon * N.  Any name frequent enough to matter is kept by at least
-    one partition, so it is a candidate.
+def approx_top_authors(books: DataFrame, k: int = 20, tracked: int = 10_000, unknown: str = text.UNKNOWN_AUTHOR) -> DataFrame:
+    """(rank, author, cnt_estimate): the k most prolific authors in bounded memory.
+
+    A sketch keeps about ``tracked`` names.  Estimates are never too low, and
+    too high by less than 3.5 / ``tracked`` of all rows.
     """
-    capacity = int(1 / epsilon)
-    names = books.select(text.author_name("author", unknown).alias("author")).filter(
-        F.col("author").isNotNull()
-    )
-    summaries = names.mapInPandas(_partition_summary(capacity), _SUMMARY_SCHEMA)
-    total_floor = summaries.filter(F.col("author").isNull()).select(
-        F.coalesce(F.sum("cnt"), F.lit(0))
-    ).scalar()
-    estimates = summaries.filter(F.col("author").isNotNull()).groupBy("author").agg(
-        (F.sum(F.col("cnt") - F.col("floor")) + total_floor).alias("cnt_estimate")
-    )
+    names = books.select(text.author_name("author", unknown).alias("author")).filter("author is not null")
+    sketch = names.agg(F.expr(f"approx_top_k(author, {k}, {tracked})").alias("top"))
     order = [F.desc("cnt_estimate"), F.asc("author")]
-    top = estimates.orderBy(*order).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        "author",
-        F.col("cnt_estimate").cast("bigint"),
-    )
+    return sketch.select(F.inline("top").alias("author", "cnt_estimate")).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "author", F.col("cnt_estimate").cast("bigint"))
 
 
 def raw_field_quality(raw: DataFrame) -> DataFrame:
@@ -207,11 +161,12 @@ def raw_field_quality(raw: DataFrame) -> DataFrame:
     na = text.is_na_word("v")
     blank = text.is_blank("v")
     usable = F.when(~na & ~blank, F.col("v"))
-    return long.groupBy("column_name").agg(
+    counts = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("v").isNull()).alias("nulls"),
         F.count_if(na).alias("na_tokens"),
         F.count_if(blank).alias("blank"),
         F.count_distinct(usable).alias("distinct_values"),
     )
+    return _every_column(counts, cols).fillna(0)
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import stats, text
+from shelfwise.operators.profile import exact_quantiles
 
 # Rating band labels, lowest band first: "below 6.0", then 6.0-6.9 up to
 # 9.0-10.0.
@@ -270,15 +271,19 @@ def price_stats_by_tag(books: DataFrame) -> DataFrame:
     per tag, a NULL tag its own group.
 
     ``priced`` counts books whose price text gave a number; the median is
-    exact (linear interpolation between order statistics) and the mean
-    comes from an exact sum.  Price statistics are NULL for a tag with no
+    exact (linear interpolation between order statistics) and
+    the mean is not rounded.  Price statistics are NULL for a tag with no
     priced book.
     """
-    return books.groupBy("tag").agg(
+    stats_by_tag = books.groupBy("tag").agg(
         F.count(F.lit(1)).alias("books"),
         F.count("price").alias("priced"),
         F.min("price").alias("min_price"),
-        F.percentile("price", 0.5).alias("median_price"),
-        stats.exact_mean("price").alias("mean_price"),
+        F.avg("price").alias("mean_price"),
         F.max("price").alias("max_price"),
     )
+    # A NULL tag is a group like others, so groups go by a key that is never NULL.
+    key = F.concat(F.col("tag").isNull().cast("string"), F.coalesce("tag", F.lit("")))
+    median = exact_quantiles(books.filter("price is not null").select(key.alias("key"), F.col("price").alias("x")), [0.5])
+    return stats_by_tag.join(median, key == F.col("key"), "left").select(
+        "tag", "books", "priced", "min_price", F.col("q")[0].alias("median_price"), "mean_price", "max_price")

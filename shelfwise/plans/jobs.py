@@ -45,13 +45,14 @@ def run_collection(spark: SparkSession, root: str, out_dir: str, target: int = Q
     return csv_files.read_raw_csv(spark, raw_path)
 
 
-def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str, with_reports: bool = True) -> DataFrame:
     """Raw rows -> clean table, quarantine and cleaning reports.
 
     The per-row rule outcomes are written once (``flags``); the clean table
     (``books``), the quarantine next to it (``rejected``), the funnel, the
     ten-row preview and the column profile all derive from that table.
-    Returns the clean table read back.
+    Without ``with_reports`` only the clean table and the quarantine are
+    written.  Returns the clean table read back.
     """
     flags_path = f"{out_dir}/flags"
     cleaning.cleaning_flags(raw).write.mode("overwrite").parquet(flags_path)
@@ -60,6 +61,8 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame
     cleaning.clean_from_flags(flags).write.mode("overwrite").parquet(books_path)
     cleaning.rejected_from_flags(flags).write.mode("overwrite").parquet(f"{out_dir}/rejected")
     books = spark.read.parquet(books_path)
+    if not with_reports:
+        return books
     csv_files.write_books_csv(cleaning.funnel_from_flags(flags).coalesce(1), f"{out_dir}/funnel")
     csv_files.write_books_csv(reports.preview_books(books).coalesce(1), f"{out_dir}/preview")
     csv_files.write_books_csv(profile.profile_columns(books).coalesce(1), f"{out_dir}/profile")
@@ -162,7 +165,7 @@ def rejected_books(spark: SparkSession, root: str, out_dir: str | None = None) -
     """The cleaning job, returning the quarantine table it wrote next to the
     clean table."""
     out_dir = out_dir or scratch_path(spark, "clean")
-    run_cleaning(spark, read_books_raw(spark, root), out_dir)
+    run_cleaning(spark, read_books_raw(spark, root), out_dir, with_reports=False)
     return spark.read.parquet(f"{out_dir}/rejected")
 
 

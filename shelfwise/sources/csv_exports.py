@@ -74,7 +74,7 @@ def raw_export_rows(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
 def whole_number(c: Column) -> Column:
     """A plain number with no fractional part as a bigint, else NULL."""
     d = text.parse_number(c)
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    return F.when(d == F.floor(d), text.truncated_number(c))
 
 
 def clean_export_rows(exports: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -92,7 +92,9 @@ def start_hourly_yield(spark: SparkSession, out_dir: str, checkpoint: str, avail
     source = logs.folder_stream(spark, f"{out_dir}/parsed_log", StructType(
         list(PARSED.fields) + [StructField(logs.BATCH_COL, schemas.BOOKS_RAW["seq"].dataType, True)]
     ))
-    hourly = source.groupBy(F.date_trunc("hour", "fetched_at").alias("hour")).agg(
+    # Whole hours since the epoch are hours in UTC, whatever the session's time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 3600) * 3600)
+    hourly = source.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if("failed").alias("failed"),
         F.coalesce(F.sum("n_items"), F.lit(0)).cast("bigint").alias("items"),

@@ -99,11 +99,10 @@ def test_top_authors_bounds(spark, root):
 
 def test_top_authors_bounds_skewed_many_partitions(spark):
     # Made-up author names with Zipf-like counts: one name holds about a
-    # third of the rows, and the rows are spread over 16 partitions so that
-    # each partition summary must drop names and keep a floor.
+    # third of the rows, and there are more names than the sketch keeps.
     rows = []
-    for i in range(1, 400):
+    for i in range(1, 3000):
         rows += [(f"author {i}",)] * max(1, 3000 // i)
     df = spark.createDataFrame(rows, "author string").repartition(16)
-    got = profile.approx_top_authors(df, k=10, epsilon=0.02).collect()
-    _check_top(got, [r[0] for r in rows], 10, 0.02)
+    got = profile.approx_top_authors(df, k=10, tracked=500).collect()
+    _check_top(got, [r[0] for r in rows], 10, 3.5 / 500)

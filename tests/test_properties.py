@@ -26,8 +26,16 @@ URLS = [None, "", "N/A", "https://books.example.org/subject/1/", "https://books.
 RATINGS = [None, "", "8.5", " 9.0 ", "10", "10.0", "0", "-0.1", "11.5", "8.5d", "unrated", "暂无", "NaN",
            "7", "6.0", "5.9", "9.95", "1e1", ".5"]
 VOTES = [None, "", "12", "9", "10", "12.7", "1e3", "1,234", "inf", "少于10", "99999999999999999999", " 15 ", "-20"]
-DATES = [None, "2012-8", "1998年5月", "9787201912345", "1887-5", "２０１１-３", "March 2015", "不详", "2036-10"]
-PRICES = [None, "39.50元", "CNY 1,280.00", "39.", ".5", "-3", "３９元", "free", "NT$ 218", "USD 5.60"]
+# Date and price texts with the year and the amount that a reader would take from them.
+YEARS = {
+    None: None, "2012-8": 2012, "1998年5月": 1998, "9787201912345": 2019, "1887-5": None,
+    "２０１１-３": None, "March 2015": 2015, "不详": None, "2036-10": 2036,
+}
+AMOUNTS = {
+    None: None, "39.50元": 39.5, "CNY 1,280.00": 1280.0, "39.": 39.0, ".5": 5.0, "-3": 3.0,
+    "３９元": 39.0, "free": None, "NT$ 218": 218.0, "USD 5.60": 5.6, "39元": 39.0,
+}
+DATES, PRICES = list(YEARS), list(AMOUNTS)
 
 ROW = st.tuples(
     st.sampled_from(TAGS), st.sampled_from(TITLES), st.sampled_from(["A", " A ", "未知", None, "", "B"]),
@@ -59,19 +67,6 @@ def _votes(t):
     return v if -2 ** 63 <= v < 2 ** 63 else 0
 
 
-def _year(t):
-    m = re.search(r"(19|20)[0-9]{2}", t) if t is not None else None
-    return int(m.group(0)) if m else None
-
-
-def _price(t):
-    if t is None:
-        return None
-    s = t.replace(",", "").translate(str.maketrans("０１２３４５６７８９", "0123456789"))
-    m = re.search(r"[0-9]+\.?[0-9]*", s)
-    return float(m.group(0)) if m else None
-
-
 def python_clean(rows):
     """The cleaning rules, row by row in plain Python."""
     raw = [(seq,) + tuple(_na(v) for v in r) for seq, r in enumerate(rows)]
@@ -91,7 +86,7 @@ def python_clean(rows):
         v = _votes(votes)
         if v < 10:
             continue
-        out.append((seq, tag, t, author, publisher, _year(pub_date), _price(price), r, v))
+        out.append((seq, tag, t, author, publisher, YEARS[pub_date], AMOUNTS[price], r, v))
     return out
 
 
