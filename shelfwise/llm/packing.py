@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 import re
-import sys
 import unicodedata
 import zlib
 from bisect import bisect_left, insort
@@ -41,11 +40,12 @@ PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+
 
 @lru_cache(maxsize=1)
 def _unlike_letters_and_digits():
-    """Finds characters that the pattern above sorts differently from the
-    tokenizer: numerals that are not digits, and control characters that
-    Python counts as white space."""
-    odd = "".join(re.escape(c) for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("No", "Nl"))
-    return re.compile(f"[\x1c-\x1f{odd}]").search
+    """Two searches for characters that the pattern above sorts differently from
+    the tokenizer: numerals that are not digits, and control characters that
+    Python counts as white space.  All characters beyond the basic plane count
+    too; in one class with the others they would make the search slow."""
+    odd = "".join(re.escape(c) for c in map(chr, range(0x10000)) if unicodedata.category(c) in ("No", "Nl"))
+    return re.compile(f"[\x1c-\x1f{odd}]").search, re.compile("[\U00010000-\U0010ffff]").search
 
 
 class TokenBytes(dict):
@@ -64,7 +64,7 @@ class TokenBytes(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if _unlike_letters_and_digits()(text):
+        if any(search(text) for search in _unlike_letters_and_digits()):
             return self.whole(text)
         return b"".join(map(self.__getitem__, PARTS(text)))
 
