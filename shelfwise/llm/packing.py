@@ -12,6 +12,7 @@ driver; ranks and places are worked out where the rows are.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import unicodedata
@@ -23,6 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -48,6 +50,20 @@ def _unlike_letters_and_digits():
     return re.compile(f"[\x1c-\x1f{odd}]").search, re.compile("[\U00010000-\U0010ffff]").search
 
 
+def byte_ranks(tokenizer: str) -> dict[bytes, int]:
+    """The bytes of each token of a byte-level vocabulary, with its id as its rank.
+
+    The vocabulary writes printable bytes as themselves and the others as the
+    characters from 256 on, in their order.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    stored = json.loads(tokenizer)
+    special = {token["content"] for token in stored["added_tokens"]}
+    return {bytes(byte_of[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
+
+
 class TokenBytes(dict):
     """Maps a part of a text to its token ids, as little-endian 32-bit integers."""
 
@@ -55,12 +71,14 @@ class TokenBytes(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        # A part is short, and merging it by rank alone takes a third of the time.
+        self.parts = tiktoken.Encoding("parts", pat_str=r"(?s).+", mergeable_ranks=byte_ranks(tokenizer), special_tokens={})
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, part: str) -> bytes:
-        ids = self[part] = self.whole(part)
+        ids = self[part] = np.array(self.parts.encode_ordinary(part), "<u4").tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:

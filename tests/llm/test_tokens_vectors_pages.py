@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -29,7 +30,8 @@ def test_pieces_equal_the_library(docs):
 def test_packed_pieces_hold_every_token(docs):
     tokenizer = Tokenizer.from_str(packing.byte_vocabulary())
     tokenizer.encode_special_tokens = True
-    sizes = {i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in enumerate(TEXTS)}
+    ids = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(TEXTS)}
+    sizes = {i: len(x) for i, x in ids.items()}
     rows = packing.pack_documents(docs(TEXTS), packing.byte_vocabulary(), capacity=100).collect()
     places = {}
     for r in rows:
@@ -38,6 +40,8 @@ def test_packed_pieces_hold_every_token(docs):
         place.sort()
         assert [at for at, _ in place] == [sum(n for _, n in place[:i]) for i in range(len(place))] and sum(n for _, n in place) <= 100
     assert {i: sum(r.length for r in rows if r.doc_id == i) for i in sizes} == sizes
+    for r in rows:
+        assert r.ids_crc32 == zlib.crc32(np.array(ids[r.doc_id][r.start : r.start + r.length], "<u4").tobytes())
 
 
 @pytest.mark.parametrize("counts", [{5: 7, 3: 9, 2: 4}, {10: 3}, {1: 25}, {7: 2, 6: 2, 4: 2, 3: 2}, {}])
