@@ -38,13 +38,13 @@ def earlier_batches(spark: SparkSession, log: str, schema: StructType, batch_id:
 
 def table_stream(spark: SparkSession, root: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table read as a stream of its files, whether ``<root>/<name>.parquet``
-    is a folder of part files or a single file."""
+    """A stored table read as a stream of its files: those in the folder
+    ``<root>/<name>.parquet``, or else the files ``<root>/<name>*.parquet``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
     files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if files.getFileStatus(path).isDirectory():
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
         return folder_stream(spark, path.toString(), schema, max_files_per_trigger)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)
