@@ -7,9 +7,10 @@ pairs, node by node and then one by one; what is left is compared exactly.
 
 Two facts keep the trees small.  A document can only have a partner if three
 quarters of its shingles occur elsewhere, and a pair that is similar enough
-shares a shingle among the first few of either.  So there is one small tree
-for each such shingle, and documents already known to belong together are not
-compared again.
+shares a shingle among the first few of either, in any order that holds for all
+sets.  Shingles that many documents have come last, so there is one small tree
+for each of the rare ones, and documents already known to belong together are
+not compared again.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ SHINGLE, SIMILAR = 5, 75
 #: Groups that tokens are hashed into, points of a tree node, and documents of a
 #: tree; a shingle that more documents share gets several trees.
 GROUPS, NODE, TREE = 256, 32, 2048
+#: Documents that make a shingle a frequent one, which is looked up last.
+FREQUENT = 16
+#: Pairs whose counts are compared at a time.
+COMPARED = 1 << 15
 #: Counts are kept in a byte each; this one stands for all that are too large.
 MANY = 255
 
@@ -57,6 +62,23 @@ def counted(groups: pd.Series, sizes: np.ndarray) -> np.ndarray:
     return np.where(points == MANY, np.maximum(sizes, MANY)[:, None], points).astype(np.int32)
 
 
+def leaf_pairs(groups: pd.Series, sizes: np.ndarray, known: np.ndarray, tree: np.ndarray, similar: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs that may be similar, for trees of one node, all compared together.
+
+    ``tree`` numbers the tree of each row, in ascending order.
+    """
+    out = [(tree[:0], tree[:0])]
+    for step in range(1, min(NODE, len(tree))):
+        near = np.flatnonzero((tree[step:] == tree[:-step]) & (known[step:] != known[:-step]))
+        for at in range(0, len(near), COMPARED):
+            i = near[at : at + COMPARED]
+            j = i + step
+            shared = np.minimum(counted(groups.iloc[i], sizes[i]), counted(groups.iloc[j], sizes[j])).sum(axis=1, dtype=np.int64)
+            fits = shared * (100 + similar) >= similar * (sizes[i] + sizes[j])
+            out.append((i[fits], j[fits]))
+    return tuple(map(np.concatenate, zip(*out, strict=True)))
+
+
 def near_pairs(points: np.ndarray, sizes: np.ndarray, known: np.ndarray, side: np.ndarray, similar: int) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs that may be similar, found in an R-tree over the group counts.
 
@@ -133,21 +155,22 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR)
     once.  Rows with the same id count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    repeats = repeat_filter(docs, _sets(shingle), fold_case=True)
+    repeats = repeat_filter(docs, _sets(shingle), fold_case=True, levels=(2, FREQUENT))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             rows = []
             for own in _sets(shingle)(hash_words(batch.column("text"), fold_case=True)):
                 needed = -(-similar * len(own) // 100)
-                elsewhere = own[passes(repeats.value, own)]
+                elsewhere = own[passes(repeats.value[0], own)]
                 if not len(own) or len(elsewhere) < needed:
                     rows.append((len(own), None, None, None, None))
                     continue
                 groups = np.bincount((mixed(own) % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+                first = elsewhere[np.argsort(passes(repeats.value[1], elsewhere), kind="stable")][: len(elsewhere) - needed + 1]
                 digest = np.array([own.sum(dtype=np.uint64), np.bitwise_xor.reduce(mixed(own))]).tobytes()
                 # A shingle found nowhere else can't be shared, so sets go without them.
-                rows.append((len(own), digest, elsewhere.tobytes(), np.minimum(groups, MANY).astype(np.uint8).tobytes(), elsewhere[: len(elsewhere) - needed + 1].view(np.int64)))
+                rows.append((len(own), digest, elsewhere.tobytes(), np.minimum(groups, MANY).astype(np.uint8).tobytes(), first.view(np.int64)))
             kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
             yield pa.record_batch([batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True))],
                                   names=["doc_id", "n_shingles", "digest", "shingles", "groups", "first"])
@@ -182,10 +205,14 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR)
     def search(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["token", "one", "two"], kind="stable")
         keys = part[["token", "one", "two"]].to_numpy()
-        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(part)]
+        cuts = np.array([0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(part)])
         ids, sizes, labels, sides = (part[c].to_numpy() for c in ("doc_id", "n_shingles", "known", "side"))
-        found = [np.zeros((0, 2), np.int64)]
-        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        members = np.diff(cuts)
+        small = np.flatnonzero(np.repeat(members <= NODE, members))
+        i, j = leaf_pairs(part["groups"].iloc[small], sizes[small], labels[small], np.repeat(np.arange(len(members)), members)[small], similar)
+        found = [np.sort(np.stack([ids[small][i], ids[small][j]], axis=1), axis=1)]
+        large = members > NODE
+        for low, high in zip(cuts[:-1][large], cuts[1:][large], strict=True):
             i, j = near_pairs(counted(part["groups"].iloc[low:high], sizes[low:high]), sizes[low:high], labels[low:high], sides[low:high], similar)
             found.append(np.sort(np.stack([ids[low:high][i], ids[low:high][j]], axis=1), axis=1))
         pairs = np.unique(np.concatenate(found), axis=0)

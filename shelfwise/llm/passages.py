@@ -102,7 +102,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, part: int = PART) ->
                 if high - low >= window:
                     own = words.hashes[low:high]
                     marks = window_marks(own, window, part)
-                    starts = np.flatnonzero(passes(bitmap, marks)).astype(np.int32)
+                    starts = np.flatnonzero(passes(bitmap[0], marks)).astype(np.int32)
                     if len(starts):
                         held.append((hash_runs(own, window)[starts], np.full(len(starts), doc, np.int64), starts, marks[starts]))
                         count += len(starts)

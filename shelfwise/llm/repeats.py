@@ -61,12 +61,15 @@ def shortened(hashes: np.ndarray, bits: int) -> np.ndarray:
     return ((hashes << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
 
 
-def repeat_filter(docs: DataFrame, marks: Callable[[Words], Iterator[np.ndarray]], fold_case: bool = False) -> Broadcast:
-    """A bitmap of the marks that at least two of ``docs`` (doc_id, text) have.
+def repeat_filter(docs: DataFrame, marks: Callable[[Words], Iterator[np.ndarray]], fold_case: bool = False,
+                  levels: tuple[int, ...] = (2,)) -> Broadcast:
+    """For each of ``levels``, a bitmap of the marks that so many of ``docs`` (doc_id, text) have.
 
     ``marks`` gives the distinct 64-bit marks of each text of a batch.  A task
-    sends each mark once for many documents, so one that a third of all
-    documents share is no larger than others.
+    sends each mark once for many documents, with the highest level it has
+    reached there, so one that a third of all documents share is no larger than
+    others.  Level 2 misses no mark; higher ones may miss some that are spread
+    thinly over the tasks.
     """
     share_package(docs.sparkSession)
     bits = bucket_bits(docs)
@@ -75,14 +78,13 @@ def repeat_filter(docs: DataFrame, marks: Callable[[Words], Iterator[np.ndarray]
         held: list[np.ndarray] = []
 
         def packed() -> pa.RecordBatch:
-            hashes = np.sort(np.concatenate(held))
-            again = np.zeros(len(hashes), dtype=bool)
-            again[1:] = hashes[1:] == hashes[:-1]
-            rows = [(b, shortened(hashes[s], bits).tobytes(), kind) for kind, hashes in
-                    (("seen", hashes[~again]), ("repeated", np.unique(hashes[again]))) for b, s in split_buckets(hashes, bits)]
-            buckets, blobs, kinds = zip(*rows, strict=True)
-            return pa.record_batch([pa.array(buckets, pa.int32()), pa.array(blobs, pa.binary()), pa.array(kinds, pa.string())],
-                                   names=["bucket", "hashes", "kind"])
+            hashes, found = np.unique(np.concatenate(held), return_counts=True)
+            reached = np.array([1, *levels])[np.searchsorted(levels, found, side="right")]
+            rows = [(b, shortened(own[s], bits).tobytes(), level) for level in (1, *levels)
+                    for own in (hashes[reached == level],) for b, s in split_buckets(own, bits)]
+            buckets, blobs, least = zip(*rows, strict=True)
+            return pa.record_batch([pa.array(buckets, pa.int32()), pa.array(blobs, pa.binary()), pa.array(least, pa.int32())],
+                                   names=["bucket", "hashes", "documents"])
 
         count = 0
         for batch in text_batches(batches):
@@ -96,22 +98,22 @@ def repeat_filter(docs: DataFrame, marks: Callable[[Words], Iterator[np.ndarray]
             yield packed()
 
     def mark_bits(part: pd.DataFrame) -> pd.DataFrame:
-        seen, repeated = (np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(x, np.uint32) for x in part["hashes"][part["kind"] == k])])
-                          for k in ("seen", "repeated"))
+        seen = np.concatenate([np.repeat(np.frombuffer(x, np.uint32), n) for x, n in zip(part["hashes"], part["documents"], strict=True)])
         seen.sort()
-        found = np.concatenate([seen[1:][seen[1:] == seen[:-1]], repeated])
-        field = np.zeros(1 << (FILTER_BITS - bits), dtype=np.uint8)
-        field[found >> np.uint32(32 + bits - FILTER_BITS)] = 1
-        return pd.DataFrame({"bucket": part["bucket"].iloc[:1], "bits": [np.packbits(field).tobytes()]})
+        fields = np.zeros((len(levels), 1 << (FILTER_BITS - bits)), dtype=np.uint8)
+        for field, level in zip(fields, levels, strict=True):
+            found = seen[level - 1 :][seen[level - 1 :] == seen[: max(0, len(seen) - level + 1)]]
+            field[found >> np.uint32(32 + bits - FILTER_BITS)] = 1
+        return pd.DataFrame({"bucket": part["bucket"].iloc[:1], "bits": [np.packbits(fields, axis=1).tobytes()]})
 
     rows = (
-        docs.select("doc_id", "text").mapInArrow(gather, "bucket int, hashes binary, kind string")
+        docs.select("doc_id", "text").mapInArrow(gather, "bucket int, hashes binary, documents int")
         .groupBy("bucket").applyInPandas(mark_bits, "bucket int, bits binary")
     )
-    whole = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
-    width = len(whole) >> bits
+    whole = np.zeros((len(levels), 1 << (FILTER_BITS - 3)), dtype=np.uint8)
+    width = whole.shape[1] >> bits
     for row in rows.toLocalIterator():
-        whole[row["bucket"] * width : (row["bucket"] + 1) * width] = np.frombuffer(row["bits"], np.uint8)
+        whole[:, row["bucket"] * width : (row["bucket"] + 1) * width] = np.frombuffer(row["bits"], np.uint8).reshape(len(levels), -1)
     return docs.sparkSession.sparkContext.broadcast(whole)
 
 
