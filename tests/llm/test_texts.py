@@ -8,6 +8,8 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,19 @@ def test_near_copies_equal_all_pairs(docs):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_small_trees_keep_each_pair_with_enough_room():
+    draw = np.random.default_rng(3)
+    points = draw.integers(0, 4, (60, near_copies.GROUPS)).astype(np.uint8)
+    points[1::3] = points[::3]
+    sizes, known, tree = points.sum(axis=1, dtype=np.int64), draw.integers(0, 40, 60), np.repeat([0, 1, 2, 5], [1, 32, 3, 24])
+    room = {(i, j) for i, j in combinations(range(60), 2) if tree[i] == tree[j] and known[i] != known[j]
+            and 175 * int(np.minimum(points[i], points[j]).sum()) >= 75 * int(sizes[i] + sizes[j])}
+    i, j = near_copies.leaf_pairs(pd.Series([p.tobytes() for p in points]), sizes, known, tree, 75)
+    assert room and set(zip(i.tolist(), j.tolist(), strict=True)) == room
+    none = np.zeros(0, np.int64)
+    assert [len(x) for x in near_copies.leaf_pairs(pd.Series([], dtype=object), none, none, none, 75)] == [0, 0]
+
+
 def test_repeated_passages_equal_a_window_scan(docs):
     first, expected = {}, {}
     for i, text in enumerate(TEXTS):
