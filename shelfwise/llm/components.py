@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfwise.session import materialize
@@ -43,6 +43,11 @@ def _star(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.join(least, "u"), least
 
 
+def _fingerprint(edges: DataFrame) -> Row:
+    """Equal for equal sets of edges, whatever their order."""
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
 def component_labels(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b): the smallest id it is joined to.
 
@@ -54,8 +59,9 @@ def component_labels(edges: DataFrame) -> DataFrame:
     like any skewed join key, and a lost executor repeats one round at most.
     Edges of a node to itself and edges with a null end are left out.
     """
-    edges = materialize(edges.filter("a <> b").select("a", "b").distinct(), "edges")
-    seen = None
+    edges = materialize(edges.filter("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    seen = _fingerprint(edges)
     while True:
         neighbours, _ = _star(_both_ways(edges))
         large = neighbours.filter("v > u").select(F.col("v").alias("a"), F.col("m").alias("b")).filter("a <> b").distinct()
@@ -63,7 +69,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
         smaller, least = _star(down)
         small = smaller.select(F.col("v").alias("a"), F.col("m").alias("b")).union(least.select("u", "m"))
         edges = materialize(small.filter("a <> b").distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _fingerprint(edges)
         if now == seen:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 edges.select("b", "b").distinct())
