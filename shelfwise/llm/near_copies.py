@@ -36,6 +36,8 @@ SHINGLE, SIMILAR = 5, 75
 GROUPS, NODE, TREE = 256, 32, 2048
 #: Documents that make a shingle a frequent one, which is looked up last.
 FREQUENT = 16
+#: Steps from a document to the smallest one that it is known to belong to.
+STEPS_UP = 2
 #: Pairs whose counts are compared at a time.
 COMPARED = 1 << 15
 #: Counts are kept in a byte each; this one stands for all that are too large.
@@ -145,6 +147,20 @@ def may_be_similar(one: Column, two: Column, similar: int) -> Column:
     return room(one, two)
 
 
+def highest_known(ties: DataFrame) -> DataFrame:
+    """(doc_id, known): a smaller document that each ``b`` of the links (a, b) belongs to.
+
+    Every b has one a, which is smaller.  Each step goes twice as far up, so
+    that nearly all documents of a group get the same one; where a longer
+    chain leaves several, pairs among them are only compared once more.
+    """
+    known = ties.select(F.col("b").alias("doc_id"), F.col("a").alias("known"))
+    for _ in range(STEPS_UP):
+        above = known.select(F.col("doc_id").alias("known"), F.col("known").alias("above"))
+        known = known.join(above, "known", "left").select("doc_id", F.coalesce("above", "known").alias("known"))
+    return known
+
+
 def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of (doc_id, text).
 
@@ -177,6 +193,7 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR)
 
     all_docs = materialize(docs.mapInArrow(
         describe, "doc_id long, n_shingles long, digest binary, shingles binary, groups binary, first array<long>"), "shingles")
+    repeats.destroy()
     shared = all_docs.filter("digest is not null")
     classes = materialize(shared.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("rep")), "same-sets")
     sets = materialize(shared.join(classes.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sets")
@@ -189,11 +206,11 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR)
     points = sets.select("doc_id", F.struct("n_shingles", "groups").alias("point"))
     tied = tied.join(points.select(F.col("doc_id").alias("a"), F.col("point").alias("one")), "a").join(
         points.select(F.col("doc_id").alias("b"), F.col("point").alias("two")), "b").filter(may_be_similar("one", "two", similar))
-    known = component_labels(similar_pairs(tied, sets, similar))
+    ties = materialize(similar_pairs(tied, sets, similar), "ties")
+    known = highest_known(ties)
 
     # Then compare what shares a shingle but isn't known to belong together.
-    labelled = members.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "token", "doc_id", F.coalesce("component", "doc_id").alias("known"))
+    labelled = members.join(known, "doc_id", "left").select("token", "doc_id", F.coalesce("known", "doc_id").alias("known"))
     open_ = labelled.groupBy("token").agg(F.min("known").alias("low"), F.max("known").alias("high"), F.count("*").alias("n")).filter(
         "low < high").select("token", F.ceil(F.col("n") / TREE).cast("int").alias("cuts"))
     cut = F.pmod(F.xxhash64("doc_id"), F.col("cuts")).cast("int")
@@ -220,8 +237,7 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR)
 
     candidates = spread.join(sets.select("doc_id", "n_shingles", "groups"), "doc_id").groupBy(
         F.pmod(F.xxhash64("token", "one", "two"), F.lit(trees))).applyInPandas(search, "a long, b long").distinct()
-    links = known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(similar_pairs(candidates, sets, similar))
-    components = component_labels(links)
+    components = component_labels(ties.union(similar_pairs(candidates, sets, similar)))
 
     joined = shared.select("doc_id", "n_shingles", "digest").join(classes, ["digest", "n_shingles"]).join(
         components.withColumnRenamed("node", "rep"), "rep", "left").select(

@@ -119,6 +119,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, part: int = PART) ->
         return pd.DataFrame(dict(zip(("doc_id", "starts"), by_document(ids[order][later], starts[order][later]), strict=True)))
 
     rows = materialize(docs.mapInArrow(gather, "bucket int, doc_id long, starts binary, hashes binary, ids binary"), "windows")
+    repeats.destroy()
     across = rows.filter("bucket >= 0").select("bucket", "starts", "hashes", "ids")
     return rows.filter("bucket < 0").select("doc_id", "starts").union(
         across.groupBy("bucket").applyInPandas(compare, "doc_id long, starts binary"))

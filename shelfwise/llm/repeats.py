@@ -112,7 +112,8 @@ def repeat_filter(docs: DataFrame, marks: Callable[[Words], Iterator[np.ndarray]
     )
     whole = np.zeros((len(levels), 1 << (FILTER_BITS - 3)), dtype=np.uint8)
     width = whole.shape[1] >> bits
-    for row in rows.toLocalIterator():
+    # All bits at once: their number is fixed, and one job computes all buckets side by side.
+    for row in rows.toArrow().to_pylist():
         whole[:, row["bucket"] * width : (row["bucket"] + 1) * width] = np.frombuffer(row["bits"], np.uint8).reshape(len(levels), -1)
     return docs.sparkSession.sparkContext.broadcast(whole)
 

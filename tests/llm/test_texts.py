@@ -57,6 +57,11 @@ def test_small_trees_keep_each_pair_with_enough_room():
     assert [len(x) for x in near_copies.leaf_pairs(pd.Series([], dtype=object), none, none, none, 75)] == [0, 0]
 
 
+def test_chains_of_links_lead_to_their_smallest_document(spark):
+    ties = spark.createDataFrame([(0, 1), (1, 2), (2, 3), (3, 4), (0, 5), (7, 9)], "a long, b long")
+    assert dict(near_copies.highest_known(ties).collect()) == {1: 0, 2: 0, 3: 0, 4: 0, 5: 0, 9: 7}
+
+
 def test_repeated_passages_equal_a_window_scan(docs):
     first, expected = {}, {}
     for i, text in enumerate(TEXTS):
