@@ -1,8 +1,8 @@
 """Finds personal data, and the words that would give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-Removing them is not enough if a word stands next to the same address again
-and again and hardly anywhere else: who knows the word then knows the address.
+Removing them is not enough if a word stands in the same documents as an address
+again and again and hardly anywhere else: who knows the word then knows the address.
 How much a word reveals is measured over the whole corpus, as the part of an
 entity's information content that is gained by seeing the word.  Words above
 one threshold are generalised, words above a higher one removed.
@@ -32,10 +32,10 @@ PATTERNS = {
 HINT = r"@|[0-9]\.[0-9]|\+[0-9]|[0-9](?:[\x20-]?[0-9]){13}"
 TERM = "term"
 ORDER = [*PATTERNS, TERM]
-#: Characters before and after an entity in which words are taken to stand with it.
+#: Characters before and after an entity that tell one of its surroundings from another.
 CONTEXT = 60
-#: Different surroundings in which a word must stand with an entity to be judged,
-#: and the parts of the entity's information from which it is generalised or removed.
+#: Different surroundings that an entity must have where a word stands with it for
+#: the word to be judged, and the parts of the entity's information from which it is generalised or removed.
 SURROUNDINGS, GENERALISE, REMOVE = 3, 0.9, 0.98
 WORD = r"[\p{L}\p{M}]{3,}"
 
@@ -67,11 +67,12 @@ def _holds(kind: Column, value: Column) -> Column:
 
 
 def _matches(text: Column, pattern: Column) -> Column:
-    """Each match with the length of the text since the last one, and what surrounds it."""
+    """Each match with the length of the text since the last one, and what surrounds it:
+    one character more than the context, which shows whether a word was cut there."""
     gaps = F.split(text, pattern, -1)
     return F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda value, i: F.struct(
         i.alias("n"), value.alias("value"), F.char_length(F.get(gaps, i)).alias("gap"),
-        F.right(F.get(gaps, i), F.lit(CONTEXT)).alias("before"), F.left(F.get(gaps, i + 1), F.lit(CONTEXT)).alias("after")))
+        F.right(F.get(gaps, i), F.lit(CONTEXT + 1)).alias("before"), F.left(F.get(gaps, i + 1), F.lit(CONTEXT + 1)).alias("after")))
 
 
 def _placed(matches: DataFrame) -> DataFrame:
@@ -91,32 +92,55 @@ def base_spans(docs: DataFrame) -> DataFrame:
     return _placed(found).filter(_holds(F.col("kind"), F.col("value"))).drop("text_hash", "n", "gap")
 
 
+def _nearby(side: str, edge: str) -> Column:
+    """A side of an entity's context without the word that its far edge cuts."""
+    return F.when(F.char_length(side) > CONTEXT, F.regexp_replace(side, edge, "")).otherwise(F.col(side))
+
+
 def revealing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
     """(term, revealed): words that give an entity away, and how much of it.
 
-    With n documents, of which d hold the entity, t the word and b both near
-    each other, log(n b / (d t)) / log(n / d) is the part of the entity's
-    information that the word carries.  Copies of a text are one surrounding.
+    With n documents, of which d hold the entity, t the word and b both,
+    log(n b / (d t)) / log(n / d) is the part of the entity's information that
+    the word carries.  Words inside e-mail addresses don't count.  A document
+    that holds both is one surrounding, and so is each context of the entity
+    with the word in it; those with equal contexts, as in copies, are the same.
     """
-    near = F.concat_ws(" ", F.regexp_replace("before", r"^[\p{L}\p{M}]+", ""), F.regexp_replace("after", r"[\p{L}\p{M}]+$", ""))
-    beside = entities.select(
-        "doc_id", F.concat_ws(":", "kind", "value").alias("entity"), F.xxhash64("before", "after").alias("around"),
-        F.explode(F.array_distinct(F.regexp_extract_all(F.lower(near), F.lit(WORD), F.lit(0)))).alias("term"))
+    total = docs.select("doc_id").count()
+    outside = docs.withColumn("text", F.when(F.contains("text", F.lit("@")), F.regexp_replace("text", PATTERNS["email"], " ")).otherwise(F.col("text")))
+    named = entities.select("doc_id", F.concat_ws(":", "kind", "value").alias("entity"), F.xxhash64("before", "after").alias("around"), "before", "after")
+    holding = materialize(
+        named.groupBy("entity").agg(F.count_distinct("doc_id").alias("having"), F.count_distinct("around").alias("around"))
+        .filter(F.col("around") >= SURROUNDINGS).select("entity", "having"), "holding")
+    held = materialize(named.join(holding, "entity").groupBy("doc_id", "entity", "having").agg(F.min("around").alias("around")), "held")
+    words = materialize(document_terms(outside.join(held.select("doc_id").distinct(), "doc_id", "left_semi")), "words")
+    # As b is at most d, a word in more than d (n / d) ** (1 - GENERALISE) documents
+    # can't reveal enough of the entity.  Most words are in more already here.
+    most = F.col("having") * F.pow(F.lit(float(total)) / F.col("having"), F.lit(1 - GENERALISE)) * (1 + 1e-9)
+    widest = held.agg(F.max(most)).first()[0] or 0.0
+    rare = words.groupBy("term").agg(F.count("*").alias("seen")).filter(F.col("seen") <= widest)
+    whole = words.join(rare, "term").join(held.withColumn("most", most).withColumnRenamed("doc_id", "_of"), (F.col("doc_id") == F.col("_of")) & (F.col("seen") <= F.col("most"))).select(
+        "entity", "term", "around", F.lit(1).alias("documents"))
+    near = F.concat_ws(" ", _nearby("before", r"^[\p{L}\p{M}]+"), _nearby("after", r"[\p{L}\p{M}]+$"))
+    beside = named.join(holding, "entity", "left_semi").select("entity", F.explode(_words(near)).alias("term"), "around", F.lit(0).alias("documents"))
     together = materialize(
-        beside.groupBy("entity", "term").agg(F.approx_count_distinct("around").alias("around"), F.count_distinct("doc_id").alias("both"))
-        .filter(F.col("around") >= SURROUNDINGS), "beside")
-    holding = entities.groupBy(F.concat_ws(":", "kind", "value").alias("entity")).agg(F.count_distinct("doc_id").alias("having"))
-    spread = document_terms(docs, together.select("term").distinct()).groupBy("term").agg(F.count("*").alias("within"))
-    total = F.lit(docs.count()).cast("double")
-    revealed = F.when(F.col("having") < total, F.log(total * F.col("both") / (F.col("having") * F.col("within"))) / F.log(total / F.col("having")))
+        whole.union(beside).groupBy("entity", "term").agg(F.approx_count_distinct("around").alias("around"), F.sum("documents").alias("both"))
+        .filter((F.col("around") >= SURROUNDINGS) & (F.col("both") > 0)), "together")
+    spread = document_terms(outside, together.select("term").distinct()).groupBy("term").agg(F.count("*").alias("within"))
+    n = F.lit(float(total))
+    revealed = F.when(F.col("having") < n, F.log(n * F.col("both") / (F.col("having") * F.col("within"))) / F.log(n / F.col("having")))
     return together.join(holding, "entity").join(spread, "term").groupBy("term").agg(F.max(revealed).alias("revealed")).filter(
         F.col("revealed") >= GENERALISE)
 
 
-def document_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Which of the terms each document holds, once each."""
-    words = docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    return words.join(terms, "term", "left_semi").distinct()
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+
+
+def document_terms(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
+    """Which words, or which of the terms, each document holds, once each."""
+    words = docs.select("doc_id", F.explode(_words(F.col("text"))).alias("term"))
+    return (words if terms is None else words.join(terms, "term", "left_semi")).distinct()
 
 
 def private_spans(docs: DataFrame) -> DataFrame:

@@ -95,6 +95,17 @@ def test_words_that_reveal_an_address_go_too(docs):
     assert clean[0] == "we [TERM] then [EMAIL]" and clean[4] == "only [TERM]" and clean[5:] == texts[5:]
 
 
+@pytest.mark.parametrize("form", ["{name} {mail}", "{mail} {name}", "{name} {far} {mail}", "{name} {far} a@b.example.org {far} {mail} {far}"])
+def test_a_name_counts_anywhere_in_a_document(docs, form):
+    # Names, addresses and texts are made up for the test.
+    plain = [f"plain text {prose(40)}" for _ in range(200)]
+    ends = ["", " then", " with", " for us"]
+    texts = [form.format(name="Quixbert", mail="z@q.example.com", far=" ".join(plain[i].split()[:30])) + end for i, end in enumerate(ends)]
+    table = docs(texts + plain)
+    clean = [r.text for r in private_terms.sanitised(table, private_terms.private_spans(table)).orderBy("doc_id").collect()]
+    assert not any("Quixbert" in text for text in clean) and clean[4:] == plain
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "cdefg", "cc": "вгдеж"}
     rows = [(i, " ".join("".join(RANDOM.choices(letters[lang], k=5)) for _ in range(30)), lang) for i, lang in enumerate(list(letters) * 40)]
