@@ -124,7 +124,8 @@ def revealing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
     near = F.concat_ws(" ", _nearby("before", r"^[\p{L}\p{M}]+"), _nearby("after", r"[\p{L}\p{M}]+$"))
     beside = named.join(holding, "entity", "left_semi").select("entity", F.explode(_words(near)).alias("term"), "around", F.lit(0).alias("documents"))
     together = materialize(
-        whole.union(beside).groupBy("entity", "term").agg(F.approx_count_distinct("around").alias("around"), F.sum("documents").alias("both"))
+        whole.union(beside).groupBy("entity", "term", "around").agg(F.sum("documents").alias("documents"))
+        .groupBy("entity", "term").agg(F.count("*").alias("around"), F.sum("documents").alias("both"))
         .filter((F.col("around") >= SURROUNDINGS) & (F.col("both") > 0)), "together")
     spread = document_terms(outside, together.select("term").distinct()).groupBy("term").agg(F.count("*").alias("within"))
     n = F.lit(float(total))

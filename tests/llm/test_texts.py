@@ -106,6 +106,14 @@ def test_a_name_counts_anywhere_in_a_document(docs, form):
     assert not any("Quixbert" in text for text in clean) and clean[4:] == plain
 
 
+def test_three_surroundings_are_always_enough(docs):
+    # Names and addresses are made up for the test.
+    names = ["qu" + "".join(chr(ord("a") + i // 26**k % 26) for k in range(3)) + "x" for i in range(2000)]
+    table = docs([f"{word} {name} {i}@q.example.com" for i, name in enumerate(names) for word in ("we", "he", "me")])
+    found = private_terms.revealing_terms(table, private_terms.base_spans(table))
+    assert {r.term for r in found.collect()} == set(names)
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "cdefg", "cc": "вгдеж"}
     rows = [(i, " ".join("".join(RANDOM.choices(letters[lang], k=5)) for _ in range(30)), lang) for i, lang in enumerate(list(letters) * 40)]
