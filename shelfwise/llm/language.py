@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.repeats import text_batches
 from shelfwise.llm.words import mixed
-from shelfwise.session import share_package
+from shelfwise.session import materialize, share_package
 from shelfwise.sources.tables import read_table
 
 #: Documents of each language to learn from, at most; the first by a hash of the id.
 LEARN_FROM = 1000
-#: Slots of the filters, as a power of two, and languages that a slot has bits for.
-SLOT_BITS, LANGUAGES = 20, 64
+#: Slots of the filters, as a power of two, and languages that one word of a slot has bits for.
+SLOT_BITS, WORD_BITS = 20, 64
 #: An n-gram is typical of a language if it makes up at least this share of its
 #: n-grams, and at least this part of what it makes up where it is most frequent.
 LEAST_SHARE, LEAST_PART = 1e-5, 0.5
@@ -39,7 +39,7 @@ JUDGED = 1 << 20
 
 class Filters(NamedTuple):
     languages: list[str]
-    slots: np.ndarray  #: a bitmask of languages for each slot
+    slots: np.ndarray  #: bitmasks of languages: a row for every 64 of them, a column for each slot
     chance: np.ndarray  #: of each language, the part of unrelated n-grams that hit by chance
 
 
@@ -77,7 +77,7 @@ def learn_filters(labelled: DataFrame, most: int = LEARN_FROM) -> Filters:
     """Filters from rows of (doc_id, text, lang) whose lang is not null.
 
     At most ``most`` documents of each language are read, chosen by a hash of
-    their id.  Of more than 64 languages the most frequent are learned.
+    their id.  Every language that has letters in them is learned.
     """
     share_package(labelled.sparkSession)
     ranked = labelled.select("doc_id", "lang").filter("lang is not null").withColumn(
@@ -95,17 +95,20 @@ def learn_filters(labelled: DataFrame, most: int = LEARN_FROM) -> Filters:
 
     # At most `most` ids of each language: small enough to send everywhere.
     texts = labelled.filter("lang is not null").join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "lang")
-    grams = texts.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    total = grams.groupby("lang")["n"].sum()
-    languages = sorted(total.sort_values(ascending=False).index[:LANGUAGES])
-    grams = grams[grams["lang"].isin(languages)]
-    share = grams["n"] / grams["lang"].map(total)
-    typical = grams[(share >= LEAST_SHARE) & (share >= LEAST_PART * share.groupby(grams["gram"]).transform("max"))]
-    slots = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
-    for bit, lang in enumerate(languages):
-        for at in _slots(typical["gram"][typical["lang"] == lang].to_numpy().astype(np.uint32)):
-            slots[at] |= np.uint64(1 << bit)
-    full = np.array([np.mean((slots >> np.uint64(bit)) & np.uint64(1)) for bit in range(len(languages))])
+    grams = materialize(texts.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
+    total = grams.groupBy("lang").agg(F.sum("n").alias("total"))
+    languages = sorted(row["lang"] for row in total.collect())
+    # Only typical n-grams come to the driver: at most 1 / LEAST_SHARE for each language.
+    shares = grams.join(F.broadcast(total), "lang").select("lang", "gram", (F.col("n") / F.col("total")).alias("share")).filter(F.col("share") >= LEAST_SHARE)
+    typical = dict(iter(shares.withColumn("most", F.max("share").over(Window.partitionBy("gram"))).filter(
+        F.col("share") >= LEAST_PART * F.col("most")).select("lang", "gram").toPandas().groupby("lang")["gram"]))
+    slots = np.zeros((-(-len(languages) // WORD_BITS), 1 << SLOT_BITS), dtype=np.uint64)
+    full = np.zeros(len(languages))
+    for number, lang in enumerate(languages):
+        word, bit = divmod(number, WORD_BITS)
+        for at in _slots(typical[lang].to_numpy().astype(np.uint32)) if lang in typical else ():
+            slots[word, at] |= np.uint64(1 << bit)
+        full[number] = np.mean((slots[word] >> np.uint64(bit)) & np.uint64(1))
     return Filters(languages, slots, full**2)
 
 
@@ -116,9 +119,11 @@ def judge(filters: Filters, texts: list[str | None]) -> tuple[list[str], np.ndar
     grams, of = letter_grams(texts)
     total = np.bincount(of, minlength=len(texts))
     one, two = _slots(grams)
-    hits = filters.slots[one] & filters.slots[two]
-    counts = np.stack([np.bincount(of[(hits >> np.uint64(bit)) & np.uint64(1) == 1], minlength=len(texts))
-                       for bit in range(len(filters.languages))])
+    counts = np.zeros((len(filters.languages), len(texts)), dtype=np.int64)
+    for word, slots in enumerate(filters.slots):
+        hits = slots[one] & slots[two]
+        for bit, number in enumerate(range(word * WORD_BITS, min((word + 1) * WORD_BITS, len(counts)))):
+            counts[number] = np.bincount(of[(hits >> np.uint64(bit)) & np.uint64(1) == 1], minlength=len(texts))
     chance = filters.chance[:, None]
     corrected = np.clip((counts - chance * total) / (1 - chance) / np.maximum(total, 1), 0, 1)
     best = corrected.argmax(axis=0)

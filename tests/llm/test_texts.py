@@ -125,6 +125,14 @@ def test_languages_of_held_out_texts(spark):
     assert language.learn_filters(table.limit(0)).languages == []
 
 
+def test_every_labelled_language_is_learned(spark):
+    rows = [(i, " ".join("".join(chr(0x4E00 + 5 * (i % 130) + RANDOM.randrange(5)) for _ in range(4)) for _ in range(40)), f"l{i % 130}") for i in range(390)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    filters = language.learn_filters(table.filter("doc_id < 260"))
+    assert filters.languages == sorted({lang for *_, lang in rows})
+    assert language.judge(filters, [text for _, text, _ in rows[260:]])[0] == [lang for *_, lang in rows[260:]]
+
+
 def test_a_new_shard_only_takes(spark):
     ids = spark.range(5000).union(spark.createDataFrame([(None,)], "id long"))
     rows = ids.select(sharding.shard_of(F.col("id"), 24).alias("old"), sharding.shard_of(F.col("id"), 25).alias("new")).collect()
