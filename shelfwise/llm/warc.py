@@ -36,7 +36,7 @@ def payload_digest(payload: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
-    """Writes one record for each row of (page_id, url, html), a null html as empty.
+    """Writes one record for each row of (page_id, url, html), a null id or html as empty.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with
     the largest id is stored in full and the others refer to it.
@@ -49,12 +49,12 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     length = F.octet_length(payload)
     rows = pages.select("page_id", "url", payload.alias("html"), length.alias("bytes"), payload_digest(payload).alias("digest")).join(
         shared, (F.col("digest") == F.col("_digest")) & (F.col("bytes") >= least_bytes), "left")
-    revisit = F.col("stored").isNotNull() & (F.col("stored") != F.col("page_id"))
+    revisit = F.col("stored").isNotNull() & ~F.col("stored").eqNullSafe(F.col("page_id"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit(END))
     block = F.when(revisit, http).otherwise(F.concat(http, "html"))
     record = F.concat(
         F.lit(MAGIC + "WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit(f"\r\nWARC-Record-ID: <{PAGE_URN}"), F.col("page_id"),
+        F.lit(f"\r\nWARC-Record-ID: <{PAGE_URN}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit("\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "%20"),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
@@ -90,12 +90,12 @@ def _candidate(value: bytes) -> tuple:
     payload's size and digest if all of it lies before the next possible head."""
     head = _HEAD.match(value)
     fields = {k.lower(): v for k, v in _FIELD.findall(head[0])} if head else {}
-    ids = [re.fullmatch(rb"<%b(-?\d+)>" % PAGE_URN.encode(), fields.get(k, b"")) for k in (b"warc-record-id", b"warc-refers-to")]
+    ids = [re.fullmatch(rb"<%b(-?\d+)?>" % PAGE_URN.encode(), fields.get(k, b"")) for k in (b"warc-record-id", b"warc-refers-to")]
     length = fields.get(b"content-length", b"")
     if not (ids[0] and length.isdigit()):
         return None, None, None, None, None, None
     end = head.end() + int(length)
-    page, stored = (int(x[1]) if x else None for x in ids)
+    page, stored = (int(x[1]) if x and x[1] else None for x in ids)
     kind = fields.get(b"warc-type", b"").decode()
     http = value.find(END.encode(), head.end())
     if kind == "revisit":

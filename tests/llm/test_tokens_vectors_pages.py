@@ -110,3 +110,15 @@ def test_archives_round_trip(spark, tmp_path):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert found.pop(i) == (len(payload), digest, *(("response", None) if stored == i else ("revisit", stored)))
     assert not found
+
+
+def test_pages_without_an_id_are_archived_too(spark, tmp_path):
+    trap = "x" + warc.MAGIC + "y"
+    pages = [(1, "a"), (None, "b"), (2, "c"), (None, "a"), (None, trap), (None, None), (3, "d")]
+    table = spark.createDataFrame([(i, "http://a/", h) for i, h in pages], "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(table, str(tmp_path / "archives"))
+    rows = warc.read_archives(spark, str(tmp_path / "archives")).collect()
+    digests = [base64.b32encode(hashlib.sha1((h or "").encode()).digest()).decode() for _, h in pages]
+    expected = [(i, len(h or ""), d, "response", None) for (i, h), d in zip(pages, digests, strict=True)]
+    expected[3] = (None, 1, digests[3], "revisit", 1)
+    assert sorted(map(tuple, rows), key=str) == sorted(expected, key=str)
