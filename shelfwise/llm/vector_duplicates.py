@@ -10,6 +10,7 @@ a pair whose cosine can no longer reach the threshold is given up.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import component_labels, spanning_stars
-from shelfwise.llm.vectors import same_length, sample_matrix, usable
+from shelfwise.llm.vectors import by_length, sample_matrix, usable
 from shelfwise.session import materialize
 from shelfwise.sources.tables import read_table
 
@@ -86,18 +87,8 @@ def linked(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray,
     return i[exact], j[exact]
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, tile: int = TILE) -> DataFrame:
-    """(vec_id, n_links, component_id) for each row of (vec_id, embedding).
-
-    Two vectors are linked if their cosine is at least ``threshold``.
-    ``n_links`` counts the other rows linked with a row, ``component_id`` is
-    the smallest id reachable by links.  Vectors that are null, zero, hold
-    null or non-finite components, or have another length than most link with
-    nothing.  Equal vectors are compared once, for all their rows.
-    """
-    spark = vectors.sparkSession
-    vectors = vectors.select("vec_id", "embedding")
-    good, length = same_length(vectors)
+def linked_classes(good: DataFrame, length: int, threshold: float, tile: int) -> DataFrame:
+    """(embedding, rep, copies, links, component) of each different one among usable vectors of one length."""
     classes = materialize(good.groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")), "classes")
     number = classes.count()
     sample = sample_matrix(classes, "rep", FITTED_ON) if number else np.zeros((0, max(length, 1)))
@@ -162,13 +153,26 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, tile: int
     def side(name: str) -> DataFrame:
         return packed.select(F.col("tile").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("reps", "copies", "vectors")))
 
-    pairs = spark.range(len(names)).mapInPandas(near_tiles, "a string, b string")
+    pairs = good.sparkSession.range(len(names)).mapInPandas(near_tiles, "a string, b string")
     found = materialize(
         pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(compare, "rep long, root long, links long"), "links")
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     components = component_labels(found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
-    of_class = classes.select("embedding", "rep", "copies").join(links, "rep", "left").join(
+    return classes.select("embedding", "rep", "copies").join(links, "rep", "left").join(
         components.withColumnRenamed("node", "rep"), "rep", "left")
+
+
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, tile: int = TILE) -> DataFrame:
+    """(vec_id, n_links, component_id) for each row of (vec_id, embedding).
+
+    Two vectors of equal length are linked if their cosine is at least
+    ``threshold``.  ``n_links`` counts the other rows linked with a row,
+    ``component_id`` is the smallest id reachable by links.  Vectors that are
+    null, zero, or hold null or non-finite components link with nothing.
+    Equal vectors are compared once, for all their rows.
+    """
+    vectors = vectors.select("vec_id", "embedding")
+    of_class = reduce(DataFrame.unionByName, [linked_classes(good, length, threshold, tile) for good, length in by_length(vectors)])
     return vectors.withColumn("_usable", usable()).join(
         of_class.withColumnRenamed("embedding", "_same"), F.col("_usable") & (F.col("embedding") == F.col("_same")), "left").select(
         "vec_id",

@@ -9,6 +9,7 @@ passed hold enough entries, and ranks these by their true distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from heapq import heappop, heappush
 
 import numpy as np
@@ -16,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.vectors import same_length, sample_matrix
+from shelfwise.llm.vectors import by_length, sample_matrix
 from shelfwise.session import materialize
 from shelfwise.sources.tables import read_table
 
@@ -90,10 +91,15 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, recall:
     Searches pass as much of the index as it takes to find ``recall`` of the
     true neighbours: little where vectors form clusters, most of it where they
     don't.  ``score`` is the Euclidean distance in double precision; ties go to the
-    smaller id.  Vectors that are null, zero, hold null or non-finite
-    components, or have another length than most take no part.
+    smaller id.  Only vectors of equal length are neighbours.  Vectors that are
+    null, zero, or hold null or non-finite components take no part.
     """
-    good, length = same_length(vectors.select("vec_id", "embedding", queries.alias("_asks")))
+    parts = by_length(vectors.select("vec_id", "embedding", queries.alias("_asks")))
+    return reduce(DataFrame.unionByName, [_neighbours(good, length, k, recall) for good, length in parts])
+
+
+def _neighbours(good: DataFrame, length: int, k: int, recall: float) -> DataFrame:
+    """The neighbours among usable vectors of one length."""
     sample = sample_matrix(good, "vec_id", FITTED_ON)
     half = length // 2
     centres = [fit_centroids(sample[:, s]) if len(sample) else np.zeros((1, 1)) for s in (slice(0, half), slice(half, None))]

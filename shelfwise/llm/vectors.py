@@ -19,13 +19,13 @@ def usable(embedding: str = "embedding") -> Column:
     return F.coalesce(F.forall(column, finite) & F.exists(column, lambda x: x != 0), F.lit(False))
 
 
-def same_length(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """The usable vectors of the most frequent length, and that length."""
+def by_length(vectors: DataFrame) -> list[tuple[DataFrame, int]]:
+    """The usable vectors of each length present, and that length; one empty
+    table of length 0 if there are none."""
     share_package(vectors.sparkSession)
     good = vectors.filter(usable())
-    sizes = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length = sizes["n"] if sizes else 0
-    return good.filter(F.size("embedding") == length), length
+    lengths = sorted(row["n"] for row in good.select(F.size("embedding").alias("n")).distinct().collect())
+    return [(good.filter(F.size("embedding") == length), length) for length in lengths or [0]]
 
 
 def sample_matrix(vectors: DataFrame, id_column: str, most: int) -> np.ndarray:

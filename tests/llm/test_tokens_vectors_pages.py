@@ -97,6 +97,16 @@ def test_nearest_vectors(vectors):
     assert hits >= 0.9 * 300
 
 
+def test_vectors_of_every_length_meet(spark):
+    lengths = {0: 3, 1: 3, 2: 3, 3: 2, 4: 2, 5: 1, 6: 1, 7: 5}
+    table = spark.createDataFrame([(i, [1.0] * n) for i, n in lengths.items()], "vec_id long, embedding array<float>")
+    same = {i: [j for j, m in lengths.items() if m == n] for i, n in lengths.items()}
+    links = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.near_duplicate_vectors(table).collect()}
+    assert links == {i: (len(ids) - 1, ids[0]) for i, ids in same.items()}
+    found = vector_search.nearest_neighbours(table, F.lit(True)).collect()
+    assert sorted((r.query_id, r.vec_id) for r in found) == [(i, j) for i, ids in same.items() for j in ids if i != j]
+
+
 def test_archives_round_trip(spark, tmp_path):
     # One payload pretends to hold records of its own.
     trap = "x" + warc.MAGIC + "WARC-Record-ID: <urn:page:9>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n" + warc.MAGIC + "\r\n\r\ny"
