@@ -38,9 +38,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    kept = near_copies.near_copies(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keeps the document with the smallest id of each group of near copies.
+
+    Of rows with the same id and text one stays.  A document without an id gets
+    one made from its text, from 2 ** 62 up, so that later stages treat it like
+    any other.
+    """
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    named = docs.withColumn("doc_id", F.coalesce("doc_id", made))
+    kept = near_copies.near_copies(named).filter("doc_id = component_id").select("doc_id")
+    # Only texts whose id is repeated need comparing.
+    repeated = materialize(named.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    rows = named.join(kept, "doc_id", "left_semi")
+    once = rows.join(repeated, "doc_id", "left_anti")
+    return once.unionByName(rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

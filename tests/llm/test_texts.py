@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfwise.llm import language, near_copies, passages, private_terms, sharding
 
 RANDOM = random.Random(5)
@@ -44,6 +45,15 @@ def test_near_copies_equal_all_pairs(docs):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_repeated_rows_and_missing_ids_among_near_copies(spark):
+    one, two, three = (prose(50) for _ in range(3))
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (2, three), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, table, "").collect()
+    assert sorted((r.text for r in kept), key=str) == sorted([one, two, three, None], key=str)
+    assert {r.text: r.doc_id for r in kept if r.doc_id < 1 << 62} == {one: 1, three: 2}
+
+
 def test_small_trees_keep_each_pair_with_enough_room():
     draw = np.random.default_rng(3)
     points = draw.integers(0, 4, (60, near_copies.GROUPS)).astype(np.uint8)
