@@ -28,8 +28,8 @@ CENTROIDS, ROUNDS = 32, 12
 #: The part of true neighbours that searches are to reach, what that takes being
 #: measured on so many of the fitted vectors, and the fewest entries a search ranks.
 RECALL, MEASURED_ON, FEWEST = 0.96, 200, 1000
-#: Entries of one group that a task ranks at a time.
-ENTRIES = 100_000
+#: Entries of one group that a task ranks at a time, and queries it ranks them for, about.
+ENTRIES, QUERIES = 100_000, 10_000
 
 
 def distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -116,8 +116,10 @@ def _neighbours(good: DataFrame, length: int, k: int, recall: float) -> DataFram
     for row in index.groupBy("one", "two").count().collect():
         sizes[row["one"], row["two"]] = row["count"]
     enough = max(FEWEST, int(needed_part(sample, centres, k, recall) * sizes.sum())) if len(sample) else 0
-    # A group of cells with very many entries is cut up; each cut sees all its queries.
+    # A group of cells with very many entries is cut up, and so are the queries; each
+    # cut meets each block of queries.
     cuts = np.maximum(1, -(-sizes.sum(axis=1) // ENTRIES))
+    blocks = max(1, -(-index.filter("asks").count() // QUERIES))
 
     def route(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -143,10 +145,11 @@ def _neighbours(good: DataFrame, length: int, k: int, recall: float) -> DataFram
                 found.append(pd.DataFrame({"query_id": query.query_id, "vec_id": ids[at][best], "score": score[best]}))
         return pd.concat(found)
 
-    routed = index.filter("asks").select("vec_id", "vector").mapInPandas(route, "query_id long, vector binary, one int, cut int, cells array<int>")
+    routed = index.filter("asks").select("vec_id", "vector").mapInPandas(route, "query_id long, vector binary, one int, cut int, cells array<int>").withColumn(
+        "block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
     cut_of = F.pmod(F.xxhash64("vec_id"), F.array(*(F.lit(int(c)) for c in cuts))[F.col("one")]).cast("int")
-    entries = index.select("vec_id", "vector", "one", "two", cut_of.alias("cut"))
-    found = routed.groupBy("one", "cut").cogroup(entries.groupBy("one", "cut")).applyInPandas(rank, "query_id long, vec_id long, score double")
+    entries = index.select("vec_id", "vector", "one", "two", cut_of.alias("cut"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    found = routed.groupBy("one", "cut", "block").cogroup(entries.groupBy("one", "cut", "block")).applyInPandas(rank, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -97,6 +97,16 @@ def test_nearest_vectors(vectors):
     assert hits >= 0.9 * 300
 
 
+def test_blocks_of_queries_find_the_same(vectors, monkeypatch):
+    def found():
+        return sorted(map(tuple, vector_search.nearest_neighbours(vectors[0], F.col("vec_id") % 20 == 0).collect()))
+
+    whole = found()
+    monkeypatch.setattr(vector_search, "QUERIES", 7)
+    monkeypatch.setattr(vector_search, "ENTRIES", 50)
+    assert len(whole) == 300 and found() == whole
+
+
 def test_vectors_of_every_length_meet(spark):
     lengths = {0: 3, 1: 3, 2: 3, 3: 2, 4: 2, 5: 1, 6: 1, 7: 5}
     table = spark.createDataFrame([(i, [1.0] * n) for i, n in lengths.items()], "vec_id long, embedding array<float>")
