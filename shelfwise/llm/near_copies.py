@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.components import component_labels
 from shelfwise.llm.repeats import passes, repeat_filter, text_batches
-from shelfwise.llm.words import Words, hash_runs, hash_words, mixed
+from shelfwise.llm.words import hash_runs, hash_words, mixed
 from shelfwise.session import materialize
 from shelfwise.sources.tables import read_table
 
@@ -50,7 +50,8 @@ def shingle_set(hashes: np.ndarray, shingle: int = SHINGLE) -> np.ndarray:
 
 
 def _sets(shingle: int):
-    def sets(words: Words) -> Iterator[np.ndarray]:
+    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
+        words = hash_words(texts, fold_case=True)
         for low, high in zip(words.first[:-1], words.first[1:], strict=True):
             yield shingle_set(words.hashes[low:high], shingle)
 
@@ -171,12 +172,12 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR)
     once.  Rows with the same id count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    repeats = repeat_filter(docs, _sets(shingle), fold_case=True, levels=(2, FREQUENT))
+    repeats = repeat_filter(docs, _sets(shingle), levels=(2, FREQUENT))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             rows = []
-            for own in _sets(shingle)(hash_words(batch.column("text"), fold_case=True)):
+            for own in _sets(shingle)(batch.column("text")):
                 needed = -(-similar * len(own) // 100)
                 elsewhere = own[passes(repeats.value[0], own)]
                 if not len(own) or len(elsewhere) < needed:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.repeats import GATHERED, bucket_bits, passes, repeat_filter, split_buckets, text_batches
-from shelfwise.llm.words import Words, hash_runs, hash_words
+from shelfwise.llm.words import hash_runs, hash_words
 from shelfwise.session import materialize
 from shelfwise.sources.tables import read_table
 
@@ -39,7 +39,8 @@ def window_marks(hashes: np.ndarray, window: int, part: int) -> np.ndarray:
 
 
 def _distinct_marks(window: int, part: int):
-    def marks(words: Words) -> Iterator[np.ndarray]:
+    def marks(texts: pa.Array) -> Iterator[np.ndarray]:
+        words = hash_words(texts)
         for low, high in zip(words.first[:-1], words.first[1:], strict=True):
             if high - low >= window:
                 yield np.unique(window_marks(words.hashes[low:high], window, part))

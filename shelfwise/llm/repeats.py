@@ -18,7 +18,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.words import Words, hash_words
 from shelfwise.session import share_package
 
 #: Bits of the filter as a power of two: 2**27 bits are 16 MiB, whatever the corpus.
@@ -61,11 +60,12 @@ def shortened(hashes: np.ndarray, bits: int) -> np.ndarray:
     return ((hashes << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
 
 
-def repeat_filter(docs: DataFrame, marks: Callable[[Words], Iterator[np.ndarray]], fold_case: bool = False,
+def repeat_filter(docs: DataFrame, marks: Callable[[pa.Array], Iterator[np.ndarray]],
                   levels: tuple[int, ...] = (2,)) -> Broadcast:
     """For each of ``levels``, a bitmap of the marks that so many of ``docs`` (doc_id, text) have.
 
-    ``marks`` gives the distinct 64-bit marks of each text of a batch.  A task
+    ``marks`` gives the 64-bit marks of each text of an Arrow column, distinct
+    ones if repeats within a text are not to count.  A task
     sends each mark once for many documents, with the highest level it has
     reached there, so one that a third of all documents share is no larger than
     others.  Level 2 misses no mark; higher ones may miss some that are spread
@@ -88,7 +88,7 @@ def repeat_filter(docs: DataFrame, marks: Callable[[Words], Iterator[np.ndarray]
 
         count = 0
         for batch in text_batches(batches):
-            for own in marks(hash_words(batch.column("text"), fold_case)):
+            for own in marks(batch.column("text")):
                 held.append(own)
                 count += len(own)
             if count >= GATHERED:
