@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions import text
 from shelfwise.operators.cleaning import book_key
 
 
@@ -54,3 +55,15 @@ def tag_overlap(raw: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("pair.tag_a").alias("tag_a"), F.col("pair.tag_b").alias("tag_b")).agg(
         F.sum("books").cast("bigint").alias("shared")
     )
+
+
+def author_tag_spread(raw: DataFrame) -> DataFrame:
+    """(author, tag_count): authors found under at least two categories, most first.
+
+    Every raw row counts, also those that the cleaning drops.
+    """
+    named = raw.select(text.author_name("author").alias("author"), "tag").filter("author is not null and tag is not null")
+    return (
+        named.distinct().groupBy("author").agg(F.count(F.lit(1)).alias("tag_count"))
+        .filter("tag_count >= 2").orderBy(F.desc("tag_count"), "author")
+    )

@@ -93,10 +93,10 @@ def keep_min_votes(df: DataFrame, minimum: int = 10) -> DataFrame:
     return df.filter(F.col("rating_people") >= minimum)
 
 
-def clean_rows(firsts: DataFrame) -> DataFrame:
+def clean_rows(firsts: DataFrame, *others: str) -> DataFrame:
     """The row-level rules, applied to rows already deduplicated: valid
     ratings, votes, year, price, titles, minimum votes; then the clean
-    columns."""
+    columns and those of ``others``."""
     return (
         firsts.transform(keep_valid_ratings)
         .transform(coerce_votes)
@@ -104,17 +104,25 @@ def clean_rows(firsts: DataFrame) -> DataFrame:
         .transform(extract_price)
         .transform(clean_titles)
         .transform(keep_min_votes)
-        .select(ORDER_COL, *schemas.CLEAN_COLUMNS)
+        .select(ORDER_COL, *schemas.CLEAN_COLUMNS, *others)
     )
 
 
-def clean_books(raw: DataFrame) -> DataFrame:
+def clean_books(raw: DataFrame, *others: str) -> DataFrame:
     """Raw rows (seq + nine text columns) to the clean book table.
 
     Output: seq, tag, title, author, publisher, pub_year, price, rating,
-    rating_people.  tag, author and publisher are kept as they are.
+    rating_people.  tag, author and publisher are kept as they are, and so
+    are the columns named in ``others``.  ``seq`` may be of any type that can
+    be ordered, for rows that have no single number.
     """
-    return clean_rows(dedup_first(nulls_for_na_tokens(raw)))
+    return clean_rows(dedup_first(nulls_for_na_tokens(raw)), *others)
+
+
+def keyed_books(raw: DataFrame, *others: str) -> DataFrame:
+    """The clean book table with ``book_key``, the URL or title each book was found by."""
+    keyed = nulls_for_na_tokens(raw).withColumn("book_key", book_key())
+    return clean_books(keyed, "book_key", *others)
 
 
 # Reasons a raw row leaves the cleaning, in rule order.

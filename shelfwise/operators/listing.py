@@ -145,6 +145,18 @@ def cut_after_empty_pages(log: DataFrame, streak: int = 2) -> DataFrame:
     before the shuffle, however long a tag stays empty.  One row per kept
     non-empty page before the stop, (tag, tag_rank, page, n_items).
     """
+    seen, stops = _crawl_stops(log, streak)
+    # One row per tag: bounded by the tag list.
+    return (
+        seen.filter(~F.col("_empty"))
+        .join(F.broadcast(stops), "tag", "left")
+        .filter(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
+        .select("tag", "tag_rank", "page", "n_items")
+    )
+
+
+def _crawl_stops(log: DataFrame, streak: int) -> tuple[DataFrame, DataFrame]:
+    """The fetched pages, and (tag, _stop): the page at which each ended tag ends."""
     if streak < 1:
         raise ValueError("streak must be at least 1")
     seen = log.filter(F.col("n_items").isNotNull()).withColumns({
@@ -160,13 +172,7 @@ def cut_after_empty_pages(log: DataFrame, streak: int = 2) -> DataFrame:
         .filter(F.col("_i") == streak)
         .groupBy("tag").agg(F.min("page").alias("_stop"))
     )
-    # One row per tag: bounded by the tag list.
-    return (
-        seen.filter(~F.col("_empty"))
-        .join(F.broadcast(stops), "tag", "left")
-        .filter(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
-        .select("tag", "tag_rank", "page", "n_items")
-    )
+    return seen, stops
 
 
 def kept_items(parsed_pages: DataFrame, kept_pages: DataFrame) -> DataFrame:
@@ -284,13 +290,45 @@ def page_fetch_health(parsed: DataFrame) -> DataFrame:
     )
 
 
-def listing_frontier(tags: DataFrame, base_url: str, pages: int = 50, page_size: int = 20) -> DataFrame:
-    """(tag, tag_rank, page, start, url) for every tag and page 0..pages-1."""
-    page = F.explode(F.sequence(F.lit(0), F.lit(pages - 1))).alias("page")
-    out = tags.select("tag", "tag_rank", page)
+def _with_address(pages: DataFrame, base_url: str, page_size: int, *others: str) -> DataFrame:
+    """(tag, tag_rank, page, start, url) of pages to fetch, and the columns of ``others``."""
     start = (F.col("page") * F.lit(page_size)).cast("int")
     url = F.concat(
         F.lit(base_url.rstrip("/") + "/tag/"), text.percent_encode_path("tag"),
         F.lit("?start="), start.cast("string"), F.lit("&type=T"),
     )
-    return out.select("tag", "tag_rank", F.col("page").cast("int"), start.alias("start"), url.alias("url"))
+    return pages.select("tag", "tag_rank", F.col("page").cast("int"), start.alias("start"), url.alias("url"), *others)
+
+
+def listing_frontier(tags: DataFrame, base_url: str, pages: int = 50, page_size: int = 20) -> DataFrame:
+    """(tag, tag_rank, page, start, url) for every tag and page 0..pages-1."""
+    page = F.explode(F.sequence(F.lit(0), F.lit(pages - 1))).alias("page")
+    return _with_address(tags.select("tag", "tag_rank", page), base_url, page_size)
+
+
+def plan_next_fetches(tags: DataFrame, parsed: DataFrame, base_url: str, page_size: int = 20, streak: int = 2) -> DataFrame:
+    """(tag, tag_rank, page, start, url, reason): what a continued crawl must fetch.
+
+    A page is fetched when any of its stored fetches (``parsed``) succeeded, and
+    empty when none of those has items.  A tag ends at the ``streak``-th empty
+    page in a row, pages that aren't fetched left aside.  Up to there, or to its
+    last stored page, pages are missing or have only failed; a tag without an
+    end also has a next page.
+    """
+    log = parsed.groupBy("tag", "page").agg(F.first("tag_rank").alias("tag_rank"), F.max("n_items").alias("n_items"))
+    _, stops = _crawl_stops(log, streak)
+    last = log.groupBy("tag").agg(F.max("page").alias("_last"))
+    bounds = tags.select("tag", "tag_rank").distinct().join(last, "tag", "left").join(stops, "tag", "left")
+    # Pages are counted out block by block, so no row holds all of a tag's numbers.
+    end = F.coalesce(F.least(F.col("_last"), F.col("_stop") - 1), F.lit(-1))
+    blocks = bounds.withColumn("_end", end).filter("_end >= 0").withColumn(
+        "_blk", F.explode(F.sequence(F.lit(0).cast("long"), ordering.page_block("_end"))))
+    first = F.col("_blk") * ordering.PAGE_BLOCK
+    due = blocks.repartition("tag", "_blk").select("tag", "tag_rank", F.explode(F.sequence(
+        first, F.least(first + ordering.PAGE_BLOCK - 1, F.col("_end").cast("long")))).alias("page"))
+    stored = log.select("tag", "page", F.col("n_items").isNotNull().alias("_fetched"))
+    open_ = due.join(stored, ["tag", "page"], "left").filter(~F.coalesce("_fetched", F.lit(False))).select(
+        "tag", "tag_rank", "page", F.when(F.col("_fetched").isNull(), "missing").otherwise("failed").alias("reason"))
+    ahead = bounds.filter("_stop is null").select(
+        "tag", "tag_rank", (F.coalesce("_last", F.lit(-1)) + 1).cast("long").alias("page"), F.lit("next").alias("reason"))
+    return _with_address(open_.union(ahead), base_url, page_size, "reason")

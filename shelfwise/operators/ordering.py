@@ -49,3 +49,24 @@ def sequence_number(df: DataFrame, block_cols: list[str], order_cols: list[str],
     return running_total(counted, block_cols, order_cols, "_one", out).withColumn(
         out, F.col(out) - 1
     ).drop("_one")
+
+
+def placed_values(counts: DataFrame) -> DataFrame:
+    """Adds ``since``, ``upto`` and ``total`` to distinct numbers (key, x, n):
+    how many rows of the key come before x, come before or are x, and are there.
+
+    Numbers are summed up in blocks of neighbouring ones, so no task holds or
+    sorts all of them.
+    """
+    counts = counts.withColumn("block", F.floor(F.asinh("x") * 1000))
+    before = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = counts.groupBy("key", "block").agg(F.sum("n").alias("rows")).select(
+        "key", "block", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("below"),
+        F.sum("rows").over(Window.partitionBy("key")).alias("total"))
+    within = Window.partitionBy("key", "block").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        counts.join(blocks, ["key", "block"])
+        .withColumn("upto", F.col("below") + F.sum("n").over(within))
+        .withColumn("since", F.col("upto") - F.col("n"))
+        .drop("block", "below")
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.functions import text
+from shelfwise.operators import ordering
 
 TEXT_COLUMNS = ("tag", "title", "author", "publisher")
 NUMERIC_COLUMNS = ("pub_year", "price", "rating", "rating_people")
@@ -56,18 +57,8 @@ def _text_profile(books: DataFrame, columns, approx_unique: bool) -> DataFrame:
 
 
 def exact_quantiles(values: DataFrame, quantiles) -> DataFrame:
-    """(key, q) from rows of (key, x): linearly interpolated order statistics.
-
-    Equal values are counted first.  Distinct ones are summed up in blocks of
-    neighbouring values, so no task holds or sorts all of them.
-    """
-    counts = values.groupBy("key", "x").agg(F.count("*").alias("n")).withColumn("block", F.floor(F.asinh("x") * 1000))
-    before = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = counts.groupBy("key", "block").agg(F.sum("n").alias("rows")).select(
-        "key", "block", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("below"), F.sum("rows").over(Window.partitionBy("key")).alias("total"))
-    within = Window.partitionBy("key", "block").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    upto = F.col("below") + F.sum("n").over(within)
-    placed = counts.join(blocks, ["key", "block"]).withColumn("upto", upto).withColumn("since", F.col("upto") - F.col("n"))
+    """(key, q) from rows of (key, x): linearly interpolated order statistics."""
+    placed = ordering.placed_values(values.groupBy("key", "x").agg(F.count("*").alias("n")))
 
     def at(rank: Column) -> Column:
         return F.max(F.when((F.col("since") <= rank) & (rank < F.col("upto")), F.col("x")))

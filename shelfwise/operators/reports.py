@@ -287,3 +287,32 @@ def price_stats_by_tag(books: DataFrame) -> DataFrame:
     median = exact_quantiles(books.filter("price is not null").select(key.alias("key"), F.col("price").alias("x")), [0.5])
     return stats_by_tag.join(median, key == F.col("key"), "left").select(
         "tag", "books", "priced", "min_price", F.col("q")[0].alias("median_price"), "mean_price", "max_price")
+
+
+def publisher_counts(books: DataFrame, min_books: int = 3) -> DataFrame:
+    """(publisher, book_count, avg_rating) for publishers with at least ``min_books`` books, most first.
+
+    Names are only stripped of white space; missing and blank ones are left out.
+    """
+    named = books.select(F.nullif(text.ustrip("publisher"), F.lit("")).alias("publisher"), "rating").filter("publisher is not null")
+    return (
+        named.groupBy("publisher").agg(F.count(F.lit(1)).alias("book_count"), stats.half_up_mean("rating").alias("avg_rating"))
+        .filter(F.col("book_count") >= min_books).orderBy(F.desc("book_count"), "publisher")
+    )
+
+
+def title_terms(title: str = "title") -> Column:
+    """The distinct words of a title: runs of ASCII letters in lower case, and
+    every two neighbouring characters of a run of Chinese ones."""
+    words = F.transform(F.regexp_extract_all(title, F.lit("[A-Za-z]+"), F.lit(0)), F.lower)
+    # Looking ahead takes nothing, so the next pair begins one character later.
+    pairs = F.regexp_extract_all(title, F.lit(r"(?=([\x{4E00}-\x{9FFF}]{2}))"), F.lit(1))
+    return F.array_distinct(F.concat(words, pairs))
+
+
+def title_terms_by_tag(books: DataFrame) -> DataFrame:
+    """(tag, term, tag_books, all_books): titles with each term, within the
+    category and in the whole catalogue.  A NULL tag is a category of its own."""
+    found = books.select("tag", F.explode(title_terms()).alias("term")).groupBy("tag", "term").agg(F.count(F.lit(1)).alias("tag_books"))
+    # A term has at most one row for each category by now.
+    return found.withColumn("all_books", F.sum("tag_books").over(Window.partitionBy("term")))

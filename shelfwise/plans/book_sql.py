@@ -8,6 +8,8 @@ expressions; both Java regex and RE2 read them the same way.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from shelfwise.functions import text
 from shelfwise.schemas import RAW_TEXT_COLUMNS
 
@@ -287,3 +289,41 @@ PROFILE_COLUMNS_SQL = CLEAN_BOOKS_CTE + " UNION ALL ".join(
     [_text_profile(c) for c in ("tag", "title", "author", "publisher")]
     + [_numeric_profile(c) for c in ("pub_year", "price", "rating", "rating_people")]
 )
+
+_PUBLISHER = f"nullif({strip('publisher')}, '')"
+
+PUBLISHER_COUNTS_SQL = CLEAN_BOOKS_CTE + (
+    f"SELECT {_PUBLISHER} AS publisher, count(*) AS book_count, {half_up('rating')} AS avg_rating FROM books "
+    f"WHERE {_PUBLISHER} IS NOT NULL GROUP BY 1 HAVING count(*) >= 3 ORDER BY book_count DESC, publisher"
+)
+
+AUTHOR_TAG_SPREAD_SQL = CLEAN_BOOKS_CTE + (
+    f"SELECT {author('author')} AS author, count(DISTINCT tag) AS tag_count FROM raw WHERE {author('author')} IS NOT NULL "
+    "GROUP BY 1 HAVING count(DISTINCT tag) >= 2 ORDER BY tag_count DESC, author"
+)
+
+TITLE_TERMS_BY_TAG_SQL = CLEAN_BOOKS_CTE + (
+    ", words AS (SELECT seq, tag, lower(unnest(regexp_extract_all(title, '[A-Za-z]+'))) AS term FROM books),\n"
+    "runs AS (SELECT seq, tag, unnest(regexp_extract_all(title, '[\\x{4E00}-\\x{9FFF}]+')) AS run FROM books),\n"
+    "places AS (SELECT seq, tag, run, unnest(range(1, length(run))) AS i FROM runs),\n"
+    "terms AS (SELECT * FROM words UNION SELECT seq, tag, substr(run, i, 2) FROM places)\n"
+    "SELECT tag, term, count(*) AS tag_books, CAST(sum(count(*)) OVER (PARTITION BY term) AS BIGINT) AS all_books "
+    "FROM terms GROUP BY tag, term"
+)
+
+
+def _mean_rank(c: str) -> str:
+    return f"rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2.0"
+
+
+def _rank_correlation(a: str, b: str) -> str:
+    ranks = f"SELECT {_mean_rank(a)} AS ra, {_mean_rank(b)} AS rb FROM books WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
+    return (
+        f"SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS books, "
+        f"CASE WHEN count(DISTINCT ra) > 1 AND count(DISTINCT rb) > 1 THEN corr(ra, rb) END AS correlation FROM ({ranks})"
+    )
+
+
+RANK_CORRELATIONS_SQL = CLEAN_BOOKS_CTE + " UNION ALL ".join(
+    _rank_correlation(a, b) for a, b in combinations(("price", "pub_year", "rating", "rating_people"), 2)
+)

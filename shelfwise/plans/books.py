@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import audit, cleaning, profile, reports
+from shelfwise.operators import audit, cleaning, correlation, profile, reports, works
 from shelfwise.sources.tables import read_books_raw
 from shelfwise.sources.views import run_on_books
 
@@ -201,6 +201,26 @@ def approx_top_authors(spark: SparkSession, root: str) -> DataFrame:
     return profile.approx_top_authors(clean_books(spark, root))
 
 
+def publisher_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Books and mean rating of publishers with at least three books."""
+    return reports.publisher_counts(clean_books(spark, root))
+
+
+def title_terms_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Titles with each word, per category and in all, for word clouds and keywords."""
+    return reports.title_terms_by_tag(clean_books(spark, root))
+
+
+def rank_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Whether price, year, rating and votes rise together, by rank."""
+    return correlation.rank_correlations(clean_books(spark, root), ["price", "pub_year", "rating", "rating_people"])
+
+
+def group_same_books(spark: SparkSession, root: str) -> DataFrame:
+    """Which clean books are the same work under other addresses or without one."""
+    return works.group_same_books(cleaning.clean_books(read_books_raw(spark, root), "url"))
+
+
 # -- audits of the raw rows --------------------------------------------------
 
 def raw_field_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -218,6 +238,11 @@ def tag_overlap(spark: SparkSession, root: str) -> DataFrame:
     return audit.tag_overlap(raw_rows(spark, root))
 
 
+def author_tag_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Authors listed under several categories, before deduplication."""
+    return audit.author_tag_spread(raw_rows(spark, root))
+
+
 # -- ad-hoc SQL ----------------------------------------------------------------
 
 DEFAULT_BOOKS_SQL = (

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import reports
+from shelfwise.operators import crawls, reports
 from shelfwise.plans.books import clean_books
-from shelfwise.session import scratch_path
+from shelfwise.session import materialize, scratch_path
 from shelfwise.sources import csv_exports, csv_files
-from shelfwise.sources.tables import read_csv_exports
+from shelfwise.sources.tables import read_books_raw, read_csv_exports
 
 
 def ingest_raw_csv_exports(spark: SparkSession, root: str) -> DataFrame:
@@ -43,6 +43,18 @@ def export_reports(spark: SparkSession, root: str, out_dir: str | None = None) -
     return csv_files.export_reports(spark, analysis_reports(clean_books(spark, root)), out_dir)
 
 
+def export_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(rows, quarantine) of the raw export files.  The rows have their place in
+    the files as ``seq`` and are written first, so that each file is split once."""
+    rows, bad = csv_exports.raw_export_records(read_csv_exports(spark, root))
+    return materialize(crawls.ordered_exports(rows), "export-rows"), bad
+
+
+def compare_crawls(spark: SparkSession, root: str) -> DataFrame:
+    """Books that the exported crawl has anew, no longer has, or has with other ratings or votes."""
+    return crawls.compare_crawls(read_books_raw(spark, root), export_records(spark, root)[0])
+
+
 def csv_export_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """(file_id, path, kind, reason) of every stored export file, raw or
     clean, that fails validation."""

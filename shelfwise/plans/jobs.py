@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
-from shelfwise.operators import cleaning, listing, profile, reports
-from shelfwise.plans.exports import analysis_reports
+from shelfwise.operators import cleaning, crawls, listing, profile, reports
+from shelfwise.plans.exports import analysis_reports, export_records
 from shelfwise.plans.pages import QUOTA_TARGET, parsed_fetches
+from shelfwise.plans.pages import collect_books_from_pages as collected_rows
 from shelfwise.session import materialize, scratch_path
 from shelfwise.sources import csv_files
 from shelfwise.sources.tables import read_books_raw
@@ -176,3 +177,18 @@ def collect_books_from_pages(spark: SparkSession, root: str, out_dir: str | None
     raw rows read back from the CSV."""
     out_dir = out_dir or scratch_path(spark, "collect")
     return run_collection(spark, root, out_dir, target)
+
+
+def consolidate_book_sources(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One clean catalogue from the raw table, the export files and the stored pages.
+
+    Writes ``catalogue``, overwriting, and ``quarantine``, the export files that
+    could not be read, each with the reason.  Returns the catalogue as written.
+    """
+    out_dir = out_dir or scratch_path(spark, "consolidated")
+    files, bad = export_records(spark, root)
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    pages = materialize(collected_rows(spark, root), "collected-rows")
+    catalogue = crawls.consolidate({"table": read_books_raw(spark, root), "files": files, "pages": pages})
+    catalogue.write.mode("overwrite").parquet(f"{out_dir}/catalogue")
+    return spark.read.parquet(f"{out_dir}/catalogue")

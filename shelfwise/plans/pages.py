@@ -96,3 +96,8 @@ def listing_frontier(spark: SparkSession, root: str, base_url: str = DEFAULT_BAS
                      pages: int = 50, page_size: int = 20) -> DataFrame:
     """Every listing page address to fetch, per tag and page."""
     return listing.listing_frontier(read_tags(spark, root), base_url, pages, page_size)
+
+
+def plan_next_fetches(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL, page_size: int = 20) -> DataFrame:
+    """Failed, missing and next pages of every tag, for the crawl to go on with."""
+    return listing.plan_next_fetches(read_tags(spark, root), parsed_fetches(spark, root), base_url, page_size)

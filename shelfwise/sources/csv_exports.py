@@ -60,15 +60,20 @@ def _records(parsed: DataFrame, header: list[str]) -> DataFrame:
     )
 
 
-def raw_export_rows(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
+def raw_export_records(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows, quarantine) for the raw export files.
 
-    rows: file_id, line, then the nine raw text columns exactly as written,
-    NULL for empty or NA-token fields; ordered by (path, line).
+    rows: path, file_id, line, then the nine raw text columns exactly as
+    written, NULL for empty or NA-token fields, in no order.
     """
     parsed = parse_exports(exports, "raw", RAW_HEADER)
-    rows = _records(parsed, RAW_HEADER).orderBy("path", "line").drop("path")
-    return rows, quarantine(parsed)
+    return _records(parsed, RAW_HEADER), quarantine(parsed)
+
+
+def raw_export_rows(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same without the path, in order of path and line."""
+    rows, bad = raw_export_records(exports)
+    return rows.orderBy("path", "line").drop("path"), bad
 
 
 def whole_number(c: Column) -> Column:

@@ -19,6 +19,7 @@ QUERIES = [
     "top_popular_titles", "top_rated", "top_authors", "top_authors_by_tag",
     "top_popular_by_tag", "preview_books", "duplicate_groups", "tag_overlap",
     "raw_field_quality", "profile_columns", "price_stats_by_tag",
+    "publisher_counts", "author_tag_spread", "title_terms_by_tag", "rank_correlations",
 ]
 
 # Queries whose row order is part of the result.
@@ -26,7 +27,7 @@ ORDERED = {
     "category_counts", "category_rating_stats", "category_mean_rating",
     "rating_bands", "rating_band_shares", "rating_histogram", "yearly_stats",
     "yearly_trend", "cleaning_funnel", "top_popular", "top_popular_titles",
-    "top_rated", "top_authors", "preview_books",
+    "top_rated", "top_authors", "preview_books", "publisher_counts", "author_tag_spread",
 }
 
 

@@ -28,6 +28,7 @@ BOOK_QUERIES = [
     "top_authors", "top_popular_by_tag", "top_authors_by_tag", "preview_books", "profile_columns",
     "approx_profile_columns", "approx_rating_quantiles", "approx_distinct_authors_by_tag",
     "duplicate_groups", "tag_overlap", "raw_field_quality", "price_stats_by_tag",
+    "publisher_counts", "author_tag_spread", "title_terms_by_tag", "rank_correlations", "group_same_books",
 ]
 
 
