@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.components import component_labels
 from shelfwise.llm.repeats import passes, repeat_filter, text_batches
 from shelfwise.llm.words import hash_runs, hash_words, mixed
+from shelfwise.operators.components import component_labels
 from shelfwise.session import materialize
 from shelfwise.sources.tables import read_table
 
@@ -212,8 +212,11 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR)
 
     # Then compare what shares a shingle but isn't known to belong together.
     labelled = members.join(known, "doc_id", "left").select("token", "doc_id", F.coalesce("known", "doc_id").alias("known"))
-    open_ = labelled.groupBy("token").agg(F.min("known").alias("low"), F.max("known").alias("high"), F.count("*").alias("n")).filter(
-        "low < high").select("token", F.ceil(F.col("n") / TREE).cast("int").alias("cuts"))
+    # Shingles with the same documents give the same pairs; one of them is enough.
+    members_hashed = (F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"hash_{i}") for i in range(2))
+    open_ = labelled.groupBy("token").agg(F.min("known").alias("low"), F.max("known").alias("high"), F.count("*").alias("n"), *members_hashed).filter(
+        "low < high").groupBy("n", "hash_0", "hash_1").agg(F.min("token").alias("token")).select(
+        "token", F.ceil(F.col("n") / TREE).cast("int").alias("cuts"))
     cut = F.pmod(F.xxhash64("doc_id"), F.col("cuts")).cast("int")
     spread = labelled.join(open_, "token").withColumn("side", cut).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))).select(
