@@ -37,7 +37,7 @@ CONTEXT = 60
 #: Different surroundings that an entity must have where a word stands with it for
 #: the word to be judged, and the parts of the entity's information from which it is generalised or removed.
 SURROUNDINGS, GENERALISE, REMOVE = 3, 0.9, 0.98
-WORD = r"[\p{L}\p{M}]{3,}"
+WORD = r"[\p{L}\p{M}]+"
 
 
 def _digits(value: Column) -> Column:
@@ -84,12 +84,12 @@ def _placed(matches: DataFrame) -> DataFrame:
 
 
 def base_spans(docs: DataFrame) -> DataFrame:
-    """Personal data in rows of (doc_id, text): (doc_id, kind, start, end, value, before, after)."""
+    """Personal data in rows of (doc_id, text): (doc_id, text_hash, kind, start, end, value, before, after)."""
     hinted = docs.filter(F.col("text").rlike(HINT)).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     kinds = F.array(*(F.struct(F.lit(k).alias("kind"), _matches(F.col("text"), F.lit(p)).alias("found")) for k, p in PATTERNS.items()))
     found = hinted.select("doc_id", "text_hash", F.explode(kinds).alias("of")).select(
         "doc_id", "text_hash", "of.kind", F.explode("of.found").alias("match"))
-    return _placed(found).filter(_holds(F.col("kind"), F.col("value"))).drop("text_hash", "n", "gap")
+    return _placed(found).filter(_holds(F.col("kind"), F.col("value"))).drop("n", "gap")
 
 
 def _nearby(side: str, edge: str) -> Column:
@@ -127,7 +127,7 @@ def revealing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
         whole.union(beside).groupBy("entity", "term", "around").agg(F.sum("documents").alias("documents"))
         .groupBy("entity", "term").agg(F.count("*").alias("around"), F.sum("documents").alias("both"))
         .filter((F.col("around") >= SURROUNDINGS) & (F.col("both") > 0)), "together")
-    spread = document_terms(outside, together.select("term").distinct()).groupBy("term").agg(F.count("*").alias("within"))
+    spread = documents_with_terms(outside).join(together.select("term").distinct(), "term")
     n = F.lit(float(total))
     revealed = F.when(F.col("having") < n, F.log(n * F.col("both") / (F.col("having") * F.col("within"))) / F.log(n / F.col("having")))
     return together.join(holding, "entity").join(spread, "term").groupBy("term").agg(F.max(revealed).alias("revealed")).filter(
@@ -138,51 +138,72 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
 
 
-def document_terms(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
-    """Which words, or which of the terms, each document holds, once each."""
-    words = docs.select("doc_id", F.explode(_words(F.col("text"))).alias("term"))
-    return (words if terms is None else words.join(terms, "term", "left_semi")).distinct()
+def document_terms(docs: DataFrame) -> DataFrame:
+    """Which words each document holds, once each."""
+    return docs.select("doc_id", F.explode(_words(F.col("text"))).alias("term")).distinct()
+
+
+def documents_with_terms(docs: DataFrame) -> DataFrame:
+    """(term, within): in how many documents each word stands.
+
+    Words are distinct within a text, so tasks add up before anything is
+    shuffled.  Only documents with several rows need their words compared.
+    """
+    several = materialize(docs.groupBy(F.col("doc_id").alias("_of")).count().filter("count > 1").select("_of"), "several-rows")
+    same = F.col("doc_id") == F.col("_of")
+    once = docs.join(several, same, "left_anti").select(F.explode(_words(F.col("text"))).alias("term"))
+    return once.union(document_terms(docs.join(several, same, "left_semi")).select("term")).groupBy("term").agg(F.count("*").alias("within"))
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, kind, start, end, action) of all that must go from rows of (doc_id, text).
+    """(doc_id, text_hash, kind, start, end, action) of all that must go from rows of (doc_id, text).
 
     Start and end count characters.  A null text has no spans.  Equal rows
-    with the same id count once.
+    with the same id count once; ``text_hash`` keeps different texts with one
+    id apart.
     """
     docs = docs.select("doc_id", "text")
     entities = materialize(base_spans(docs), "entities")
-    found = entities.select("doc_id", "kind", "start", "end", F.lit("generalise").alias("action"))
+    found = entities.select("doc_id", "text_hash", "kind", "start", "end", F.lit("generalise").alias("action"))
     terms = materialize(revealing_terms(docs, entities), "terms")
     if terms.isEmpty():
         return found
-    held = document_terms(docs, terms).groupBy("doc_id").agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("terms"))
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    held = hashed.select(F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash"), F.explode(_words(F.col("text"))).alias("term")).join(
+        terms, "term", "left_semi").groupBy("_of", "_hash").agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("terms"))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}])(?:"), "terms", F.lit(r")(?![\p{L}\p{M}])"))
-    matches = docs.join(held, "doc_id").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.lit(TERM).alias("kind"), F.explode(_matches(F.col("text"), pattern)).alias("match"))
+    matches = hashed.join(held, _same_text()).select(
+        "doc_id", "text_hash", F.lit(TERM).alias("kind"), F.explode(_matches(F.col("text"), pattern)).alias("match"))
     revealing = _placed(matches).withColumn("term", F.lower("value")).join(terms, "term").select(
-        "doc_id", "kind", "start", "end", F.when(F.col("revealed") >= REMOVE, "remove").otherwise("generalise").alias("action"))
+        "doc_id", "text_hash", "kind", "start", "end", F.when(F.col("revealed") >= REMOVE, "remove").otherwise("generalise").alias("action"))
     return found.union(revealing)
 
 
+def _same_text() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("_of")) & (F.col("text_hash") == F.col("_hash"))
+
+
 def sanitised(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` with every span of its text replaced by its kind in brackets, or removed.
 
     Spans that overlap are replaced together, under the kind of the first.
     """
-    of = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "kind")
+    of = Window.partitionBy("doc_id", "text_hash").orderBy("start", F.desc("end"), "kind")
     apart = F.coalesce(F.col("start") >= F.max("end").over(of.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
     islands = spans.withColumn("apart", apart.cast("int")).withColumn("island", F.sum("apart").over(of.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = islands.groupBy("doc_id", "island").agg(
+    merged = islands.groupBy("doc_id", "text_hash", "island").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min(F.struct("start", "kind", "action")).alias("first"))
     label = F.when(F.col("first.action") == "remove", "").otherwise(F.concat(F.lit("["), F.upper("first.kind"), F.lit("]")))
-    since = F.coalesce(F.lag("end").over(Window.partitionBy("doc_id").orderBy("island")), F.lit(0))
-    cuts = merged.select("doc_id", "start", "end", label.alias("label"), since.alias("since")).groupBy(F.col("doc_id").alias("_of")).agg(
+    since = F.coalesce(F.lag("end").over(Window.partitionBy("doc_id", "text_hash").orderBy("island")), F.lit(0))
+    cuts = merged.select("doc_id", "text_hash", "start", "end", label.alias("label"), since.alias("since")).groupBy(
+        F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash")).agg(
         F.array_sort(F.collect_list(F.struct("start", "end", "label", "since"))).alias("_cuts"))
     pieces = F.transform("_cuts", lambda c: F.concat(F.substring("text", c["since"].cast("int") + 1, (c["start"] - c["since"]).cast("int")), c["label"]))
     tail = F.substring("text", F.element_at("_cuts", -1)["end"].cast("int") + 1, F.char_length("text"))
     text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.concat(F.array_join(pieces, ""), tail))
-    return docs.join(cuts, F.col("doc_id") == F.col("_of"), "left").select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    # The other columns travel in one, so that their names can't clash with those above.
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("_row"))
+    return rows.join(cuts, _same_text(), "left").select(F.col("_row").withField("text", text).alias("_row")).select("_row.*")
 
 
 def document_private_spans(spark: SparkSession, root: str) -> DataFrame:
@@ -190,13 +211,13 @@ def document_private_spans(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     rank = F.array_position(F.array(*map(F.lit, ORDER)), F.col("kind"))
     one = F.struct("start", rank.alias("rank"), "kind", "end")
-    listed = private_spans(docs).groupBy("doc_id").agg(
+    listed = private_spans(docs).groupBy(F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash")).agg(
         *(F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in PATTERNS), F.array_sort(F.collect_list(one)).alias("all"))
 
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base = F.coalesce(joined(F.filter("all", lambda s: s["kind"] != TERM)), F.lit(""))
-    return docs.select("doc_id").join(listed, "doc_id", "left").select(
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash")).join(listed, _same_text(), "left").select(
         "doc_id", *(F.coalesce(f"n_{k}", F.lit(0)).cast("long").alias(f"n_{k}") for k in PATTERNS),
         F.sha2(base.cast("binary"), 256).alias("base_sha256"), F.coalesce(joined(F.col("all")), F.lit("")).alias("spans"))
