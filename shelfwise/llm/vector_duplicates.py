@@ -10,15 +10,19 @@ a pair whose cosine can no longer reach the threshold is given up.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import reduce
+from operator import mul
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.components import component_labels, spanning_stars
+from shelfwise.llm.components import spanning_stars
 from shelfwise.llm.vectors import by_length, sample_matrix, usable
+from shelfwise.operators.components import component_labels
 from shelfwise.session import materialize
 from shelfwise.sources.tables import read_table
 
@@ -26,7 +30,9 @@ from shelfwise.sources.tables import read_table
 #: rotation gives the same links; a fitting one gives up sooner.
 FITTED_ON = 20_000
 #: Vectors of a tile, about, and rows of it compared at a time.
-TILE, ROWS = 2048, 512
+TILE, ROWS = 16384, 128
+#: Cosines this close to the threshold are worked out without rounding.
+ROUNDING = 1e-12
 #: Leading components that tile boxes bound.
 BOXED = 8
 
@@ -64,27 +70,55 @@ def tile_of(turned: np.ndarray, borders: np.ndarray) -> np.ndarray:
     return node - len(borders)
 
 
-def linked(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of rows of ``a`` and ``b`` (turned unit vectors) with cosine >= ``threshold``."""
-    width = a.shape[1]
+class Vectors(NamedTuple):
+    """Vectors of one tile: as they were, as unit vectors, and turned in single precision."""
+
+    raw: np.ndarray
+    unit: np.ndarray
+    turned: np.ndarray
+
+    def rows(self, at: slice) -> Vectors:
+        return Vectors(*(x[at] for x in self))
+
+
+def reaches(a: np.ndarray, b: np.ndarray, threshold: Fraction) -> bool:
+    """Whether the cosine of two vectors is at least ``threshold``, without rounding."""
+    one, two = ([Fraction(float(x)) for x in v] for v in (a, b))
+    dot, squares = sum(map(mul, one, two)), sum(x * x for x in one) * sum(x * x for x in two)
+    return dot * abs(dot) >= threshold * abs(threshold) * squares
+
+
+def linked(a: Vectors, b: Vectors, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of ``a`` and ``b`` with cosine >= ``threshold``.
+
+    Leading components come first; pairs that the rest can't lift to the
+    threshold are given up.  What is left is decided on the vectors as they were.
+    """
+    width = a.turned.shape[1]
     done = min(width, BOXED)
-    total = a[:, :done] @ b[:, :done].T
-    slack = 1e-9  # more than rounding can take off a bound
-    rest = [np.sqrt(np.maximum((x[:, done:] ** 2).sum(axis=1), 0)) for x in (a, b)]
+    total = a.turned[:, :done] @ b.turned[:, :done].T
+    slack = 1e-5  # more than single precision can take off a bound
+    rest = [np.sqrt((x[:, done:] ** 2).sum(axis=1)) for x in (a.turned, b.turned)]
     i, j = np.nonzero(total + rest[0][:, None] * rest[1] >= threshold - slack)
     if len(i) * 20 > total.size:  # most pairs are near: one product for all is quicker
-        i, j = np.nonzero(a @ b.T >= threshold)
-        return i, j
-    sums = total[i, j]
-    while done < width and len(i):
-        upto = min(width, 2 * done)
-        sums = sums + np.einsum("ij,ij->i", a[i, done:upto], b[j, done:upto])
-        done = upto
-        left = [np.sqrt((x[:, done:] ** 2).sum(axis=1)) for x in (a, b)]
-        near = sums + left[0][i] * left[1][j] >= threshold - slack
-        i, j, sums = i[near], j[near], sums[near]
-    exact = np.einsum("ij,ij->i", a[i], b[j]) >= threshold
-    return i[exact], j[exact]
+        product = a.unit @ b.unit.T
+        i, j = np.nonzero(product >= threshold - ROUNDING)
+        cosine = product[i, j]
+    else:
+        sums = total[i, j]
+        while done < width and len(i):
+            upto = min(width, 2 * done)
+            sums = sums + np.einsum("ij,ij->i", a.turned[i, done:upto], b.turned[j, done:upto])
+            done = upto
+            left = [np.sqrt((x[:, done:] ** 2).sum(axis=1)) for x in (a.turned, b.turned)]
+            near = sums + left[0][i] * left[1][j] >= threshold - slack
+            i, j, sums = i[near], j[near], sums[near]
+        cosine = np.einsum("ij,ij->i", a.unit[i], b.unit[j])
+    links = cosine >= threshold
+    # Rounding must not decide, so that equal pairs get equal answers in any order.
+    for at in np.flatnonzero(np.abs(cosine - threshold) <= ROUNDING):
+        links[at] = reaches(a.raw[i[at]], b.raw[j[at]], Fraction(repr(threshold)))
+    return i[links], j[links]
 
 
 def linked_classes(good: DataFrame, length: int, threshold: float, tile: int) -> DataFrame:
@@ -95,32 +129,34 @@ def linked_classes(good: DataFrame, length: int, threshold: float, tile: int) ->
     axes = principal_axes(sample) if len(sample) > 1 else np.eye(max(length, 1))
     borders = tile_borders(units(sample) @ axes, max(0, (number // tile).bit_length())) if number else np.zeros(0)
 
+    kind = np.float32 if classes.schema["embedding"].dataType.elementType.typeName() == "float" else np.float64
+
     def deal(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             if len(part):
-                raw = np.stack(part["embedding"].to_numpy())
+                raw = np.stack(part["embedding"].to_numpy()).astype(kind)
                 turned = units(raw.astype(np.float64)) @ axes
                 yield pd.DataFrame({"rep": part["rep"], "copies": part["copies"], "tile": tile_of(turned, borders),
-                                    "vector": [v.astype(np.float64).tobytes() for v in turned]})
+                                    "raw": [v.tobytes() for v in raw], "vector": [v.tobytes() for v in turned.astype(np.float32)]})
 
-    dealt = materialize(classes.mapInPandas(deal, "rep long, copies long, tile long, vector binary"), "tiles")
+    dealt = materialize(classes.mapInPandas(deal, "rep long, copies long, tile long, raw binary, vector binary"), "tiles")
     # Vectors that the borders could not part are cut up by their id.
     counts = dealt.groupBy("tile").count().select("tile", F.ceil(F.col("count") / (2 * tile)).alias("cuts"))
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:
-        values = np.frombuffer(b"".join(part["vector"]), np.float64).reshape(len(part), -1)
-        box = values[:, :BOXED]
+        values = np.frombuffer(b"".join(part["vector"]), np.float32).reshape(len(part), -1)
+        box = values[:, :BOXED].astype(np.float64)
         return pd.DataFrame({"tile": [f"{part['tile'].iloc[0]}.{part['cut'].iloc[0]}"], "low": [box.min(axis=0)], "high": [box.max(axis=0)],
                              "reps": [part["rep"].to_numpy(np.int64).tobytes()], "copies": [part["copies"].to_numpy(np.int64).tobytes()],
-                             "vectors": [values.tobytes()]})
+                             "raws": [b"".join(part["raw"])], "vectors": [values.tobytes()]})
 
     packed = materialize(
         dealt.join(counts, "tile").withColumn("cut", F.pmod(F.xxhash64("rep"), "cuts")).groupBy("tile", "cut")
-        .applyInPandas(pack, "tile string, low array<double>, high array<double>, reps binary, copies binary, vectors binary"), "packed")
+        .applyInPandas(pack, "tile string, low array<double>, high array<double>, reps binary, copies binary, raws binary, vectors binary"), "packed")
     boxes = packed.select("tile", "low", "high").orderBy("tile").toPandas()
     names = boxes["tile"].to_numpy()
     low, high = (np.stack(boxes[c].to_numpy()) if len(boxes) else np.zeros((0, 1)) for c in ("low", "high"))
-    reach = 2 - 2 * threshold + 1e-9  # squared distance of unit vectors at the threshold
+    reach = 2 - 2 * threshold + 1e-5  # squared distance of unit vectors at the threshold
 
     def near_tiles(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -132,13 +168,12 @@ def linked_classes(good: DataFrame, length: int, threshold: float, tile: int) ->
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for row in part.itertuples(index=False):
-                ids, copies, values = (
-                    [np.frombuffer(x, kind) for x in pair]
-                    for pair, kind in (((row.reps_a, row.reps_b), np.int64), ((row.copies_a, row.copies_b), np.int64), ((row.vectors_a, row.vectors_b), np.float64)))
-                a, b = (v.reshape(len(r), -1) for v, r in zip(values, ids, strict=True))
-                own, links, stars = row.a == row.b, [np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)], []
-                for at in range(0, len(a), ROWS):
-                    i, j = linked(a[at : at + ROWS], b, threshold)
+                ids, copies = ([np.frombuffer(x, np.int64) for x in pair] for pair in ((row.reps_a, row.reps_b), (row.copies_a, row.copies_b)))
+                a, b = (Vectors(raw := np.frombuffer(raws, kind).reshape(len(r), -1), units(raw.astype(np.float64)), np.frombuffer(turned, np.float32).reshape(len(r), -1))
+                        for raws, turned, r in zip((row.raws_a, row.raws_b), (row.vectors_a, row.vectors_b), ids, strict=True))
+                own, links, stars = row.a == row.b, [np.zeros(len(r), np.int64) for r in ids], []
+                for at in range(0, len(ids[0]), ROWS):
+                    i, j = linked(a.rows(slice(at, at + ROWS)), b, threshold)
                     i = i + at
                     if own:
                         i, j = i[i != j], j[i != j]
@@ -151,7 +186,7 @@ def linked_classes(good: DataFrame, length: int, threshold: float, tile: int) ->
                 yield pd.DataFrame({"rep": nodes, "root": roots, "links": both.loc[nodes].to_numpy()})
 
     def side(name: str) -> DataFrame:
-        return packed.select(F.col("tile").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("reps", "copies", "vectors")))
+        return packed.select(F.col("tile").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("reps", "copies", "raws", "vectors")))
 
     pairs = good.sparkSession.range(len(names)).mapInPandas(near_tiles, "a string, b string")
     found = materialize(
