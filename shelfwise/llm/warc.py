@@ -85,22 +85,37 @@ def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _number(digits: bytes | None) -> int | None:
+    """Digits as a number of 64 bits, None if they are none."""
+    number = int(digits) if digits and len(digits) <= 20 and re.fullmatch(rb"-?\d+", digits) else None
+    return number if number is not None and -(1 << 63) <= number < 1 << 63 else None
+
+
+NOTHING = (None,) * 6
+
+
 def _candidate(value: bytes) -> tuple:
     """Page, type, page referred to, bytes from here to the next record, and the
-    payload's size and digest if all of it lies before the next possible head."""
+    payload's size and digest if all of it lies before the next possible head.
+
+    Nothing where no record can begin, whatever else stands there.
+    """
     head = _HEAD.match(value)
     fields = {k.lower(): v for k, v in _FIELD.findall(head[0])} if head else {}
     ids = [re.fullmatch(rb"<%b(-?\d+)?>" % PAGE_URN.encode(), fields.get(k, b"")) for k in (b"warc-record-id", b"warc-refers-to")]
-    length = fields.get(b"content-length", b"")
-    if not (ids[0] and length.isdigit()):
-        return None, None, None, None, None, None
-    end = head.end() + int(length)
-    page, stored = (int(x[1]) if x and x[1] else None for x in ids)
-    kind = fields.get(b"warc-type", b"").decode()
+    length = _number(fields.get(b"content-length"))
+    page, stored = (_number(x[1]) if x else None for x in ids)
+    if not ids[0] or (ids[0][1] and page is None) or length is None or not 0 <= length < 1 << 62:
+        return NOTHING
+    end = head.end() + length
+    kind = fields.get(b"warc-type", b"").decode(errors="replace")
     http = value.find(END.encode(), head.end())
     if kind == "revisit":
-        told = dict(_FIELD.findall(value[head.end() : http + 2]))
-        return page, kind, stored, end + len(END), int(told[b"Content-Length"]), fields[b"warc-payload-digest"].decode().removeprefix("sha1:")
+        told = dict(_FIELD.findall(value[head.end() : http + 2])) if http >= 0 else {}
+        size, digest = _number(told.get(b"Content-Length")), fields.get(b"warc-payload-digest")
+        if size is None or digest is None:
+            return NOTHING
+        return page, kind, stored, end + len(END), size, digest.decode(errors="replace").removeprefix("sha1:")
     payload = value[http + len(END) : end] if end <= len(value) else None
     return page, kind, None, end + len(END), *((len(payload), _digest(payload)) if payload is not None else (None, None))
 
