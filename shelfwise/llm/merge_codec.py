@@ -22,20 +22,19 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.remembered import Remembered
 from shelfwise.llm.repeats import text_batches
 from shelfwise.session import share_package
 from shelfwise.sources.tables import read_table
 
 #: The character that stands for a space in pieces.
 SPACE = "▁"
-#: Words a worker remembers before it starts afresh; about 200 bytes each.
-REMEMBERED = 1_000_000
 #: Runs of spaces with the letters, or with the other characters, after them.
 LETTERS_APART = r" *[^\W\d_]+| *(?:[^\w ]|[\d_])+| +"
 WHOLE_WORDS = r" +[^ ]*|[^ ]+"
 
 
-class MergeCodec(dict):
+class MergeCodec(Remembered):
     """Maps a word to the ids of its pieces, as little-endian 32-bit integers."""
 
     def __init__(self, model: bytes):
@@ -47,7 +46,7 @@ class MergeCodec(dict):
             for i in ids if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))
         }
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.fresh: list[str] = []
+        self.fresh: list[tuple[str, bytes]] = []
         letter = re.compile(r"[^\W\d_]").fullmatch
         mixes = any(bool(letter(a)) != bool(letter(b)) for p in self.pieces for a, b in zip(p.lstrip(SPACE), p.lstrip(SPACE)[1:]))
         inner = any(SPACE in p.lstrip(SPACE) for p in self.pieces)
@@ -82,9 +81,8 @@ class MergeCodec(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.merge(word.replace(" ", SPACE)), dtype="<u4").tobytes()
-        self[word] = ids
-        self.fresh.append(word)
-        return ids
+        self.fresh.append((word, ids))
+        return self.keep(word, ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, with begin and end ids around them."""
@@ -95,12 +93,10 @@ class MergeCodec(dict):
         """Compares the words seen since the last check with the library's own ids."""
         # A line end is never merged, so what follows it is encoded as inside a text.
         lead = len(self.library.encode("\n"))
-        for word, ids in zip(self.fresh, self.library.encode(["\n" + w for w in self.fresh], num_threads=1), strict=True):
-            if self[word] != np.array(ids[lead:], "<u4").tobytes():
+        for (word, own), ids in zip(self.fresh, self.library.encode(["\n" + w for w, _ in self.fresh], num_threads=1), strict=True):
+            if own != np.array(ids[lead:], "<u4").tobytes():
                 raise ValueError(f"the sentencepiece library encodes {word[:80]!r} differently")
         self.fresh.clear()
-        if len(self) > REMEMBERED:
-            self.clear()
 
 
 @lru_cache(maxsize=1)
@@ -125,6 +121,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
             decoded = [codec.library.decode(np.frombuffer(x, "<u4").tolist()) for x in ids]
             yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
                                   names=["doc_id", "ids", "decoded"])
+        codec.clear()
 
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary, decoded string")
 

@@ -30,12 +30,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm.numbering import number_in_groups
+from shelfwise.llm.remembered import Remembered
 from shelfwise.llm.repeats import text_batches
 from shelfwise.session import materialize, share_package
 from shelfwise.sources.tables import read_table
 
-#: Words a worker remembers before it starts afresh; about 200 bytes each.
-REMEMBERED = 1_000_000
 #: Where byte-level vocabularies cut a text; no token spans two of these parts.
 PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+").findall
 
@@ -64,13 +63,15 @@ def byte_ranks(tokenizer: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
 
 
-class TokenBytes(dict):
+class TokenBytes(Remembered):
     """Maps a part of a text to its token ids, as little-endian 32-bit integers."""
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        # A text that holds one of these is not cut into parts.
+        added = [re.escape(token["content"]) for token in json.loads(tokenizer)["added_tokens"]]
+        self.holds_added = re.compile("|".join(added)).search if added else lambda text: None
         # A part is short, and merging it by rank alone takes a third of the time.
         self.parts = tiktoken.Encoding("parts", pat_str=r"(?s).+", mergeable_ranks=byte_ranks(tokenizer), special_tokens={})
 
@@ -78,11 +79,10 @@ class TokenBytes(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, part: str) -> bytes:
-        ids = self[part] = np.array(self.parts.encode_ordinary(part), "<u4").tobytes()
-        return ids
+        return self.keep(part, np.array(self.parts.encode_ordinary(part), "<u4").tobytes())
 
     def encode(self, text: str) -> bytes:
-        if any(search(text) for search in _unlike_letters_and_digits()):
+        if self.holds_added(text) or any(search(text) for search in _unlike_letters_and_digits()):
             return self.whole(text)
         return b"".join(map(self.__getitem__, PARTS(text)))
 
@@ -112,11 +112,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
                     stop = start + (total % capacity or capacity) if not piece else start + capacity
                     rows.append((i, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
                     start, piece = stop, piece + 1
-            if len(tokens) > REMEMBERED:
-                tokens.clear()
             of, *columns = np.array(rows, dtype=np.int64).T
             yield pa.record_batch([batch.column("doc_id").take(pa.array(of)), *map(pa.array, columns)],
                                   names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        tokens.clear()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

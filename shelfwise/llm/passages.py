@@ -156,9 +156,11 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
             out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
-    others = [F.col(c) for c in docs.columns if c not in ("n_words", "n_removed", "kept")]
-    return docs.join(found, F.col("doc_id").cast("long") == F.col("_of"), "left").select(
-        *others, remove("text", "_starts").alias("_left")).select(*others, "_left.*")
+    # The other columns travel in one, so that their names can't clash with those above.
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
+    others = [f"_row.`{c}`" for c in docs.columns if c not in ("n_words", "n_removed", "kept")]
+    return rows.join(found, F.col("doc_id").cast("long") == F.col("_of"), "left").select(
+        "_row", remove("text", "_starts").alias("_left")).select(*others, "_left.*")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from shelfwise.session import share_package
 #: Bits of the filter as a power of two: 2**27 bits are 16 MiB, whatever the corpus.
 FILTER_BITS = 27
 #: Hashes a task gathers before it hands them on.
-GATHERED = 1 << 22
+GATHERED = 1 << 21
 
 
 def bucket_bits(df: DataFrame) -> int:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at a time; bounds memory, whatever the length of a text.
-SLICE = 1 << 21
+SLICE = 1 << 18
 #: An odd base and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)

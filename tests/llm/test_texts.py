@@ -116,6 +116,17 @@ def test_a_name_counts_anywhere_in_a_document(docs, form):
     assert not any("Quixbert" in text for text in clean) and clean[4:] == plain
 
 
+def test_texts_with_one_id_keep_their_own_cuts(spark):
+    # Addresses are made up for the test.
+    rows = [(1, "write to someone@q.example.com now", "a"), (1, "nothing private stands in this text", "b"), (None, "or to me@q.example.com", "c"), (2, None, "d")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _of string").withColumn("kept", F.col("_of"))
+    wanted = {"a": "write to [EMAIL] now", "b": rows[1][1], "c": "or to [EMAIL]", "d": None}
+    assert {r._of: r.text for r in private_terms.sanitised(table, private_terms.private_spans(table)).collect()} == wanted
+    staged = corpus_pipeline.replace_private_data(spark, corpus_pipeline.cut_repeated_passages(spark, table, ""), "")
+    assert staged.columns == table.columns
+    assert {r._of: (r.text, r.kept) for r in staged.collect()} == {k: (v, k) for k, v in wanted.items()}
+
+
 def test_three_surroundings_are_always_enough(docs):
     # Names and addresses are made up for the test.
     names = ["qu" + "".join(chr(ord("a") + i // 26**k % 26) for k in range(3)) + "x" for i in range(2000)]

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,7 +15,8 @@ from tokenizers import Tokenizer
 from shelfwise.llm import merge_codec, packing, vector_duplicates, vector_search, warc
 
 TEXTS = ["Plain text, with 12 words.", None, "", "  two  spaces ", "a\nb\r\n\tc", "\U0001f600 ½ x² 漢字 \x00\x1c", "▁ <s> </s> <0x0A>",
-         "word" * 3000, "it's we'll 'tis", "é" * 40, "many words " * 700]
+         "word" * 3000, "it's we'll 'tis", "é" * 40, "many words " * 700,
+         "a <|endoftext|> b", "<|endoftext|>", "<|endoftext| >"]
 FOLDER = os.environ["TOKENIZER_DIR"]
 
 
@@ -29,7 +31,6 @@ def test_pieces_equal_the_library(docs):
 
 def test_packed_pieces_hold_every_token(docs):
     tokenizer = Tokenizer.from_str(packing.byte_vocabulary())
-    tokenizer.encode_special_tokens = True
     ids = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(TEXTS)}
     sizes = {i: len(x) for i, x in ids.items()}
     rows = packing.pack_documents(docs(TEXTS), packing.byte_vocabulary(), capacity=100).collect()
@@ -84,6 +85,23 @@ def test_vector_links_equal_all_pairs(vectors):
     assert found == {i: (int(linked[i].sum()), int(group[i])) for i in range(len(unit))} | {i: (0, i) for i in range(600, 605)}
 
 
+@pytest.mark.parametrize("near", [3, 400])
+def test_rounding_does_not_decide_at_the_threshold(spark, near):
+    # (9, a, b, c, d) has a cosine of exactly 0.9 with (1, 0, 0, 0, 0) if the squares of the rest sum to 19.
+    # More such vectors take the other way of comparing.
+    found = [(9, *v) for v in product(range(-4, 5), repeat=4) if sum(x * x for x in v) == 19][:near]
+    assert len(found) >= min(near, 100)
+    rows = [(0, [1.0, 0.0, 0.0, 0.0, 0.0]), *((i, [float(x) for x in v]) for i, v in enumerate(found, 1))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    links = {r.vec_id: r.n_links for r in vector_duplicates.near_duplicate_vectors(table).collect()}
+    assert links[0] == len(found)
+
+
+def test_recall_where_not_everything_is_searched(vectors, monkeypatch):
+    monkeypatch.setattr(vector_search, "FEWEST", 60)
+    test_nearest_vectors(vectors)
+
+
 def test_nearest_vectors(vectors):
     table, values = vectors
     rows = vector_search.nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect()
@@ -120,7 +138,10 @@ def test_vectors_of_every_length_meet(spark):
 def test_archives_round_trip(spark, tmp_path):
     # One payload pretends to hold records of its own.
     trap = "x" + warc.MAGIC + "WARC-Record-ID: <urn:page:9>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n" + warc.MAGIC + "\r\n\r\ny"
-    pages = {1: "<p>é</p>", 2: "<p>é</p>", 3: None, 4: "", 5: trap, 6: "line\r\n\r\n", 7: trap, 8: warc.MAGIC}
+    head = warc.MAGIC + "WARC-Type: revisit\r\nWARC-Record-ID: <urn:page:9>\r\n"
+    broken = ["x" + head + "Content-Length: 3\r\n\r\nabc\r\n\r\n", "x" + head + f"Content-Length: {'9' * 30}\r\n\r\n",
+              "x" + head.replace("9", "9" * 30) + "Content-Length: 3\r\n\r\nabc", "x" + head + "Content-Length: 3\r\n\r\nContent-Length: x\r\n\r\n"]
+    pages = {1: "<p>é</p>", 2: "<p>é</p>", 3: None, 4: "", 5: trap, 6: "line\r\n\r\n", 7: trap, 8: warc.MAGIC} | dict(enumerate(broken, 10))
     table = spark.createDataFrame([(i, "http://a b/\n", h) for i, h in pages.items()], "page_id long, url string, html string").coalesce(2)
     warc.write_archives(table, str(tmp_path / "archives"))
     found = {r.page_id: tuple(r)[1:] for r in warc.read_archives(spark, str(tmp_path / "archives")).collect()}
