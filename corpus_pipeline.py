@@ -56,9 +56,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that an earlier document has; a document of which nothing is left goes."""
-    left = passages.without_repeated_passages(docs).filter("n_removed = 0 or n_removed < n_words")
+    # The columns of the documents travel in one, apart from those of the operator.
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    left = passages.without_repeated_passages(rows).filter("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return _with_text(left, text).select(*docs.columns)
+    return _with_text(left.select(F.col("document").withField("text", text).alias("document")).select("document.*"), F.col("text"))
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
