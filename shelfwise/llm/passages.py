@@ -156,6 +156,8 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
             out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
+    # Called deterministic, it would run once more for a filter on what it returns.
+    remove = remove.asNondeterministic()
     # The other columns travel in one, so that their names can't clash with those above.
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
     others = [f"_row.`{c}`" for c in docs.columns if c not in ("n_words", "n_removed", "kept")]

@@ -9,6 +9,7 @@ costs time and never changes a result.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,7 +32,19 @@ def bucket_bits(df: DataFrame) -> int:
     return min(FILTER_BITS - 3, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length())
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def return_memory() -> None:
+    """Gives memory that is no longer used back to the system.
+
+    Spark keeps its Python workers for later jobs, and allocators keep what
+    was freed, so idle workers would go on taking what their largest task took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def text_batches(batches: Iterator[pa.RecordBatch], most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Cuts batches of (doc_id, text) so that each has about ``most`` bytes of text."""
     for batch in batches:
         sizes = pa.compute.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
@@ -40,6 +53,8 @@ def text_batches(batches: Iterator[pa.RecordBatch], most: int = 1 << 23) -> Iter
         for low, high in zip(cuts[:-1], cuts[1:], strict=True):
             if high > low:
                 yield batch.slice(low, high - low)
+        batch = sizes = part = None
+    return_memory()
 
 
 def split_buckets(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
