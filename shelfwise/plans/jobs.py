@@ -23,6 +23,7 @@ from shelfwise.plans.pages import QUOTA_TARGET, parsed_fetches
 from shelfwise.plans.pages import collect_books_from_pages as collected_rows
 from shelfwise.session import materialize, scratch_path
 from shelfwise.sources import csv_files
+from shelfwise.sources.large_csv import read_large_csv
 from shelfwise.sources.tables import read_books_raw
 
 
@@ -192,3 +193,15 @@ def consolidate_book_sources(spark: SparkSession, root: str, out_dir: str | None
     catalogue = crawls.consolidate({"table": read_books_raw(spark, root), "files": files, "pages": pages})
     catalogue.write.mode("overwrite").parquet(f"{out_dir}/catalogue")
     return spark.read.parquet(f"{out_dir}/catalogue")
+
+
+def clean_large_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Cleans one raw CSV file that several tasks read together.
+
+    Writes ``books``, overwriting, and returns it: the clean columns and
+    ``line``, the record each book was found in.
+    """
+    out_dir = out_dir or scratch_path(spark, "large-csv")
+    raw = materialize(read_large_csv(spark, path, schemas.RAW_TEXT_COLUMNS).withColumnRenamed("line", "seq"), "csv-rows")
+    cleaning.clean_books(raw).withColumnRenamed("seq", "line").write.mode("overwrite").parquet(f"{out_dir}/books")
+    return spark.read.parquet(f"{out_dir}/books")
