@@ -327,3 +327,34 @@ def _rank_correlation(a: str, b: str) -> str:
 RANK_CORRELATIONS_SQL = CLEAN_BOOKS_CTE + " UNION ALL ".join(
     _rank_correlation(a, b) for a, b in combinations(("price", "pub_year", "rating", "rating_people"), 2)
 )
+
+# Rows of books that have an address or a title.
+_KEYED_CTE = CLEAN_BOOKS_CTE + (
+    f", keyed AS (SELECT *, coalesce(url, title) AS book_key, {number('rating')} AS r, {votes('rating_people')} AS v "
+    f"FROM raw WHERE url IS NOT NULL OR {strip('title')} <> '')\n"
+)
+
+
+def _first_usable(e: str, c: str, usable: str | None = None) -> str:
+    return f"arg_min({e}, seq) FILTER (WHERE {usable or e + ' IS NOT NULL'}) AS {c}"
+
+
+MERGE_BOOK_COPIES_SQL = _KEYED_CTE + (
+    "SELECT * FROM (SELECT book_key, " + ", ".join([
+        _first_usable(f"nullif({strip('title')}, '')", "title"), _first_usable(f"({author('author')})", "author"),
+        _first_usable(f"nullif({strip('publisher')}, '')", "publisher"), _first_usable(year("pub_date"), "pub_year"),
+        _first_usable(price("price"), "price"), _first_usable("r", "rating", "r BETWEEN 0 AND 10"),
+        _first_usable("v", "rating_people", "v >= 10"),
+    ]) + ", coalesce(list_sort(list(DISTINCT tag) FILTER (WHERE tag IS NOT NULL)), []) AS tags, count(*) AS copies "
+    "FROM keyed GROUP BY book_key) WHERE rating IS NOT NULL AND rating_people IS NOT NULL"
+)
+
+TRACK_BOOK_HISTORY_SQL = _KEYED_CTE + (
+    ", seen AS (SELECT book_key, seq, r, v, coalesce(lag((r, v)) OVER w <> (r, v), true) AS starts "
+    "FROM keyed WHERE r BETWEEN 0 AND 10 AND v >= 10 WINDOW w AS (PARTITION BY book_key ORDER BY seq)),\n"
+    "numbered AS (SELECT *, count_if(starts) OVER (PARTITION BY book_key ORDER BY seq) AS period FROM seen),\n"
+    "periods AS (SELECT book_key, min(seq) AS from_seq, any_value(r) AS rating, any_value(v) AS rating_people, "
+    "count(*) AS sightings FROM numbered GROUP BY book_key, period)\n"
+    "SELECT book_key, from_seq, lead(from_seq) OVER w AS until_seq, rating, rating_people, sightings, "
+    "rating_people - lag(rating_people) OVER w AS votes_change FROM periods WINDOW w AS (PARTITION BY book_key ORDER BY from_seq)"
+)

@@ -1,7 +1,8 @@
-"""Incremental jobs: merge a new crawl batch, resume an interrupted collection.
+"""Incremental jobs: merge a new crawl batch, resume or refresh a collection,
+extend the history of ratings and votes.
 
-Both keep their durable state as Parquet tables in a folder given by the
-caller and only ever append to them.  Spark's file commit protocol makes an
+They keep their durable state as Parquet tables in a folder given by the
+caller and append to them; only a refreshed collection is replaced.  Spark's file commit protocol makes an
 append all-or-nothing, so a job stopped midway leaves the state as it was
 after the last finished run, and a re-run picks up from there.
 """
@@ -9,11 +10,20 @@ after the last finished run, and a re-run picks up from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from shelfwise import schemas
-from shelfwise.operators import cleaning, listing
+from shelfwise.operators import cleaning, copies, listing
 from shelfwise.session import materialize
+from shelfwise.streaming import logs
+
+HISTORY = StructType([
+    StructField("book_key", StringType()), StructField("from_seq", LongType()), StructField("until_seq", LongType()),
+    StructField("rating", DoubleType()), StructField("rating_people", LongType()), StructField("sightings", LongType()),
+    StructField("votes_change", LongType()), StructField("last_seq", LongType()),
+])
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -62,3 +72,49 @@ def collect_incremental(spark: SparkSession, pages: DataFrame, state_dir: str,
     listing.distinct_parsed(listing.parse_fetches(fresh)).write.mode("append").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     return listing.Collection(parsed, target, materialize=materialize, reuse_items=True).raw_rows()
+
+
+def refresh_collected_books(spark: SparkSession, pages: DataFrame, state_dir: str, target: int = 5200) -> DataFrame:
+    """Brings the collected raw table up to date with all fetches in ``pages``.
+
+    Fetches that an earlier run has parsed are not parsed again.  A page counts
+    with its latest successful fetch, so books that only older fetches of it held
+    leave the table.  Replaces ``state_dir/books`` and returns it.
+    """
+    path = f"{state_dir.rstrip('/')}/books"
+    collect_incremental(spark, pages, state_dir, target).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _latest_periods(spark: SparkSession, path: str) -> tuple[int, DataFrame]:
+    """Number of the last finished run, and the latest period of each book after it."""
+    latest = logs.read_log(spark, f"{path}/latest", HISTORY)
+    run = latest.agg(F.max(logs.BATCH_COL)).first()[0]
+    run = -1 if run is None else run
+    return run, latest.filter(F.col(logs.BATCH_COL) == run).drop(logs.BATCH_COL)
+
+
+def extend_book_history(spark: SparkSession, path: str, raw: DataFrame) -> DataFrame:
+    """Extends the history of ratings and votes at ``path`` by raw rows of a later crawl.
+
+    Only rows with a higher seq than any seen before count, so adding the same
+    rows again changes nothing.  Finished periods are appended and never read
+    again; a run's cost follows its own rows and the number of books.
+    """
+    run, latest = _latest_periods(spark, path)
+    seen_upto = latest.agg(F.max("last_seq")).first()[0]
+    rows = copies.sightings(raw)
+    if seen_upto is not None:
+        rows = copies.reopened(latest).unionByName(rows.filter(F.col("seq") > seen_upto))
+    found = materialize(copies.periods(rows), "periods")
+    # The latest periods are written last: they tell that the run is finished.
+    logs.write_batch(found.filter("until_seq is not null"), f"{path}/finished", run + 1)
+    logs.write_batch(found.filter("until_seq is null"), f"{path}/latest", run + 1)
+    return book_history(spark, path)
+
+
+def book_history(spark: SparkSession, path: str) -> DataFrame:
+    """(book_key, from_seq, until_seq, rating, rating_people, sightings, votes_change) as stored at ``path``."""
+    run, latest = _latest_periods(spark, path)
+    finished = logs.read_log(spark, f"{path}/finished", HISTORY).filter(F.col(logs.BATCH_COL) <= run).drop(logs.BATCH_COL)
+    return finished.unionByName(latest).drop("last_seq")

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
-from shelfwise.operators import cleaning, crawls, listing, profile, reports
+from shelfwise.operators import cleaning, copies, crawls, listing, profile, reports
 from shelfwise.plans.exports import analysis_reports, export_records
+from shelfwise.plans.incremental import extend_book_history
 from shelfwise.plans.pages import QUOTA_TARGET, parsed_fetches
 from shelfwise.plans.pages import collect_books_from_pages as collected_rows
 from shelfwise.session import materialize, scratch_path
@@ -205,3 +206,21 @@ def clean_large_csv(spark: SparkSession, path: str, out_dir: str | None = None)
     raw = materialize(read_large_csv(spark, path, schemas.RAW_TEXT_COLUMNS).withColumnRenamed("line", "seq"), "csv-rows")
     cleaning.clean_books(raw).withColumnRenamed("seq", "line").write.mode("overwrite").parquet(f"{out_dir}/books")
     return spark.read.parquet(f"{out_dir}/books")
+
+
+def merge_book_copies(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One complete record per book from all its raw rows.
+
+    Writes ``merged``, overwriting, and returns it.
+    """
+    out_dir = out_dir or scratch_path(spark, "merged-copies")
+    copies.merge_book_copies(read_books_raw(spark, root)).write.mode("overwrite").parquet(f"{out_dir}/merged")
+    return spark.read.parquet(f"{out_dir}/merged")
+
+
+def track_book_history(spark: SparkSession, root: str, history_dir: str | None = None) -> DataFrame:
+    """How each book's rating and votes changed over all crawls.
+
+    Extends the history stored at ``history_dir`` by the rows it hasn't seen.
+    """
+    return extend_book_history(spark, history_dir or scratch_path(spark, "book-history"), read_books_raw(spark, root))

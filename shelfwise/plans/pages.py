@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import text
-from shelfwise.operators import listing
+from shelfwise.operators import contributors, listing
 from shelfwise.session import materialize as write_and_read
 from shelfwise.sources.tables import read_listing_pages, read_tags
 
@@ -101,3 +101,8 @@ def listing_frontier(spark: SparkSession, root: str, base_url: str = DEFAULT_BAS
 def plan_next_fetches(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL, page_size: int = 20) -> DataFrame:
     """Failed, missing and next pages of every tag, for the crawl to go on with."""
     return listing.plan_next_fetches(read_tags(spark, root), parsed_fetches(spark, root), base_url, page_size)
+
+
+def list_book_contributors(spark: SparkSession, root: str) -> DataFrame:
+    """Every author and translator of every listed book, co-authors included."""
+    return contributors.list_contributors(listing.parse_fetches(read_listing_pages(spark, root)))
