@@ -15,19 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.repeats import GATHERED, bucket_bits, passes, repeat_filter, split_buckets, text_batches
-from shelfwise.llm.words import hash_runs, hash_words
+from shelfwise.llm.words import hash_runs, hash_words, mixed
 from shelfwise.session import materialize
 from shelfwise.sources.tables import read_table
 
 #: Words of a window, and of the shorter runs inside it of which one stands for it.
 WINDOW, PART = 13, 5
+#: Windows that a task compares at a time.
+COMPARED = 1 << 20
+#: The packed columns of windows.
+WINDOWS = (("starts", np.int32), ("hashes", np.uint64), ("ids", np.int64))
 
 
 def window_marks(hashes: np.ndarray, window: int, part: int) -> np.ndarray:
-    """For each window, the smallest hash of the shorter runs inside it.
+    """For each window, the smallest hash of the shorter runs inside it, mixed again.
 
     Equal windows have equal marks, and neighbouring windows mostly share
-    theirs, so a text has far fewer marks than windows.
+    theirs, so a text has far fewer marks than windows.  The smallest hashes are
+    mostly low numbers; mixed, they spread evenly over buckets and filter.
     """
     marks, width, wanted = hash_runs(hashes, part), 1, window - part + 1
     if len(marks) < wanted:
@@ -35,7 +40,7 @@ def window_marks(hashes: np.ndarray, window: int, part: int) -> np.ndarray:
     while width < wanted:
         step = min(width, wanted - width)
         marks, width = np.minimum(marks[:-step], marks[step:]), width + step
-    return marks
+    return mixed(marks)
 
 
 def _distinct_marks(window: int, part: int):
@@ -48,6 +53,37 @@ def _distinct_marks(window: int, part: int):
     return marks
 
 
+def bounded_groups(rows: DataFrame, most: int) -> DataFrame:
+    """Adds ``part`` to rows of windows (bucket, starts, hashes, ids), so that each
+    bucket and part has about ``most`` windows, whatever the corpus.
+
+    Equal windows get the same part.  One mark may stand for very many different
+    windows, around a phrase that most documents have, so large buckets are cut
+    by the windows' own hashes.
+    """
+    sizes = rows.groupBy("bucket").agg(F.ceil(F.sum(F.octet_length("starts")) / (4 * most)).alias("parts")).filter("parts > 1")
+    # One number for each large bucket: bounded by the number of buckets.
+    parts = {r.bucket: r.parts for r in sizes.collect()}
+    if not parts:
+        return rows.withColumn("part", F.lit(0))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
+                starts, hashes, ids = (np.frombuffer(row[c], kind) for c, kind in WINDOWS)
+                of = (hashes % np.uint64(parts.get(row["bucket"], 1))).astype(np.int32)
+                order = np.argsort(of, kind="stable")
+                cuts = [0, *(np.flatnonzero(np.diff(of[order])) + 1), len(of)]
+                slices = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                yield pa.record_batch([
+                    pa.array([row["bucket"]] * len(slices), pa.int32()),
+                    *(pa.array([x[s].tobytes() for s in slices], pa.binary()) for x in (starts, hashes, ids)),
+                    pa.array([int(of[s[0]]) for s in slices], pa.int32()),
+                ], names=["bucket", "starts", "hashes", "ids", "part"])
+
+    return rows.mapInArrow(cut, "bucket int, starts binary, hashes binary, ids binary, part int")
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW, part: int = PART) -> DataFrame:
     """(doc_id, starts): the windows of (doc_id, text) that also start in a
     document with a smaller id, as 32-bit word positions.
@@ -114,8 +150,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, part: int = PART) ->
             yield packed()
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        hashes, ids, starts = (np.concatenate([np.frombuffer(x, kind) for x in part[c]])
-                               for c, kind in (("hashes", np.uint64), ("ids", np.int64), ("starts", np.int32)))
+        starts, hashes, ids = (np.concatenate([np.frombuffer(x, kind) for x in part[c]]) for c, kind in WINDOWS)
         order, later = settle(hashes, ids, starts)
         return pd.DataFrame(dict(zip(("doc_id", "starts"), by_document(ids[order][later], starts[order][later]), strict=True)))
 
@@ -123,7 +158,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, part: int = PART) ->
     repeats.destroy()
     across = rows.filter("bucket >= 0").select("bucket", "starts", "hashes", "ids")
     return rows.filter("bucket < 0").select("doc_id", "starts").union(
-        across.groupBy("bucket").applyInPandas(compare, "doc_id long, starts binary"))
+        bounded_groups(across, COMPARED).groupBy("bucket", "part").applyInPandas(compare, "doc_id long, starts binary"))
 
 
 def covered(starts: list[bytes], words: int, window: int) -> np.ndarray:

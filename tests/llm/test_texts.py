@@ -72,7 +72,14 @@ def test_chains_of_links_lead_to_their_smallest_document(spark):
     assert dict(near_copies.highest_known(ties).collect()) == {1: 0, 2: 0, 3: 0, 4: 0, 5: 0, 9: 7}
 
 
-def test_repeated_passages_equal_a_window_scan(docs):
+def test_marks_of_windows_spread_evenly():
+    marks = np.unique(passages.window_marks(np.random.default_rng(3).integers(0, 1 << 64, 50_000, np.uint64), 13, 5))
+    assert np.bincount((marks >> np.uint64(62)).astype(int)).max() < 0.3 * len(marks)
+
+
+@pytest.mark.parametrize("compared", [passages.COMPARED, 5])
+def test_repeated_passages_equal_a_window_scan(docs, monkeypatch, compared):
+    monkeypatch.setattr(passages, "COMPARED", compared)
     first, expected = {}, {}
     for i, text in enumerate(TEXTS):
         words = WORD.findall(text or "")
@@ -85,6 +92,15 @@ def test_repeated_passages_equal_a_window_scan(docs):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in rows} == expected
 
 
+def test_windows_of_a_frequent_phrase_are_compared_in_parts(spark):
+    hashes, ids = np.repeat(np.arange(500, dtype=np.uint64), 2), np.arange(1000)
+    row = (7, np.zeros(1000, np.int32).tobytes(), hashes.tobytes(), ids.tobytes())
+    rows = spark.createDataFrame([row, row], "bucket int, starts binary, hashes binary, ids binary")
+    found = [(r.part, np.frombuffer(r.hashes, np.uint64)) for r in passages.bounded_groups(rows, 100).collect()]
+    assert sum(len(h) for _, h in found) == 2000 and max(len(h) for _, h in found) <= 50
+    assert len({(part, h) for part, own in found for h in own.tolist()}) == 500
+
+
 @pytest.mark.parametrize("text,spans", [
     ("a@b.c_d@e.f.g", [("email", 0, 5), ("email", 5, 13)]),
     ("x@y 1.2.3.4.5.6.7.8 300.1.1.1", [("ip", 4, 11), ("ip", 12, 19)]),
