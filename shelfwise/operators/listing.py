@@ -14,36 +14,31 @@ collectors build on.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfwise import schemas
 from shelfwise.functions import html_items, text
+from shelfwise.functions.slices import map_texts
 from shelfwise.operators import ordering
 
 ITEM_TEXT_COLUMNS = ["title", "author", "publisher", "pub_date", "price", "rating", "rating_people", "url"]
 RAW_OUTPUT_COLUMNS = ["seq"] + schemas.RAW_TEXT_COLUMNS
 
 
-@pandas_udf(schemas.LISTING_ITEMS)
-def extract_items(html: pd.Series) -> pd.Series:
+@arrow_udf(schemas.LISTING_ITEMS)
+def extract_items(html: pa.Array) -> pa.Array:
     """Arrow-batched: one list of item structs per page (empty for no html).
 
     Identical page texts in one batch (stored copies of a fetch) are parsed
-    once; the memo lives for one batch only, so its size is bounded by the
-    batch.
+    once, and only a few pages are held as Python objects at a time.
     """
     fields = schemas.LISTING_ITEM.fieldNames()
-    memo: dict = {}
-
-    def items_of(h):
-        if h not in memo:
-            memo[h] = [dict(zip(fields, item)) for item in html_items.listing_items(h)]
-        return memo[h]
-
-    return html.map(items_of)
+    return map_texts(html, lambda page: [dict(zip(fields, item)) for item in html_items.listing_items(page)],
+                     to_arrow_type(schemas.LISTING_ITEMS))
 
 
 def is_failed(html: str = "html") -> Column:

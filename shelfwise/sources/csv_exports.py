@@ -8,32 +8,32 @@ instead of failing the job.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfwise import schemas
 from shelfwise.functions import csv_records, text
+from shelfwise.functions.slices import map_texts
 
 RAW_HEADER = list(schemas.RAW_TEXT_COLUMNS)
 CLEAN_HEADER = list(schemas.CLEAN_COLUMNS)
 
 
 def _splitter(header: list[str]):
-    """The record splitter as a pandas UDF.
+    """The record splitter as an Arrow UDF.
 
     Marked non-deterministic only so that the optimizer never copies the
     call into a pushed-down filter: each file body is split exactly once.
+    Only a few files are held as Python objects at a time.
     """
-    @pandas_udf(schemas.CSV_PARSE)
-    def split(bodies: pd.Series) -> pd.DataFrame:
-        parsed = [csv_records.split_records(b, header) for b in bodies]
-        return pd.DataFrame({
-            "ok": [p[0] for p in parsed],
-            "reason": [p[1] for p in parsed],
-            "records": [p[2] for p in parsed],
-        })
+    @arrow_udf(schemas.CSV_PARSE)
+    def split(bodies: pa.Array) -> pa.Array:
+        names = schemas.CSV_PARSE.fieldNames()
+        return map_texts(bodies, lambda body: dict(zip(names, csv_records.split_records(body, header), strict=True)),
+                         to_arrow_type(schemas.CSV_PARSE))
     return split.asNondeterministic()
 
 
