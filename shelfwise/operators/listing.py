@@ -34,13 +34,18 @@ def extract_items(html: pa.Array) -> pa.Array:
     """Arrow-batched: one list of item structs per page (empty for no html).
 
     Identical page texts in one batch (stored copies of a fetch) are parsed
-    once, and only a few pages are held as Python objects at a time.
+    once, and only a few pages are held as Python objects at a time.  Marked
+    non-deterministic below only so that the optimizer never copies the call
+    into a pushed-down filter: each page is parsed exactly once.
     """
     fields = schemas.LISTING_ITEM.fieldNames()
     return map_texts(html, lambda page: [dict(zip(fields, item)) for item in html_items.listing_items(page)],
                      to_arrow_type(schemas.LISTING_ITEMS))
 
 
+extract_items = extract_items.asNondeterministic()
+
+
 def is_failed(html: str = "html") -> Column:
     """A fetch failed when it stored no html."""
     return F.col(html).isNull() | (F.col(html) == "")
