@@ -36,6 +36,8 @@ SHINGLE, SIMILAR = 5, 75
 GROUPS, NODE, TREE = 256, 32, 2048
 #: Documents that make a shingle a frequent one, which is looked up last.
 FREQUENT = 16
+#: Shingles of a document that tell whether a pair has been met before.
+LEADS = 16
 #: Steps from a document to the smallest one that it is known to belong to.
 STEPS_UP = 2
 #: Pairs whose counts are compared at a time.
@@ -113,6 +115,20 @@ def near_pairs(points: np.ndarray, sizes: np.ndarray, known: np.ndarray, side: n
     return tuple(map(np.concatenate, zip(*out, strict=True)))
 
 
+def first_met(token: np.ndarray, leads: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Which of the index pairs have no smaller shingle in common than ``token`` among their leads.
+
+    Near copies share most of their shingles and would be found by each of them.
+    At the smallest one a pair always counts as met for the first time.
+    """
+    out = [np.zeros(0, bool)]
+    for at in range(0, len(i), COMPARED):
+        one, two = leads[i[at : at + COMPARED]], leads[j[at : at + COMPARED]]
+        shared = (one[:, :, None] == two[:, None]).any(axis=2) & (one < token[at : at + COMPARED, None])
+        out.append(~shared.any(axis=1))
+    return np.concatenate(out)
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar enough, by comparing the sets."""
 
@@ -217,8 +233,12 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR)
     open_ = labelled.groupBy("token").agg(F.min("known").alias("low"), F.max("known").alias("high"), F.count("*").alias("n"), *members_hashed).filter(
         "low < high").groupBy("n", "hash_0", "hash_1").agg(F.min("token").alias("token")).select(
         "token", F.ceil(F.col("n") / TREE).cast("int").alias("cuts"))
+    labelled = materialize(labelled.join(open_, "token"), "open-members")
+    # Filled up with the largest number, which is smaller than no shingle.
+    lowest = F.slice(F.concat(F.array_sort(F.collect_list("token")), F.array_repeat(F.lit((1 << 63) - 1), LEADS)), 1, LEADS)
+    leads = labelled.groupBy("doc_id").agg(lowest.alias("leads"))
     cut = F.pmod(F.xxhash64("doc_id"), F.col("cuts")).cast("int")
-    spread = labelled.join(open_, "token").withColumn("side", cut).withColumn(
+    spread = labelled.withColumn("side", cut).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))).select(
         "token", "doc_id", "known", "side", F.least("side", "other").alias("one"), F.greatest("side", "other").alias("two"))
     trees = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -228,18 +248,25 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR)
         keys = part[["token", "one", "two"]].to_numpy()
         cuts = np.array([0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(part)])
         ids, sizes, labels, sides = (part[c].to_numpy() for c in ("doc_id", "n_shingles", "known", "side"))
+        tokens, leads = keys[:, 0], np.stack(part["leads"])
+        found = []
+
+        def add(i: np.ndarray, j: np.ndarray) -> None:
+            new = first_met(tokens[i], leads, i, j)
+            found.append(np.sort(np.stack([ids[i[new]], ids[j[new]]], axis=1), axis=1))
+
         members = np.diff(cuts)
         small = np.flatnonzero(np.repeat(members <= NODE, members))
         i, j = leaf_pairs(part["groups"].iloc[small], sizes[small], labels[small], np.repeat(np.arange(len(members)), members)[small], similar)
-        found = [np.sort(np.stack([ids[small][i], ids[small][j]], axis=1), axis=1)]
+        add(small[i], small[j])
         large = members > NODE
         for low, high in zip(cuts[:-1][large], cuts[1:][large], strict=True):
             i, j = near_pairs(counted(part["groups"].iloc[low:high], sizes[low:high]), sizes[low:high], labels[low:high], sides[low:high], similar)
-            found.append(np.sort(np.stack([ids[low:high][i], ids[low:high][j]], axis=1), axis=1))
+            add(low + i, low + j)
         pairs = np.unique(np.concatenate(found), axis=0)
         return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    candidates = spread.join(sets.select("doc_id", "n_shingles", "groups"), "doc_id").groupBy(
+    candidates = spread.join(sets.select("doc_id", "n_shingles", "groups").join(leads, "doc_id"), "doc_id").groupBy(
         F.pmod(F.xxhash64("token", "one", "two"), F.lit(trees))).applyInPandas(search, "a long, b long").distinct()
     components = component_labels(ties.union(similar_pairs(candidates, sets, similar)))
 

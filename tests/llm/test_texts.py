@@ -67,6 +67,13 @@ def test_small_trees_keep_each_pair_with_enough_room():
     assert [len(x) for x in near_copies.leaf_pairs(pd.Series([], dtype=object), none, none, none, 75)] == [0, 0]
 
 
+def test_a_pair_that_shares_many_shingles_is_met_once():
+    shared = np.array([[-7, 3, 5, 9], [-7, 3, 5, 8], [1, 3, 5, 9]])
+    i, j, token = (np.array(x) for x in zip((0, 1, -7), (0, 1, 3), (0, 1, 5), (0, 2, 3), (0, 2, 5), (0, 2, 9), (1, 2, 3), (1, 2, 5)))
+    met = near_copies.first_met(token, shared, i, j)
+    assert met.tolist() == [True, False, False, True, False, False, True, False]
+
+
 def test_chains_of_links_lead_to_their_smallest_document(spark):
     ties = spark.createDataFrame([(0, 1), (1, 2), (2, 3), (3, 4), (0, 5), (7, 9)], "a long, b long")
     assert dict(near_copies.highest_known(ties).collect()) == {1: 0, 2: 0, 3: 0, 4: 0, 5: 0, 9: 7}
