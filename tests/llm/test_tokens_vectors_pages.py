@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import random
 import zlib
 from itertools import product
 
@@ -29,6 +30,21 @@ def test_pieces_equal_the_library(docs):
         assert np.frombuffer(row.ids, "<u4").tolist() == ids and row.decoded == library.decode(ids)
 
 
+def test_each_new_word_is_merged_once_and_with_others(monkeypatch):
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        codec = merge_codec.MergeCodec(file.read())
+    monkeypatch.setattr(merge_codec, "TOGETHER", 50)
+    alone = []
+    monkeypatch.setattr(codec, "merge", lambda word, merge=codec.merge: alone.append(word) or merge(word))
+    draw = random.Random(5)
+    texts = [" ".join("".join(draw.choices("abeinorst", k=draw.randint(1, 20))) for _ in range(n)) for n in (0, 1, 30, 200)]
+    found = codec.encode([*texts, "漢字😀 " + texts[2]])
+    codec.check()
+    for text, ids in zip([*texts, "漢字😀 " + texts[2]], found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == codec.library.encode(text, add_bos=True, add_eos=True)
+    assert len(alone) <= 1
+
+
 def test_packed_pieces_hold_every_token(docs):
     tokenizer = Tokenizer.from_str(packing.byte_vocabulary())
     ids = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(TEXTS)}
